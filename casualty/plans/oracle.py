@@ -1,0 +1,7 @@
+"""DuckDB SQL that states independently what some queries return."""
+
+from __future__ import annotations
+
+
+def oracle_queries() -> dict[str, str]:
+    return {}
