@@ -140,8 +140,26 @@ def ddl(columns: list[tuple[str, str]]) -> str:
     return ", ".join(f"`{name}` {kind}" for name, kind in columns)
 
 
+_SIMPLE_TYPES = {
+    "string": T.StringType(),
+    "date": T.DateType(),
+    "timestamp": T.TimestampType(),
+    "int": T.IntegerType(),
+    "bigint": T.LongType(),
+    "boolean": T.BooleanType(),
+}
+
+
+def data_type(kind: str) -> T.DataType:
+    """The Spark type of a type name used in these layouts (no session needed)."""
+    if kind.startswith("decimal("):
+        precision, scale = kind[len("decimal("):-1].split(",")
+        return T.DecimalType(int(precision), int(scale))
+    return _SIMPLE_TYPES[kind]
+
+
 def struct(columns: list[tuple[str, str]]) -> T.StructType:
-    return T.StructType.fromDDL(ddl(columns))
+    return T.StructType([T.StructField(name, data_type(kind), True) for name, kind in columns])
 
 
 RAW_SCHEMA = struct(RAW_COLUMNS)

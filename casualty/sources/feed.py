@@ -8,13 +8,12 @@ layout: a map from its names to the canonical raw names.
 from __future__ import annotations
 
 from collections.abc import Mapping
-from functools import lru_cache
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from casualty.schemas import LANDING_COLUMNS, RAW_COLUMNS
+from casualty.schemas import LANDING_COLUMNS, RAW_COLUMNS, data_type
 
 # The canonical layout: each raw column under its own name.
 CANONICAL_LAYOUT: dict[str, str] = {name: name for name, _ in RAW_COLUMNS}
@@ -47,11 +46,6 @@ ALT_CARRIER_LAYOUT: dict[str, str] = {
 }
 
 
-@lru_cache(maxsize=None)
-def _declared_type(declared: str) -> T.DataType:
-    return T.DataType.fromDDL(declared)
-
-
 def _typed(source: Column, declared: str, stored: T.DataType | None, name: str) -> Column:
     """Cast to the declared type; a value that does not fit fails the job.
 
@@ -59,7 +53,7 @@ def _typed(source: Column, declared: str, stored: T.DataType | None, name: str)
     (delimited files) treat empty text and the exact text NULL as missing
     before a numeric cast.
     """
-    target = _declared_type(declared)
+    target = data_type(declared)
     if stored == target:
         return source
     if isinstance(stored, T.StringType) and not isinstance(target, T.StringType):
