@@ -1,7 +1,457 @@
-"""DuckDB SQL that states independently what some queries return."""
+"""Reference SQL (DuckDB) that states independently what the named queries return.
+
+The SQL reads the tables as views under their own names (``gl_feed``,
+``gl_feed_alt``, ``ref_codes``, ``eval_points``). ``staged_feed.sql`` stages
+one carrier's feed and ``gl_fact_stages.sql`` carries the staged rows to the
+fact; each query below selects from those stages. Tests run the SQL in DuckDB
+over the same Parquet files and compare the results with the Spark queries.
+"""
 
 from __future__ import annotations
 
+import datetime as dt
+from pathlib import Path
+
+from casualty.schemas import (
+    BANDED_STAGE_ORDER,
+    CLAIM_STAGE_ORDER,
+    FACT_ORDER,
+    FLAGGED_STAGE_ORDER,
+    POLICY_STAGE_ORDER,
+    RAW_COLUMNS,
+    STAGED_COLUMNS,
+)
+from casualty.sources.feed import ALT_CARRIER_LAYOUT
+
+_HERE = Path(__file__).parent
+STAGED_FEED_SQL = (_HERE / "staged_feed.sql").read_text()
+GL_FACT_STAGES_SQL = (_HERE / "gl_fact_stages.sql").read_text()
+
+MAIN_FEED = "gl_feed"
+ALT_FEED = "(SELECT " + ", ".join(f"{src} AS {dst}" for src, dst in ALT_CARRIER_LAYOUT.items()) + " FROM gl_feed_alt)"
+
+
+def _quoted(names) -> str:
+    return ", ".join(f'"{n}"' for n in names)
+
+
+def staged_sql(feed: str, carrier: str, eval_date: dt.date) -> str:
+    return (
+        STAGED_FEED_SQL.replace("{feed}", feed)
+        .replace("{carrier}", carrier)
+        .replace("{eval_date}", eval_date.isoformat())
+        .replace("{submission}", f"{carrier}_{eval_date:%Y%m%d}")
+    )
+
+
+def with_stages(body: str, feeds=((MAIN_FEED, "CARRIER_B"),), eval_date=dt.date(2025, 12, 31)) -> str:
+    """``body`` preceded by the stage CTEs over the given feeds (combined by name)."""
+    staged = "\nUNION ALL BY NAME\n".join(staged_sql(f, c, eval_date) for f, c in feeds)
+    return f"WITH staged AS (\n{staged}\n),\n{GL_FACT_STAGES_SQL}\n{body}"
+
+
+METRICS_SQL = """
+    CAST(count(*) AS BIGINT) AS transaction_count,
+    CAST(sum(wprem) AS BIGINT) AS written_premium,
+    CAST(sum(prem) AS DECIMAL(38, 3)) AS earned_premium,
+    CAST(sum(expo) AS DECIMAL(38, 0)) AS exposure,
+    CAST(sum(wexpo) AS DECIMAL(38, 0)) AS weighted_exposure,
+    CAST(sum(tl_paid_indem) AS BIGINT) AS total_paid_indemnity,
+    CAST(sum(tl_inc_indem) AS BIGINT) AS total_incurred_indemnity,
+    CAST(sum(p_alae) AS BIGINT) AS paid_alae,
+    CAST(sum(i_alae) AS BIGINT) AS incurred_alae,
+    CAST(sum(tl_paid_ulae) AS BIGINT) AS total_paid_ulae,
+    CAST(sum(tl_inc_ulae) AS BIGINT) AS total_incurred_ulae,
+    CAST(sum(p_occs) AS BIGINT) AS paid_occurrences,
+    CAST(sum(i_occs) AS BIGINT) AS incurred_occurrences
+"""
+
+
+QC_FLAG_COUNTS_SQL = """
+SELECT n.flag, CAST(coalesce(c.n, 0) AS BIGINT) AS flagged_rows
+FROM (VALUES ('MISSING_STATE'), ('MISSING_YEAR'), ('MISSING_CLASS'), ('EARNED_GT_WRITTEN'),
+             ('NEGATIVE_INCURRED'), ('LOSS_BEFORE_INCEPTION'), ('CLAIM_BEFORE_INCEPTION'),
+             ('STATUS_DATE_PROXY'), ('LOSS_ON_ZERO_PREM'), ('NONE')) AS n(flag)
+LEFT JOIN (
+    SELECT f AS flag, count(*) AS n
+    FROM (SELECT unnest(CASE WHEN qc_flag IS NULL THEN ['NONE'] ELSE string_split(qc_flag, ';') END) AS f
+          FROM flagged)
+    GROUP BY f
+) c ON n.flag = c.flag
+"""
+
+RECONCILE_PREMIUM_SQL = """
+SELECT 'WPREM_RECONCILIATION_FAILED' AS failure_reason, src_wprem, mart_wprem, diff_pct
+FROM (
+    SELECT s.src_wprem, m.mart_wprem,
+           CAST(abs(s.src_wprem - m.mart_wprem) AS DOUBLE) / CAST(NULLIF(s.src_wprem, 0) AS DOUBLE) AS diff_pct
+    FROM (SELECT CAST(coalesce(sum(wprem), 0) AS BIGINT) AS src_wprem FROM filtered) s,
+         (SELECT CAST(coalesce(sum(wprem), 0) AS BIGINT) AS mart_wprem FROM fact) m
+)
+WHERE diff_pct >= 0.001
+"""
+
+LOSS_RATIO_CHECK_SQL = """
+SELECT total_prem, total_inc, CAST(total_inc AS DOUBLE) / CAST(total_prem AS DOUBLE) AS loss_ratio
+FROM (
+    SELECT CAST(coalesce(sum(prem), 0) AS DECIMAL(38, 3)) AS total_prem,
+           CAST(coalesce(sum(tl_inc_indem), 0) AS BIGINT) AS total_inc
+    FROM fact
+)
+WHERE total_prem > 0
+  AND (total_inc < total_prem * CAST(0.2 AS DECIMAL(2, 1)) OR total_inc > total_prem * CAST(2.0 AS DECIMAL(2, 1)))
+"""
+
+NEGATIVE_INCURRED_CHECK_SQL = """
+SELECT neg_count, total_claims, 100.0 * neg_count / total_claims AS neg_pct
+FROM (
+    SELECT CAST(count(*) FILTER (WHERE tl_inc_indem < 0) AS BIGINT) AS neg_count,
+           CAST(count(*) AS BIGINT) AS total_claims
+    FROM fact WHERE claim_id IS NOT NULL
+)
+WHERE total_claims > 0 AND neg_count * 20 > total_claims
+"""
+
+ORPHAN_CLAIMS_SQL = """
+SELECT policy_id, claim_id, wprem, tl_inc_indem FROM fact
+WHERE claim_id IS NOT NULL AND coalesce(wprem, 0) = 0
+"""
+
+LOSS_RATIO_BY_SUBLINE_SQL = """
+SELECT sub, cov, total_prem, total_inc,
+       CASE WHEN total_prem > 0 THEN CAST(total_inc AS DOUBLE) / CAST(total_prem AS DOUBLE) END AS loss_ratio
+FROM (
+    SELECT sub, cov, CAST(coalesce(sum(prem), 0) AS DECIMAL(38, 3)) AS total_prem,
+           CAST(coalesce(sum(tl_inc_indem), 0) AS BIGINT) AS total_inc
+    FROM fact GROUP BY sub, cov
+)
+"""
+
+STAGED_NOT_NULL_SQL = """
+SELECT check_column, CAST(failures AS BIGINT) AS failures, 'error' AS severity,
+       CASE WHEN failures = 0 THEN 'pass' ELSE 'error' END AS status
+FROM (
+    SELECT unnest(['carrier_code', 'submission_id', 'eval_date', 'policy_id', 'asl_normalized',
+                   'policy_eff_date', 'policy_exp_date', 'wprem']) AS check_column,
+           unnest([count(*) FILTER (WHERE carrier_code IS NULL), count(*) FILTER (WHERE submission_id IS NULL),
+                   count(*) FILTER (WHERE eval_date IS NULL), count(*) FILTER (WHERE policy_id IS NULL),
+                   count(*) FILTER (WHERE asl_normalized IS NULL), count(*) FILTER (WHERE policy_eff_date IS NULL),
+                   count(*) FILTER (WHERE policy_exp_date IS NULL), count(*) FILTER (WHERE wprem IS NULL)]) AS failures
+    FROM staged
+)
+"""
+
+FACT_NOT_NULL_SQL = """
+SELECT check_column, CAST(failures AS BIGINT) AS failures, severity,
+       CASE WHEN failures = 0 THEN 'pass' ELSE severity END AS status
+FROM (
+    SELECT unnest(['carrier_code', 'submission_id', 'eval_date', 'policy_id', 'policy_eff_date',
+                   'policy_exp_date', 'st', 'sub', 'cov', 'wprem']) AS check_column,
+           unnest([count(*) FILTER (WHERE carrier_code IS NULL), count(*) FILTER (WHERE submission_id IS NULL),
+                   count(*) FILTER (WHERE eval_date IS NULL), count(*) FILTER (WHERE policy_id IS NULL),
+                   count(*) FILTER (WHERE policy_eff_date IS NULL), count(*) FILTER (WHERE policy_exp_date IS NULL),
+                   count(*) FILTER (WHERE st IS NULL), count(*) FILTER (WHERE sub IS NULL),
+                   count(*) FILTER (WHERE cov IS NULL), count(*) FILTER (WHERE wprem IS NULL)]) AS failures,
+           unnest(['error', 'error', 'error', 'error', 'error', 'error', 'warn', 'error', 'error', 'error']) AS severity
+    FROM fact
+)
+"""
+
+INTERMEDIATE_VALUES_SQL = """
+, results AS (
+    SELECT 'filtered' AS stage, 'not_null' AS check_name, 'policy_id' AS check_column, 'error' AS severity,
+           (SELECT count(*) FROM filtered WHERE policy_id IS NULL) AS failures
+    UNION ALL SELECT 'filtered', 'not_null', 'wprem', 'error', (SELECT count(*) FROM filtered WHERE wprem IS NULL)
+    UNION ALL SELECT 'filtered', 'accepted_values', 'asl_normalized', 'error',
+        (SELECT count(DISTINCT asl_normalized) FROM filtered WHERE asl_normalized NOT IN ('171', '172', '181', '182'))
+    UNION ALL SELECT 'policies', 'not_null', 'policy_id', 'error', (SELECT count(*) FROM policies WHERE policy_id IS NULL)
+    UNION ALL SELECT 'policies', 'not_null', 'year', 'error', (SELECT count(*) FROM policies WHERE year IS NULL)
+    UNION ALL SELECT 'policies', 'not_null', 'qtr', 'error', (SELECT count(*) FROM policies WHERE qtr IS NULL)
+    UNION ALL SELECT 'policies', 'accepted_values', 'sub', 'error',
+        (SELECT count(DISTINCT sub) FROM policies WHERE sub NOT IN ('GL-PO', 'GL-PC'))
+    UNION ALL SELECT 'policies', 'accepted_values', 'cov', 'error',
+        (SELECT count(DISTINCT cov) FROM policies WHERE cov NOT IN ('OCC', 'CM'))
+    UNION ALL SELECT 'policies', 'accepted_values', 'policy_size_band', 'error',
+        (SELECT count(DISTINCT policy_size_band) FROM policies
+         WHERE policy_size_band NOT IN ('MICRO', 'SMALL', 'MEDIUM', 'LARGE', 'JUMBO'))
+    UNION ALL SELECT 'policies', 'accepted_values', 'qtr', 'error',
+        (SELECT count(DISTINCT qtr) FROM policies WHERE qtr NOT IN (1, 2, 3, 4))
+    UNION ALL SELECT 'policies', 'accepted_values', 'acc_qtr', 'error',
+        (SELECT count(DISTINCT acc_qtr) FROM policies WHERE acc_qtr NOT IN (1, 2, 3, 4))
+    UNION ALL SELECT 'policies', 'accepted_values', 'rep_qtr', 'error',
+        (SELECT count(DISTINCT rep_qtr) FROM policies WHERE rep_qtr NOT IN (1, 2, 3, 4))
+    UNION ALL SELECT 'policies', 'expression', 'prem', 'warn',
+        (SELECT count(*) FROM policies WHERE prem > wprem * CAST(1.001 AS DECIMAL(4, 3)))
+    UNION ALL SELECT 'claims', 'accepted_values', 'claim_status', 'error',
+        (SELECT count(DISTINCT claim_status) FROM claims WHERE claim_status NOT IN ('O', 'C', 'R'))
+    UNION ALL SELECT 'claims', 'accepted_values', 'i_occs', 'error',
+        (SELECT count(DISTINCT i_occs) FROM claims WHERE i_occs <> 1)
+    UNION ALL SELECT 'claims', 'accepted_values', 'p_occs', 'error',
+        (SELECT count(DISTINCT p_occs) FROM claims WHERE p_occs <> 1)
+    UNION ALL SELECT 'banded', 'accepted_values', 'sol', 'error',
+        (SELECT count(DISTINCT sol) FROM banded
+         WHERE sol NOT IN ('0', '1', '2', '3', '4', '5', '6', '7', '8', '9', '10', '11'))
+)
+SELECT stage, check_name, check_column, CAST(failures AS BIGINT) AS failures, severity,
+       CASE WHEN failures = 0 THEN 'pass' ELSE severity END AS status
+FROM results
+"""
+
+STAGED_ACCEPTED_VALUES_SQL = """
+SELECT 'carrier_code' AS check_column, carrier_code AS value, CAST(count(*) AS BIGINT) AS n_records
+FROM staged WHERE carrier_code NOT IN ('CARRIER_B') GROUP BY carrier_code
+UNION ALL
+SELECT 'top', top, CAST(count(*) AS BIGINT) FROM staged WHERE top NOT IN ('MONO', 'PKG') GROUP BY top
+UNION ALL
+SELECT 'clm_status_raw', clm_status_raw, CAST(count(*) AS BIGINT) FROM staged
+WHERE claim_id IS NOT NULL AND clm_status_raw NOT IN ('OPEN', 'CLSD', 'REOP') GROUP BY clm_status_raw
+"""
+
+FACT_ACCEPTED_VALUES_SQL = """
+SELECT 'policy_size_band' AS check_column, policy_size_band AS value, CAST(count(*) AS BIGINT) AS n_records
+FROM fact WHERE policy_size_band NOT IN ('MICRO', 'SMALL', 'MEDIUM', 'LARGE', 'JUMBO') GROUP BY 2
+UNION ALL SELECT 'sub', sub, CAST(count(*) AS BIGINT) FROM fact WHERE sub NOT IN ('GL-PO', 'GL-PC') GROUP BY 2
+UNION ALL SELECT 'cov', cov, CAST(count(*) AS BIGINT) FROM fact WHERE cov NOT IN ('OCC', 'CM') GROUP BY 2
+UNION ALL SELECT 'sol', sol, CAST(count(*) AS BIGINT) FROM fact
+    WHERE sol NOT IN ('0', '1', '2', '3', '4', '5', '6', '7', '8', '9', '10', '11') GROUP BY 2
+UNION ALL SELECT 'claim_status', claim_status, CAST(count(*) AS BIGINT) FROM fact
+    WHERE claim_status NOT IN ('O', 'C', 'R') GROUP BY 2
+"""
+
+TIME_SPINE_DAILY_SQL = """
+SELECT CAST(d AS DATE) AS date_day
+FROM (SELECT DATE '2025-12-31' AS as_of) p,
+     generate_series(greatest(DATE '2000-01-01', p.as_of - INTERVAL 120 MONTH),
+                     p.as_of + INTERVAL 30 DAY, INTERVAL 1 DAY) AS g(d)
+WHERE EXISTS (SELECT 1 FROM eval_points WHERE eval_date = DATE '2025-12-31')
+"""
+
+CALENDAR_DAILY_SQL = f"""
+, spine AS ({TIME_SPINE_DAILY_SQL}),
+daily AS (SELECT policy_eff_date AS date_day, {METRICS_SQL} FROM fact GROUP BY 1)
+SELECT s.date_day, d.* EXCLUDE (date_day) FROM spine s LEFT JOIN daily d ON s.date_day = d.date_day
+"""
+
+CALENDAR_MONTHLY_SQL = f"""
+, spine AS ({TIME_SPINE_DAILY_SQL}),
+months AS (SELECT DISTINCT CAST(date_trunc('month', date_day) AS DATE) AS period_month FROM spine),
+monthly AS (SELECT CAST(date_trunc('month', policy_eff_date) AS DATE) AS period_month, {METRICS_SQL}
+            FROM fact GROUP BY 1)
+SELECT m.period_month, x.* EXCLUDE (period_month) FROM months m LEFT JOIN monthly x ON m.period_month = x.period_month
+"""
+
+LOAD_LOOKUPS_SQL = """
+WITH book AS (SELECT * FROM ref_codes WHERE code_set IN
+              ('asl_subline', 'asl_coverage', 'claim_status', 'policy_size', 'loss_size')),
+checks AS (
+    SELECT code_set,
+           count(*) FILTER (WHERE code IS NULL) AS null_code,
+           count(*) FILTER (WHERE label IS NULL AND code_set IN ('asl_subline', 'asl_coverage', 'claim_status'))
+               AS null_label,
+           count(*) FILTER (WHERE band_min IS NULL AND code_set IN ('policy_size', 'loss_size')) AS null_min,
+           count(DISTINCT label) FILTER (WHERE label IS NOT NULL AND (
+               (code_set = 'asl_subline' AND label NOT IN ('GL-PO', 'GL-PC'))
+               OR (code_set = 'asl_coverage' AND label NOT IN ('OCC', 'CM'))
+               OR (code_set = 'claim_status' AND label NOT IN ('O', 'C', 'R')))) AS bad_label,
+           count(DISTINCT code) FILTER (WHERE code IS NOT NULL AND code_set = 'policy_size'
+               AND code NOT IN ('MICRO', 'SMALL', 'MEDIUM', 'LARGE', 'JUMBO')) AS bad_code,
+           count(*) - count(DISTINCT code) - count(*) FILTER (WHERE code IS NULL) AS repeats
+    FROM book GROUP BY code_set
+),
+passed AS (
+    SELECT code_set FROM checks
+    WHERE null_code = 0 AND null_label = 0 AND null_min = 0 AND bad_label = 0 AND bad_code = 0 AND repeats = 0
+),
+defaults AS (
+    SELECT * FROM (VALUES
+        ('asl_subline', '171', 'GL-PO', NULL, NULL), ('asl_subline', '172', 'GL-PO', NULL, NULL),
+        ('asl_subline', '181', 'GL-PC', NULL, NULL), ('asl_subline', '182', 'GL-PC', NULL, NULL),
+        ('asl_coverage', '171', 'OCC', NULL, NULL), ('asl_coverage', '172', 'CM', NULL, NULL),
+        ('asl_coverage', '181', 'OCC', NULL, NULL), ('asl_coverage', '182', 'CM', NULL, NULL),
+        ('claim_status', 'OPEN', 'O', NULL, NULL), ('claim_status', 'CLSD', 'C', NULL, NULL),
+        ('claim_status', 'REOP', 'R', NULL, NULL),
+        ('policy_size', 'MICRO', 'MICRO', 0, 5000), ('policy_size', 'SMALL', 'SMALL', 5001, 25000),
+        ('policy_size', 'MEDIUM', 'MEDIUM', 25001, 100000), ('policy_size', 'LARGE', 'LARGE', 100001, 500000),
+        ('policy_size', 'JUMBO', 'JUMBO', 500001, NULL),
+        ('loss_size', '1', '1', 1, 5000), ('loss_size', '2', '2', 5001, 10000),
+        ('loss_size', '3', '3', 10001, 25000), ('loss_size', '4', '4', 25001, 50000),
+        ('loss_size', '5', '5', 50001, 100000), ('loss_size', '6', '6', 100001, 250000),
+        ('loss_size', '7', '7', 250001, 500000), ('loss_size', '8', '8', 500001, 1000000),
+        ('loss_size', '9', '9', 1000001, 2000000), ('loss_size', '10', '10', 2000001, 3000000),
+        ('loss_size', '11', '11', 3000001, NULL)) AS t(code_set, code, label, band_min, band_max)
+)
+SELECT code_set, code, label, CAST(band_min AS BIGINT) AS band_min, CAST(band_max AS BIGINT) AS band_max
+FROM book WHERE code_set IN (SELECT code_set FROM passed)
+UNION ALL
+SELECT code_set, code, label, CAST(band_min AS BIGINT), CAST(band_max AS BIGINT)
+FROM defaults WHERE code_set NOT IN (SELECT code_set FROM passed)
+"""
+
+VALIDATE_CODE_BOOK_SQL = """
+WITH book AS (SELECT * FROM ref_codes),
+checks(code_set, check_name) AS (VALUES
+    ('asl_subline', 'not_null_code'), ('asl_subline', 'not_null_label'), ('asl_subline', 'unique_code'),
+    ('asl_subline', 'accepted_label'),
+    ('asl_coverage', 'not_null_code'), ('asl_coverage', 'not_null_label'), ('asl_coverage', 'unique_code'),
+    ('asl_coverage', 'accepted_label'),
+    ('policy_size', 'not_null_code'), ('policy_size', 'not_null_band_min'), ('policy_size', 'unique_code'),
+    ('policy_size', 'accepted_code'),
+    ('loss_size', 'not_null_code'), ('loss_size', 'not_null_band_min'), ('loss_size', 'unique_code'),
+    ('claim_status', 'not_null_code'), ('claim_status', 'not_null_label'), ('claim_status', 'unique_code'),
+    ('claim_status', 'accepted_label')),
+counted AS (
+    SELECT c.code_set, c.check_name,
+        CASE c.check_name
+            WHEN 'not_null_code' THEN (SELECT count(*) FROM book b WHERE b.code_set = c.code_set AND b.code IS NULL)
+            WHEN 'not_null_label' THEN (SELECT count(*) FROM book b WHERE b.code_set = c.code_set AND b.label IS NULL)
+            WHEN 'not_null_band_min' THEN
+                (SELECT count(*) FROM book b WHERE b.code_set = c.code_set AND b.band_min IS NULL)
+            WHEN 'unique_code' THEN (SELECT count(*) FROM (SELECT code FROM book b WHERE b.code_set = c.code_set
+                                     AND code IS NOT NULL GROUP BY code HAVING count(*) > 1))
+            WHEN 'accepted_code' THEN (SELECT count(DISTINCT code) FROM book b WHERE b.code_set = c.code_set
+                                       AND code NOT IN ('MICRO', 'SMALL', 'MEDIUM', 'LARGE', 'JUMBO'))
+            WHEN 'accepted_label' THEN (SELECT count(DISTINCT label) FROM book b WHERE b.code_set = c.code_set
+                AND label IS NOT NULL AND NOT (
+                    (b.code_set = 'asl_subline' AND label IN ('GL-PO', 'GL-PC'))
+                    OR (b.code_set = 'asl_coverage' AND label IN ('OCC', 'CM'))
+                    OR (b.code_set = 'claim_status' AND label IN ('O', 'C', 'R'))))
+        END AS failures
+    FROM checks c
+)
+SELECT code_set, check_name, CAST(failures AS BIGINT) AS failures, 'error' AS severity,
+       CASE WHEN failures = 0 THEN 'pass' ELSE 'error' END AS status
+FROM counted
+"""
+
+EARNED_PREMIUM_DEVELOPMENT_BODY = """
+, at_dates AS (
+    SELECT p.sub, p.cov, p.wprem, e.carrier_code, e.eval_date,
+           greatest(0, date_diff('day', p.policy_eff_date, e.eval_date)) AS elapsed_days,
+           greatest(1, date_diff('day', p.policy_eff_date, p.policy_exp_date)) AS term_days,
+           p.policy_eff_date, p.policy_exp_date
+    FROM policies p JOIN eval_points e ON p.carrier_code = e.carrier_code
+)
+SELECT carrier_code, eval_date, sub, cov, CAST(count(*) AS BIGINT) AS transaction_count,
+       CAST(sum(wprem) AS BIGINT) AS written_premium,
+       CAST(sum(CASE WHEN wprem IS NULL OR policy_eff_date IS NULL OR policy_exp_date IS NULL THEN NULL
+                ELSE CAST((CASE WHEN wprem < 0 THEN -1 ELSE 1 END)
+                     * ((2000 * CAST(abs(wprem) AS HUGEINT) * least(elapsed_days, term_days) + term_days)
+                        // (2 * term_days)) AS DECIMAL(38, 0)) * CAST(0.001 AS DECIMAL(4, 3)) END)
+            AS DECIMAL(38, 3)) AS earned_premium
+FROM at_dates GROUP BY ALL
+"""
+
+
+def _select(cols, stage: str) -> str:
+    return f"SELECT {_quoted(cols)} FROM {stage}"
+
+
+BOTH_CARRIERS = ((MAIN_FEED, "CARRIER_B"), (ALT_FEED, "CARRIER_A"))
+
+
+def _main(body: str) -> str:
+    return with_stages(body)
+
+
+def _both(body: str) -> str:
+    return with_stages(body, feeds=BOTH_CARRIERS)
+
 
 def oracle_queries() -> dict[str, str]:
-    return {}
+    """Query name -> DuckDB SQL stating its result."""
+    raw_cols = [n for n, _ in RAW_COLUMNS]
+    staged_cols = [n for n, _ in STAGED_COLUMNS]
+    fact = _main
+    q = {
+        "read_feed": f"SELECT {_quoted(raw_cols)} FROM gl_feed",
+        "clean_feed_codes": fact(_select(["policy_id", "claim_id", "state", "zip_cd", "asl_normalized", "class_cd",
+                                          "top", "clm_status_raw", "tol", "wprem"], "staged")),
+        "parse_feed_dates": fact(_select(["policy_id", "claim_id", "policy_eff_date", "policy_exp_date", "acc_date",
+                                          "rpt_date"], "staged")),
+        "stage_feed": fact(_select(staged_cols, "staged")),
+        "stage_feed_alt": with_stages(_select(staged_cols, "staged"), feeds=((ALT_FEED, "CARRIER_A"),)),
+        "filter_gl_lines": fact(_select(staged_cols, "filtered")),
+        "enrich_policies": fact(_select(POLICY_STAGE_ORDER, "policies")),
+        "enrich_claims": fact(_select(CLAIM_STAGE_ORDER, "claims")),
+        "band_losses": fact(_select(BANDED_STAGE_ORDER, "banded")),
+        "flag_quality": fact(_select(FLAGGED_STAGE_ORDER, "flagged")),
+        "earned_premium": fact(_select(["policy_id", "claim_id", "wprem", "policy_eff_date", "policy_exp_date",
+                                        "prem"], "policies")),
+        "policy_size_band": fact(_select(["policy_id", "claim_id", "wprem", "policy_size_band"], "policies")),
+        "claim_amounts": fact(_select(["policy_id", "claim_id", "tl_paid_indem", "tl_inc_indem", "p_alae", "i_alae",
+                                       "p_occs", "i_occs"], "claims")),
+        "size_of_loss": fact(_select(["policy_id", "claim_id", "tl_inc_indem", "i_alae", "sol"], "banded")),
+        "coverage_and_periods": fact(_select(["policy_id", "claim_id", "sub", "cov", "terr", "year", "qtr",
+                                              "acc_year", "acc_qtr", "rep_year", "rep_qtr", "claim_status",
+                                              "status_date"], "claims")),
+        "quality_flags": fact(_select(["policy_id", "claim_id", "qc_flag"], "flagged")),
+        "qc_flag_counts": fact(QC_FLAG_COUNTS_SQL),
+        "build_gl_fact": fact(_select(FACT_ORDER, "fact")),
+        "build_gl_fact_as_of": with_stages(_select(FACT_ORDER, "fact"), eval_date=dt.date(2026, 3, 31)),
+        "union_carriers_fact": _both(_select(FACT_ORDER, "fact")),
+        "stream_gl_fact": fact(_select(FACT_ORDER, "fact")),
+        "upsert_fact_by_submission": "SELECT * FROM (" + fact(_select(FACT_ORDER, "fact")) + ")\nUNION ALL\n"
+        + "SELECT * FROM (" + with_stages(_select(FACT_ORDER, "fact"), eval_date=dt.date(2026, 3, 31)) + ")",
+        "read_fact_partition": fact(_select(FACT_ORDER, "fact") + " WHERE year = 2024"),
+        "reconcile_premium": fact(RECONCILE_PREMIUM_SQL),
+        "check_loss_ratio": fact(LOSS_RATIO_CHECK_SQL),
+        "check_negative_incurred": fact(NEGATIVE_INCURRED_CHECK_SQL),
+        "check_orphan_claims": fact(ORPHAN_CLAIMS_SQL),
+        "check_staged_not_null": fact(STAGED_NOT_NULL_SQL),
+        "check_fact_not_null": fact(FACT_NOT_NULL_SQL),
+        "check_intermediate_values": fact(INTERMEDIATE_VALUES_SQL),
+        "check_staged_accepted_values": fact(STAGED_ACCEPTED_VALUES_SQL),
+        "check_fact_accepted_values": fact(FACT_ACCEPTED_VALUES_SQL),
+        "check_written_premium_nonnegative": fact(_select(staged_cols, "staged") + " WHERE wprem < 0"),
+        "check_earned_not_above_written": fact(
+            _select(FACT_ORDER, "fact") + " WHERE prem > wprem * CAST(1.001 AS DECIMAL(4, 3))"
+        ),
+        "metrics_overall": fact(f"SELECT {METRICS_SQL} FROM fact"),
+        "premium_by_subline_trigger": fact(
+            "SELECT sub, cov, CAST(count(*) AS BIGINT) AS transaction_count, CAST(sum(wprem) AS BIGINT) AS "
+            "written_premium, CAST(sum(prem) AS DECIMAL(38, 3)) AS earned_premium FROM fact GROUP BY sub, cov"
+        ),
+        "loss_ratio_by_subline": fact(LOSS_RATIO_BY_SUBLINE_SQL),
+        "metrics_by_carrier": _both(f"SELECT carrier_code, {METRICS_SQL} FROM fact GROUP BY carrier_code"),
+        "claim_metrics_by_subline": fact(f"SELECT sub, {METRICS_SQL} FROM fact WHERE claim_id IS NOT NULL GROUP BY sub"),
+        "load_lookups": LOAD_LOOKUPS_SQL,
+        "validate_code_book": VALIDATE_CODE_BOOK_SQL,
+        "time_spine_daily": TIME_SPINE_DAILY_SQL,
+        "metrics_on_calendar_daily": fact(CALENDAR_DAILY_SQL),
+        "metrics_on_calendar_monthly": fact(CALENDAR_MONTHLY_SQL),
+        "publish_stage_views": fact(
+            "SELECT 'stg_transactions' AS view_name, CAST(count(*) AS BIGINT) AS row_count FROM staged "
+            "UNION ALL SELECT 'int_gl_filtered_transactions', count(*) FROM filtered "
+            "UNION ALL SELECT 'int_gl_policies_enriched', count(*) FROM policies "
+            "UNION ALL SELECT 'int_gl_claims_enriched', count(*) FROM claims "
+            "UNION ALL SELECT 'int_gl_claims_with_sol', count(*) FROM banded "
+            "UNION ALL SELECT 'int_gl_qc_flags', count(*) FROM flagged"
+        ),
+    }
+    grouped = {
+        "metrics_by_subline_trigger": "sub, cov",
+        "metrics_by_state": "st",
+        "metrics_by_policy_size_band": "policy_size_band",
+        "metrics_by_class": '"class"',
+        "metrics_by_size_of_loss": "sol",
+        "metrics_by_claim_status": "claim_status",
+        "metrics_by_submission": "carrier_code, submission_id",
+        "metrics_by_policy": "policy_id",
+        "metrics_by_claim": "claim_id",
+        "metrics_by_eval_date": "eval_date",
+        "metrics_by_effective_day": "policy_eff_date",
+    }
+    for name, keys in grouped.items():
+        q[name] = fact(f"SELECT {keys}, {METRICS_SQL} FROM fact GROUP BY ALL")
+    truncated = {
+        "metrics_by_effective_month": ("month", "policy_eff_date", "eff_month"),
+        "metrics_by_effective_year": ("year", "policy_eff_date", "eff_year_start"),
+        "metrics_by_expiry_quarter": ("quarter", "policy_exp_date", "exp_quarter"),
+        "metrics_by_status_week": ("week", "status_date", "status_week"),
+    }
+    for name, (grain, column, alias) in truncated.items():
+        q[name] = fact(
+            f"SELECT CAST(date_trunc('{grain}', {column}) AS DATE) AS {alias}, {METRICS_SQL} FROM fact GROUP BY ALL"
+        )
+    q["earned_premium_development"] = _both(EARNED_PREMIUM_DEVELOPMENT_BODY)
+    return q
