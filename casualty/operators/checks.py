@@ -15,6 +15,7 @@ from __future__ import annotations
 from collections.abc import Sequence
 from dataclasses import dataclass, field
 from decimal import Decimal
+from fractions import Fraction
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -205,6 +206,24 @@ def check_expression(df: DataFrame, predicate: Column) -> DataFrame:
     return df.where(~F.coalesce(predicate, F.lit(True)))
 
 
+def ratio_parts(ratio: str) -> tuple[int, int]:
+    """A decimal ratio as an exact fraction (numerator, denominator)."""
+    f = Fraction(Decimal(ratio))
+    return f.numerator, f.denominator
+
+
+def above_share(part: Column, whole: Column, ratio: str) -> Column:
+    """part > whole * ratio, exactly: both sides multiplied out in whole numbers."""
+    num, den = ratio_parts(ratio)
+    return part * F.lit(den) > whole * F.lit(num)
+
+
+def below_share(part: Column, whole: Column, ratio: str) -> Column:
+    """part < whole * ratio, exactly."""
+    num, den = ratio_parts(ratio)
+    return part * F.lit(den) < whole * F.lit(num)
+
+
 def earned_within_written() -> Column:
     """Earned premium at most written premium plus the tolerance."""
     return F.col("prem") <= F.col("wprem") * F.lit(Decimal(EARNED_TOLERANCE))
@@ -256,7 +275,7 @@ def check_loss_ratio(fact: DataFrame, low: str = "0.2", high: str = "2.0") -> Da
 def _loss_ratio_row(totals: DataFrame, low: str, high: str) -> DataFrame:
     prem = F.col("total_prem")
     inc = F.col("total_inc").cast("decimal(38,3)")
-    outside = (inc < prem * F.lit(Decimal(low))) | (inc > prem * F.lit(Decimal(high)))
+    outside = below_share(inc, prem, low) | above_share(inc, prem, high)
     return totals.where((prem > 0) & outside).select(
         "total_prem",
         "total_inc",
@@ -277,9 +296,7 @@ def check_negative_incurred(fact: DataFrame, limit: str = "0.05") -> DataFrame:
 def _negative_incurred_row(totals: DataFrame, limit: str) -> DataFrame:
     neg = F.col("neg_count")
     total = F.col("total_claims")
-    return totals.where(
-        (total > 0) & (neg.cast("decimal(38,0)") > total.cast("decimal(38,0)") * F.lit(Decimal(limit)))
-    ).select("neg_count", "total_claims", (F.lit(100.0) * neg / total).alias("neg_pct"))
+    return totals.where((total > 0) & above_share(neg, total, limit)).select("neg_count", "total_claims", (F.lit(100.0) * neg / total).alias("neg_pct"))
 
 
 def orphan_claim(wprem: str = "wprem") -> Column:

@@ -12,7 +12,6 @@ or the fact is that frame's ``is_gl`` rows, so the suite scans the feed once.
 from __future__ import annotations
 
 from collections.abc import Sequence
-from decimal import Decimal
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -20,6 +19,8 @@ from pyspark.sql import functions as F
 from casualty.config import GL_ASL_CODES
 from casualty.operators.checks import (
     Check,
+    above_share,
+    below_share,
     accepted_values,
     amount,
     earned_within_written,
@@ -27,7 +28,6 @@ from casualty.operators.checks import (
     expression,
     not_null,
     orphan_claim,
-    status_of,
 )
 from casualty.sources.lookups import (
     COVERAGE_TRIGGERS,
@@ -144,35 +144,47 @@ def run_check_suite(
     """
     row_checks = declared_row_checks(carriers)
     results = evaluate_checks(checked, row_checks + _measures())
-    declared = results.where(F.col("table_name") != "measure").select(*REPORT_COLUMNS)
-
-    m = {name: F.max(F.when(F.col("check_name") == name, F.col(col)))
-         for name, col in (("src_wprem", "total"), ("mart_wprem", "total"), ("total_prem", "total"),
-                           ("total_inc", "total"), ("claims", "failures"), ("neg_claims", "failures"))}
-    totals = results.where(F.col("table_name") == "measure").agg(*[v.alias(k) for k, v in m.items()])
-    src, mart = F.col("src_wprem"), F.col("mart_wprem")
-    diff = F.try_divide(F.abs(src - mart), F.nullif(src, F.lit(0)))
-    prem, inc = F.col("total_prem"), F.col("total_inc")
-    low, high = (F.lit(Decimal(b)) for b in loss_ratio_bounds)
-    outside = (prem > 0) & ((inc < prem * low) | (inc > prem * high))
-    neg, claims = F.col("neg_claims"), F.col("claims")
-    too_many_neg = (claims > 0) & (neg.cast("decimal(38,0)") > claims * F.lit(Decimal(negative_limit)))
+    # One row holding every check's result (a list bounded by the number of
+    # declared checks), so the feed is aggregated once for both the declared
+    # rows and the totals behind the hand-written checks.
+    packed = results.agg(
+        F.array_sort(F.collect_list(F.struct("check_no", *REPORT_COLUMNS, "total"))).alias("rows")
+    )
+    measures = F.map_from_entries(
+        F.transform(
+            F.filter("rows", lambda r: r["table_name"] == "measure"),
+            lambda r: F.struct(r["check_name"], F.coalesce(r["total"], r["failures"].cast("decimal(38,3)"))),
+        )
+    )
+    src, mart = measures["src_wprem"], measures["mart_wprem"]
+    unreconciled = (src > 0) & ~below_share(F.abs(src - mart), src, str(tolerance))
+    prem, inc = measures["total_prem"], measures["total_inc"]
+    low, high = loss_ratio_bounds
+    outside = (prem > 0) & (below_share(inc, prem, low) | above_share(inc, prem, high))
+    neg, claims = measures["neg_claims"], measures["claims"]
+    too_many_neg = (claims > 0) & above_share(neg, claims, negative_limit)
+
     def entry(check: tuple[str, str], column: str, failed: Column) -> Column:
+        failures = F.when(F.coalesce(failed, F.lit(False)), F.lit(1)).otherwise(F.lit(0)).cast("bigint")
         return F.struct(
             F.lit("fact").alias("table_name"),
             F.lit(check[0]).alias("check_name"),
             F.lit(column).alias("check_column"),
             F.lit(check[1]).alias("severity"),
-            F.when(F.coalesce(failed, F.lit(False)), F.lit(1)).otherwise(F.lit(0)).cast("bigint").alias("failures"),
+            failures.alias("failures"),
+            F.when(failures == 0, F.lit("pass")).otherwise(F.lit(check[1])).alias("status"),
         )
 
-    custom = totals.select(
-        F.inline(F.array(
-            entry(RECONCILIATION, "wprem", diff >= F.lit(Decimal(str(tolerance)))),
-            entry(LOSS_RATIO, "tl_inc_indem", outside),
-            entry(NEGATIVE_SHARE, "tl_inc_indem", too_many_neg),
-        ))
-    ).withColumn("status", status_of("failures", "severity"))
+    declared = F.transform(
+        F.filter("rows", lambda r: r["table_name"] != "measure"),
+        lambda r: F.struct(*[r[c].alias(c) for c in REPORT_COLUMNS]),
+    )
+    custom = F.array(
+        entry(RECONCILIATION, "wprem", unreconciled),
+        entry(LOSS_RATIO, "tl_inc_indem", outside),
+        entry(NEGATIVE_SHARE, "tl_inc_indem", too_many_neg),
+    )
+    stage_rows = packed.select(F.inline(F.concat(declared, custom)))
 
     lookups = validate_code_book(code_book).select(
         F.concat(F.lit("lookup:"), F.col("code_set")).alias("table_name"),
@@ -182,7 +194,7 @@ def run_check_suite(
         "failures",
         "status",
     )
-    return lookups.unionByName(declared).unionByName(custom)
+    return lookups.unionByName(stage_rows)
 
 
 def failing_errors(report: DataFrame) -> DataFrame:

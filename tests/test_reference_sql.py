@@ -1,0 +1,24 @@
+"""Each named query against its DuckDB reference SQL, on the folder of odd rows."""
+
+from __future__ import annotations
+
+import pytest
+
+from casualty.plans import queries
+from casualty.plans.oracle import oracle_queries
+from tests.compare import differences, duckdb_rows
+
+# Query name -> library function, where the two differ.
+FUNCTIONS = {"stage_feed": queries.stage_feed_main}
+SKIPPED = {"stream_gl_fact"}  # covered by the streaming tests
+NAMES = sorted(n for n in oracle_queries() if n not in SKIPPED)
+
+
+@pytest.mark.parametrize("name", NAMES)
+def test_query_matches_reference_sql(spark, data_dir, name):
+    folder = data_dir / "odd"
+    columns, expected = duckdb_rows(folder, oracle_queries()[name])
+    df = FUNCTIONS.get(name, getattr(queries, name, None))(spark, str(folder))
+    assert df.columns == columns
+    diff = differences([tuple(r) for r in df.collect()], expected)
+    assert not diff, diff
