@@ -25,7 +25,7 @@ def earned_premium(
     wprem: Column | str,
     eff_date: Column | str,
     exp_date: Column | str,
-    eval_date: Column | dt.date,
+    eval_date: Column | dt.date | str,
 ) -> Column:
     """Pro-rata earned premium as of ``eval_date``, to three decimals.
 
@@ -38,6 +38,8 @@ def earned_premium(
     ``(2000 * |w| * min(elapsed, term) + term) div (2 * term)``, with the sign
     restored afterwards, so ties round exactly.
     """
+    if all(isinstance(x, str) for x in (wprem, eff_date, exp_date)) and not isinstance(eval_date, Column):
+        return _earned_premium_sql(wprem, eff_date, exp_date, eval_date)
     w = _col(wprem)
     eff = _col(eff_date)
     exp = _col(exp_date)
@@ -51,3 +53,20 @@ def earned_premium(
     signed = F.when(w < 0, -thousandths).otherwise(thousandths)
     value = (signed.cast("decimal(38,0)") / F.lit(1000)).cast("decimal(38,3)")
     return F.when(w.isNotNull() & eff.isNotNull() & exp.isNotNull(), value)
+
+
+def _earned_premium_sql(w: str, eff: str, exp: str, eval_date: dt.date | str) -> Column:
+    """The same formula as one SQL expression over column names (``eval_date``
+    a date, or the name of a date column), cheaper to plan."""
+    at = f"DATE '{eval_date.isoformat()}'" if isinstance(eval_date, dt.date) else eval_date
+    elapsed = f"greatest(0, datediff({at}, {eff}))"
+    term = f"greatest(1, datediff({exp}, {eff}))"
+    thousandths = (
+        f"(CAST(2000 * CAST(abs({w}) AS DECIMAL(38,0)) * CAST(least({elapsed}, {term}) AS DECIMAL(38,0)) "
+        f"+ {term} AS DECIMAL(38,0)) div CAST({term} * 2 AS DECIMAL(38,0)))"
+    )
+    return F.expr(
+        f"CASE WHEN {w} IS NOT NULL AND {eff} IS NOT NULL AND {exp} IS NOT NULL THEN "
+        f"CAST(CAST(CASE WHEN {w} < 0 THEN -{thousandths} ELSE {thousandths} END AS DECIMAL(38,0)) / 1000 "
+        f"AS DECIMAL(38,3)) END"
+    )

@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from casualty.config import RunConfig
 from casualty.functions.cleaning import (
+    NULL_SENTINEL,
     clean_state,
     clean_zip,
     normalize_asl,
@@ -60,8 +61,8 @@ def stage_feed(
             "class_cd": pad_class_code("class_cd"),
             "policy_eff_date": parse_mixed_date("eff_dt", policy_date_layouts),
             "policy_exp_date": parse_mixed_date("exp_dt", policy_date_layouts),
-            "acc_date": parse_mixed_date(null_sentinel("acc_dt"), loss_date_layouts),
-            "rpt_date": parse_mixed_date(null_sentinel("rpt_dt"), loss_date_layouts),
+            "acc_date": parse_mixed_date(f"nullif(acc_dt, '{NULL_SENTINEL}')", loss_date_layouts),
+            "rpt_date": parse_mixed_date(f"nullif(rpt_dt, '{NULL_SENTINEL}')", loss_date_layouts),
             "top": upper_trim("pol_type"),
             "clm_status_raw": upper_trim(null_sentinel("clm_status")),
             "tol": null_sentinel("loss_type"),

@@ -56,12 +56,18 @@ def table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{folder}/{name}.parquet")
 
 
+def _cores(spark: SparkSession) -> int:
+    return spark.sparkContext.defaultParallelism
+
+
 def main_feed(spark: SparkSession, folder: str) -> DataFrame:
-    return read_raw_feed(spark, f"{folder}/gl_feed.parquet")
+    return read_raw_feed(spark, f"{folder}/gl_feed.parquet", min_partitions=_cores(spark))
 
 
 def alt_feed(spark: SparkSession, folder: str) -> DataFrame:
-    return read_raw_feed(spark, f"{folder}/gl_feed_alt.parquet", layout=ALT_CARRIER_LAYOUT)
+    return read_raw_feed(
+        spark, f"{folder}/gl_feed_alt.parquet", layout=ALT_CARRIER_LAYOUT, min_partitions=_cores(spark)
+    )
 
 
 def main_stages(spark: SparkSession, folder: str, config: RunConfig = MAIN) -> Stages:
@@ -86,7 +92,7 @@ def main_checked(spark: SparkSession, folder: str) -> DataFrame:
 
 def read_feed(spark: SparkSession, folder: str) -> DataFrame:
     """The raw feed with its 23 declared columns and types, bound by name."""
-    return main_feed(spark, folder)
+    return read_raw_feed(spark, f"{folder}/gl_feed.parquet")
 
 
 def clean_feed_codes(spark: SparkSession, folder: str) -> DataFrame:

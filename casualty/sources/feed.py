@@ -96,12 +96,18 @@ def read_feed(
     fmt: str = "parquet",
     layout: Mapping[str, str] | None = None,
     landing_columns: bool = False,
+    min_partitions: int | None = None,
 ) -> DataFrame:
     """Read a raw feed from files or a catalog table, bound by column name.
 
     ``fmt`` is ``parquet``, ``csv`` (delimited with a header row; every field
     read as text, then cast) or ``table`` (``source`` is a catalog table name).
     Values are unchanged, including the text ``NULL`` in text columns.
+
+    ``min_partitions``: a feed stored as fewer splits than this (a small
+    extract written as one row group, say) is spread round-robin over that
+    many tasks, so the row-by-row standardization uses every core. A feed
+    that already has enough splits, as any large one does, is left as read.
     """
     if fmt == "table":
         df = spark.table(source)
@@ -117,4 +123,6 @@ def read_feed(
         df = spark.read.parquet(source)
     else:
         raise ValueError(f"unknown feed format {fmt!r}")
+    if min_partitions and df.rdd.getNumPartitions() < min_partitions:
+        df = df.repartition(min_partitions)
     return bind_layout(df, layout, landing_columns=landing_columns)
