@@ -7,31 +7,29 @@ order, or NULL when none fires. Flags never remove rows.
 
 from __future__ import annotations
 
-from decimal import Decimal
-
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from casualty.config import EARNED_TOLERANCE
-from casualty.operators.enrich import is_claim_row
 from casualty.schemas import FLAGGED_STAGE_ORDER
 
 
-def qc_rules() -> list[tuple[str, Column]]:
-    """The nine rules, in output order, as (flag name, predicate)."""
-    claim = is_claim_row()
+def qc_rules() -> list[tuple[str, str]]:
+    """The nine rules, in output order, as (flag name, SQL predicate over a GL row)."""
+    claim = "claim_id IS NOT NULL"
     return [
-        ("MISSING_STATE", F.col("state").isNull()),
-        ("MISSING_YEAR", F.col("year").isNull()),
-        ("MISSING_CLASS", (F.col("prem") > 0) & F.col("class_cd").isNull()),
-        ("EARNED_GT_WRITTEN", F.col("prem") > F.col("wprem") * F.lit(Decimal(EARNED_TOLERANCE))),
-        ("NEGATIVE_INCURRED", claim & (F.col("tl_inc_indem") < 0)),
-        ("LOSS_BEFORE_INCEPTION", (F.col("cov") == "OCC") & (F.col("acc_date") < F.col("policy_eff_date"))),
-        ("CLAIM_BEFORE_INCEPTION", (F.col("cov") == "CM") & (F.col("rpt_date") < F.col("policy_eff_date"))),
+        ("MISSING_STATE", "state IS NULL"),
+        ("MISSING_YEAR", "year IS NULL"),
+        ("MISSING_CLASS", "prem > 0 AND class_cd IS NULL"),
+        ("EARNED_GT_WRITTEN", f"prem > wprem * CAST({EARNED_TOLERANCE} AS DECIMAL(4,3))"),
+        ("NEGATIVE_INCURRED", f"{claim} AND tl_inc_indem < 0"),
+        ("LOSS_BEFORE_INCEPTION", "cov = 'OCC' AND acc_date < policy_eff_date"),
+        ("CLAIM_BEFORE_INCEPTION", "cov = 'CM' AND rpt_date < policy_eff_date"),
         ("STATUS_DATE_PROXY", claim),
-        ("LOSS_ON_ZERO_PREM", claim & (F.coalesce(F.col("wprem"), F.lit(0)) == 0)),
+        ("LOSS_ON_ZERO_PREM", f"{claim} AND coalesce(wprem, 0) = 0"),
     ]
 
+
 QC_FLAG_NAMES: tuple[str, ...] = (
     "MISSING_STATE",
     "MISSING_YEAR",
@@ -45,12 +43,12 @@ QC_FLAG_NAMES: tuple[str, ...] = (
 )
 
 
-def qc_flag(rules: list[tuple[str, Column]] | None = None) -> Column:
+def qc_flag(rules: list[tuple[str, str]] | None = None) -> Column:
     """The joined flag text: fired names in rule order, ``;``-separated, NULL if none."""
-    fired = [F.when(pred, F.lit(name)) for name, pred in (rules or qc_rules())]
-    return F.nullif(F.concat_ws(";", *fired), F.lit(""))
+    fired = ", ".join(f"CASE WHEN {pred} THEN '{name}' END" for name, pred in (rules or qc_rules()))
+    return F.expr(f"nullif(concat_ws(';', {fired}), '')")
 
 
-def flag_quality(banded: DataFrame, rules: list[tuple[str, Column]] | None = None) -> DataFrame:
+def flag_quality(banded: DataFrame, rules: list[tuple[str, str]] | None = None) -> DataFrame:
     """Add ``qc_flag`` to banded GL rows."""
     return banded.withColumn("qc_flag", qc_flag(rules)).select(*FLAGGED_STAGE_ORDER)

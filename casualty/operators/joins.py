@@ -22,7 +22,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from casualty.sources.lookups import MAX_BROADCAST_LOOKUP_ROWS, Lookups
+from casualty.sources.lookups import MAX_BROADCAST_LOOKUP_ROWS, Lookups, sql_literal
 
 # code set -> (lookup frame attribute, its key column, its value column)
 _CODE_SETS = {
@@ -43,8 +43,8 @@ def lookup_join(df: DataFrame, lookups: Lookups, code_set: str, key: str, alias:
     if rows is not None and len({r[1] for r in rows}) == len(rows) and all(r[1] is not None for r in rows):
         if not rows:
             return df.withColumn(alias, F.lit(None).cast("string"))
-        mapping = F.create_map(*[F.lit(x) for r in rows for x in (r[1], r[2])])
-        return df.withColumn(alias, F.try_element_at(mapping, F.col(key)).cast("string"))
+        pairs = ", ".join(f"{sql_literal(r[1])}, {sql_literal(r[2])}" for r in rows)
+        return df.withColumn(alias, F.expr(f"CAST(try_element_at(map({pairs}), {key}) AS STRING)"))
     attr, right_key, value = _CODE_SETS[code_set]
     right = getattr(lookups, attr).select(F.col(right_key).alias("__lk_key"), F.col(value).alias(alias))
     if _fits_broadcast(lookups.max_rows):
@@ -67,37 +67,39 @@ def band_join(
     df: DataFrame,
     lookups: Lookups,
     code_set: str,
-    value: Column,
+    value: str,
     alias: str,
     *,
     cap: int,
-    guard: Column | None = None,
+    guard: str | None = None,
 ) -> DataFrame:
     """Left range join: ``alias`` = the band whose inclusive bounds hold ``value``.
 
-    A band's NULL ``band_max`` is read as ``cap``; a band with NULL
-    ``band_min`` matches nothing. ``guard`` limits which rows are banded at
-    all; other rows get NULL.
+    ``value`` and ``guard`` are SQL expressions over ``df``'s columns. A
+    band's NULL ``band_max`` is read as ``cap``; a band with NULL ``band_min``
+    matches nothing. ``guard`` limits which rows are banded at all; other
+    rows get NULL.
     """
     rows = lookups.set_rows(code_set)
     if rows is not None:
         bands = [(r[1], r[3], cap if r[4] is None else r[4]) for r in rows if r[3] is not None]
         if _disjoint([(lo, hi) for _, lo, hi in bands if lo <= hi]):
-            banded = F.lit(None).cast("string")
-            for name, lo, hi in reversed(bands):
-                banded = F.when(value.between(F.lit(lo), F.lit(hi)), F.lit(name)).otherwise(banded)
+            arms = " ".join(
+                f"WHEN {value} BETWEEN {lo} AND {hi} THEN {sql_literal(name)}" for name, lo, hi in bands
+            )
+            banded = f"CASE {arms} END" if bands else "NULL"
             if guard is not None:
-                banded = F.when(guard, banded)
-            return df.withColumn(alias, banded)
+                banded = f"CASE WHEN {guard} THEN {banded} END"
+            return df.withColumn(alias, F.expr(f"CAST({banded} AS STRING)"))
     lo, hi = F.col("__band_min"), F.col("__band_max")
     right = getattr(lookups, _BAND_SETS[code_set]).select(
         F.col("band").alias(alias),
         F.col("band_min").alias("__band_min"),
         F.coalesce(F.col("band_max"), F.lit(cap).cast("bigint")).alias("__band_max"),
     )
-    cond = value.between(lo, hi)
+    cond = F.expr(value).between(lo, hi)
     if guard is not None:
-        cond = guard & cond
+        cond = F.expr(guard) & cond
     if _fits_broadcast(lookups.max_rows):
         return df.join(F.broadcast(right), cond, "left").drop("__band_min", "__band_max")
     # Too large to broadcast: give each band every digit-count bucket it spans,
@@ -105,6 +107,6 @@ def band_join(
     spans = right.where(lo.isNotNull() & (lo <= hi)).withColumn(
         "__span_bucket", F.explode(F.sequence(_bucket(lo), _bucket(hi)))
     )
-    keyed = df.withColumn("__bucket", _bucket(value))
+    keyed = df.withColumn("__bucket", _bucket(F.expr(value)))
     joined = keyed.join(spans, (F.col("__bucket") == F.col("__span_bucket")) & cond, "left")
     return joined.drop("__bucket", "__span_bucket", "__band_min", "__band_max")

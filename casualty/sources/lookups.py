@@ -90,7 +90,8 @@ CODE_BOOK_CHECKS: list[tuple[str, str, str, tuple[str, ...] | None]] = [
 MAX_BROADCAST_LOOKUP_ROWS = 100_000
 
 
-def _sql_literal(value) -> str:
+def sql_literal(value) -> str:
+    """A Python value (None, bool, int or text) as a Spark SQL literal."""
     if value is None:
         return "NULL"
     if isinstance(value, bool):
@@ -112,7 +113,7 @@ def literal_table(spark: SparkSession, rows: list[tuple], ddl: str) -> DataFrame
     if not rows:
         nulls = ", ".join(f"CAST(NULL AS {t}) AS {n}" for n, t in fields)
         return spark.sql(f"SELECT {nulls} WHERE FALSE")
-    values = ", ".join("(" + ", ".join(_sql_literal(v) for v in row) + ")" for row in rows)
+    values = ", ".join("(" + ", ".join(sql_literal(v) for v in row) + ")" for row in rows)
     return spark.sql(f"SELECT {casts} FROM VALUES {values} AS t({', '.join(names)})")
 
 
