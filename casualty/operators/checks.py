@@ -12,7 +12,7 @@ check's failures. The whole declared suite of a run reads the feed once.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 from dataclasses import dataclass, field
 from decimal import Decimal
 from fractions import Fraction
@@ -176,6 +176,27 @@ def evaluate_checks(df: DataFrame, checks: Sequence[Check]) -> DataFrame:
     return summarize(violation_counts(df, checks), df, checks)
 
 
+def run_checks(tables: Mapping[str, DataFrame], checks: Sequence[Check]) -> DataFrame:
+    """Evaluate checks over several tables, each table's checks in one pass over it.
+
+    Returns ``table_name, check_name, check_column, severity, failures,
+    status`` per check. Checks name their table; a check of a table not
+    given is an error.
+    """
+    unknown = {c.table for c in checks} - set(tables)
+    if unknown:
+        raise KeyError(f"checks name tables that were not given: {sorted(unknown)}")
+    reports = [
+        evaluate_checks(df, own).drop("check_no", "total")
+        for name, df in tables.items()
+        if (own := [c for c in checks if c.table == name])
+    ]
+    out = reports[0]
+    for other in reports[1:]:
+        out = out.unionByName(other)
+    return out
+
+
 # --- single checks -------------------------------------------------------------
 
 

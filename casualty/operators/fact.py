@@ -88,6 +88,15 @@ def build_fact(raw: DataFrame, config: RunConfig, lookups: Lookups) -> DataFrame
     return build_stages(raw, config, lookups).fact
 
 
+def build_fact_as_of(raw: DataFrame, config: RunConfig, lookups: Lookups, eval_date) -> DataFrame:
+    """The fact rebuilt for another evaluation date.
+
+    Only ``eval_date``, ``submission_id``, ``prem`` and the flags that read
+    ``prem`` change; claims dated after the evaluation date are kept.
+    """
+    return build_fact(raw, config.as_of(eval_date), lookups)
+
+
 def stage_carriers(feeds: Sequence[tuple[DataFrame, RunConfig]]) -> DataFrame:
     """Standardize each carrier's feed with its own run stamp, then combine by name."""
     return union_staged([stage_feed(raw, cfg) for raw, cfg in feeds])

@@ -52,3 +52,6 @@ def qc_flag(rules: list[tuple[str, str]] | None = None) -> Column:
 def flag_quality(banded: DataFrame, rules: list[tuple[str, str]] | None = None) -> DataFrame:
     """Add ``qc_flag`` to banded GL rows."""
     return banded.withColumn("qc_flag", qc_flag(rules)).select(*FLAGGED_STAGE_ORDER)
+
+
+add_qc_flags = flag_quality

@@ -35,6 +35,68 @@ def stamp_submission(config: RunConfig) -> dict[str, Column]:
     }
 
 
+def select_identifiers() -> dict[str, Column]:
+    """Policy and claim numbers as ``policy_id`` and ``claim_id`` (the text NULL
+    is no claim), and the typed NULL location and claimant placeholders.
+
+    Insured name, address and city, and the carrier's own earned figure, are
+    never selected.
+    """
+    return {
+        "policy_id": F.col("pol_nbr"),
+        "claim_id": null_sentinel("claim_nbr"),
+        "location_id": F.lit(None).cast("string"),
+        "claimant_id": F.lit(None).cast("string"),
+    }
+
+
+def clean_codes() -> dict[str, Column]:
+    """State, ZIP, annual statement line and class code, cleaned."""
+    return {
+        "state": clean_state("insrd_st"),
+        "zip_cd": clean_zip("insrd_zip"),
+        "asl_normalized": normalize_asl("asl"),
+        "class_cd": pad_class_code("class_cd"),
+    }
+
+
+def parse_policy_dates(layouts=POLICY_DATE_LAYOUTS) -> dict[str, Column]:
+    """Effective and expiry dates from their mixed-format text."""
+    return {
+        "policy_eff_date": parse_mixed_date("eff_dt", layouts),
+        "policy_exp_date": parse_mixed_date("exp_dt", layouts),
+    }
+
+
+def parse_loss_dates(layouts=LOSS_DATE_LAYOUTS) -> dict[str, Column]:
+    """Accident and report dates; the exact text NULL means no date."""
+    return {
+        "acc_date": parse_mixed_date(f"nullif(acc_dt, '{NULL_SENTINEL}')", layouts),
+        "rpt_date": parse_mixed_date(f"nullif(rpt_dt, '{NULL_SENTINEL}')", layouts),
+    }
+
+
+def clean_categoricals() -> dict[str, Column]:
+    """Policy type and raw claim status trimmed and upper-cased; loss type kept as sent."""
+    return {
+        "top": upper_trim("pol_type"),
+        "clm_status_raw": upper_trim(null_sentinel("clm_status")),
+        "tol": null_sentinel("loss_type"),
+    }
+
+
+def cast_amounts() -> dict[str, Column]:
+    """Written premium as a whole number; loss amounts at two decimals."""
+    return {
+        "wprem": F.round(F.col("wrt_prem"), 0).cast("long"),
+        "pd_indem": F.col("pd_indem"),
+        "case_rsv": F.col("case_rsv"),
+        "recovery_amt": F.col("recovery_amt"),
+        "p_alae_raw": F.col("pd_alae"),
+        "i_alae_raw": F.col("total_alae"),
+    }
+
+
 def stage_feed(
     raw: DataFrame,
     config: RunConfig = RunConfig(),
@@ -45,40 +107,24 @@ def stage_feed(
 ) -> DataFrame:
     """Standardize a raw feed (canonical column names) into the staged layout.
 
-    ``keep`` passes extra raw columns through after the staged ones (for
-    example landing metadata in a stream).
+    One projection of the run stamp, identifiers, cleaned codes, parsed dates,
+    cleaned categoricals and typed amounts. ``keep`` passes extra raw
+    columns through after the staged ones (for example landing metadata).
     """
-    exprs = dict(stamp_submission(config))
-    exprs.update(
-        {
-            "policy_id": F.col("pol_nbr"),
-            "claim_id": null_sentinel("claim_nbr"),
-            "location_id": F.lit(None).cast("string"),
-            "claimant_id": F.lit(None).cast("string"),
-            "state": clean_state("insrd_st"),
-            "zip_cd": clean_zip("insrd_zip"),
-            "asl_normalized": normalize_asl("asl"),
-            "class_cd": pad_class_code("class_cd"),
-            "policy_eff_date": parse_mixed_date("eff_dt", policy_date_layouts),
-            "policy_exp_date": parse_mixed_date("exp_dt", policy_date_layouts),
-            "acc_date": parse_mixed_date(f"nullif(acc_dt, '{NULL_SENTINEL}')", loss_date_layouts),
-            "rpt_date": parse_mixed_date(f"nullif(rpt_dt, '{NULL_SENTINEL}')", loss_date_layouts),
-            "top": upper_trim("pol_type"),
-            "clm_status_raw": upper_trim(null_sentinel("clm_status")),
-            "tol": null_sentinel("loss_type"),
-            "wprem": F.round(F.col("wrt_prem"), 0).cast("long"),
-            "pd_indem": F.col("pd_indem"),
-            "case_rsv": F.col("case_rsv"),
-            "recovery_amt": F.col("recovery_amt"),
-            "p_alae_raw": F.col("pd_alae"),
-            "i_alae_raw": F.col("total_alae"),
-        }
-    )
+    exprs = {
+        **stamp_submission(config),
+        **select_identifiers(),
+        **clean_codes(),
+        **parse_policy_dates(policy_date_layouts),
+        **parse_loss_dates(loss_date_layouts),
+        **clean_categoricals(),
+        **cast_amounts(),
+    }
     cols = [exprs[name].cast(kind).alias(name) for name, kind in STAGED_COLUMNS]
     return raw.select(*cols, *keep)
 
 
-def union_staged(staged: Sequence[DataFrame]) -> DataFrame:
+def union_carriers(staged: Sequence[DataFrame]) -> DataFrame:
     """Combine several carriers' staged feeds by column name, keeping duplicates."""
     if not staged:
         raise ValueError("no staged feeds to combine")
@@ -86,3 +132,6 @@ def union_staged(staged: Sequence[DataFrame]) -> DataFrame:
     for other in staged[1:]:
         out = out.unionByName(other, allowMissingColumns=True)
     return out
+
+
+union_staged = union_carriers

@@ -117,3 +117,20 @@ def test_suite_reports_every_declared_check(spark, data_dir):
         assert by_kind[kind] == {True, False}, kind
     assert by_kind["expression"] == {False}
     assert {r.severity for r in report} == {"error", "warn"}
+
+
+def test_run_checks_over_several_tables(spark):
+    from casualty.operators.checks import accepted_values, not_null, run_checks, unique
+
+    a = spark.createDataFrame([("x", 1), ("x", None), ("y", 3)], "code string, n int")
+    b = spark.createDataFrame([("p",), ("q",), (None,)], "label string")
+    report = run_checks(
+        {"a": a, "b": b},
+        [unique("a", "code"), not_null("a", "n", severity="warn"), accepted_values("b", "label", ["p"])],
+    )
+    got = {(r.table_name, r.check_name, r.check_column): (r.failures, r.status) for r in report.collect()}
+    assert got == {
+        ("a", "unique", "code"): (1, "error"),
+        ("a", "not_null", "n"): (1, "warn"),
+        ("b", "accepted_values", "label"): (1, "error"),
+    }
