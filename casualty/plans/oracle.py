@@ -414,6 +414,9 @@ def oracle_queries() -> dict[str, str]:
         "loss_ratio_by_subline": fact(LOSS_RATIO_BY_SUBLINE_SQL),
         "metrics_by_carrier": _both(f"SELECT carrier_code, {METRICS_SQL} FROM fact GROUP BY carrier_code"),
         "claim_metrics_by_subline": fact(f"SELECT sub, {METRICS_SQL} FROM fact WHERE claim_id IS NOT NULL GROUP BY sub"),
+        "claim_metrics_by_accident_year": fact(
+            f"SELECT acc_year, {METRICS_SQL} FROM fact WHERE claim_id IS NOT NULL GROUP BY acc_year"
+        ),
         "load_lookups": LOAD_LOOKUPS_SQL,
         "validate_code_book": VALIDATE_CODE_BOOK_SQL,
         "time_spine_daily": TIME_SPINE_DAILY_SQL,
@@ -440,6 +443,7 @@ def oracle_queries() -> dict[str, str]:
         "metrics_by_claim": "claim_id",
         "metrics_by_eval_date": "eval_date",
         "metrics_by_effective_day": "policy_eff_date",
+        "metrics_by_territory": "terr",
     }
     for name, keys in grouped.items():
         q[name] = fact(f"SELECT {keys}, {METRICS_SQL} FROM fact GROUP BY ALL")

@@ -410,6 +410,16 @@ def claim_metrics_by_subline(spark: SparkSession, folder: str) -> DataFrame:
     return metrics_by(main_fact(spark, folder), ["sub"], where=F.col("claim_id").isNotNull())
 
 
+def metrics_by_territory(spark: SparkSession, folder: str) -> DataFrame:
+    """All thirteen metrics by territory (first three ZIP digits); NULL ZIPs form one group."""
+    return metrics_by(main_fact(spark, folder), ["terr"])
+
+
+def claim_metrics_by_accident_year(spark: SparkSession, folder: str) -> DataFrame:
+    """All thirteen metrics over claim rows by accident year, the axis of an accident-year view."""
+    return metrics_by(main_fact(spark, folder), ["acc_year"], where=F.col("claim_id").isNotNull())
+
+
 def loss_ratio_by_subline(spark: SparkSession, folder: str) -> DataFrame:
     """Incurred indemnity over earned premium by subline and trigger (NULL without premium)."""
     totals = main_fact(spark, folder).groupBy("sub", "cov").agg(
