@@ -13,7 +13,7 @@ from casualty.config import RunConfig
 from casualty.functions.money import earned_premium
 from casualty.operators.calendar import time_spine_for_run
 from casualty.operators.checks import Check
-from casualty.operators.enrich import enrich_policies, filter_gl_lines
+from casualty.operators.enrich import add_coverage, add_subline, filter_gl_lines
 from casualty.operators.fact import Stages, checked_frame, stages_from_staged
 from casualty.operators.standardize import stage_feed
 from casualty.plans.suite import declared_row_checks, run_check_suite
@@ -141,8 +141,8 @@ def earned_premium_development(
     parts = []
     for raw, cfg in feeds:
         staged = stage_feed(raw, cfg)
-        policies = enrich_policies(filter_gl_lines(staged), lookups)
-        parts.append(policies.select("carrier_code", "sub", "cov", "wprem", "policy_eff_date", "policy_exp_date"))
+        gl = add_coverage(add_subline(filter_gl_lines(staged), lookups), lookups)
+        parts.append(gl.select("carrier_code", "sub", "cov", "wprem", "policy_eff_date", "policy_exp_date"))
     rows = parts[0]
     for p in parts[1:]:
         rows = rows.unionByName(p)

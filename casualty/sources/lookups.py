@@ -25,7 +25,7 @@ CODE_BOOK_DDL = "code_set string, code string, label string, band_min bigint, ba
 
 CODE_SETS = ("asl_subline", "asl_coverage", "claim_status", "policy_size", "loss_size")
 
-# Default code book: the reference lookup values, 27 rows.
+# Default code book: the standard GL code and band lookups, 27 rows.
 DEFAULT_CODE_BOOK: list[tuple[str, str, str, int | None, int | None]] = [
     ("asl_subline", "171", "GL-PO", None, None),
     ("asl_subline", "172", "GL-PO", None, None),

@@ -21,7 +21,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from casualty.config import RunConfig
 from casualty.operators.fact import build_fact
-from casualty.schemas import FACT_PARTITIONS, LANDED_SCHEMA, RAW_COLUMNS, struct
+from casualty.schemas import FACT_PARTITIONS, LANDED_SCHEMA
 from casualty.sources.feed import bind_layout
 from casualty.sources.lookups import Lookups
 
@@ -67,8 +67,3 @@ def start_fact_stream(
     elif processing_time:
         writer = writer.trigger(processingTime=processing_time)
     return writer.start(sink_path)
-
-
-def raw_schema():
-    """The declared raw schema alone (23 columns)."""
-    return struct(RAW_COLUMNS)
