@@ -57,16 +57,25 @@ def earned_premium(
 
 def _earned_premium_sql(w: str, eff: str, exp: str, eval_date: dt.date | str) -> Column:
     """The same formula as one SQL expression over column names (``eval_date``
-    a date, or the name of a date column), cheaper to plan."""
+    a date, or the name of a date column), cheaper to plan.
+
+    When |w| times the earned days is small enough for the thousandths to fit
+    a long (checked in double with a wide margin), the quotient is formed in
+    long arithmetic; otherwise in 38-digit decimals. Both are exact.
+    """
     at = f"DATE '{eval_date.isoformat()}'" if isinstance(eval_date, dt.date) else eval_date
     elapsed = f"greatest(0, datediff({at}, {eff}))"
     term = f"greatest(1, datediff({exp}, {eff}))"
-    thousandths = (
-        f"(CAST(2000 * CAST(abs({w}) AS DECIMAL(38,0)) * CAST(least({elapsed}, {term}) AS DECIMAL(38,0)) "
+    days = f"least({elapsed}, {term})"
+    small = f"CAST(abs({w}) AS DOUBLE) * {days} <= 1.0E15"
+    as_long = f"((2000 * CAST(abs({w}) AS BIGINT) * {days} + {term}) div (2 * {term}))"
+    as_decimal = (
+        f"(CAST(2000 * CAST(abs({w}) AS DECIMAL(38,0)) * CAST({days} AS DECIMAL(38,0)) "
         f"+ {term} AS DECIMAL(38,0)) div CAST({term} * 2 AS DECIMAL(38,0)))"
     )
+    thousandths = f"(CASE WHEN {small} THEN {as_long} ELSE {as_decimal} END)"
     return F.expr(
         f"CASE WHEN {w} IS NOT NULL AND {eff} IS NOT NULL AND {exp} IS NOT NULL THEN "
-        f"CAST(CAST(CASE WHEN {w} < 0 THEN -{thousandths} ELSE {thousandths} END AS DECIMAL(38,0)) / 1000 "
-        f"AS DECIMAL(38,3)) END"
+        f"CAST(CAST(CASE WHEN {w} < 0 THEN -{thousandths} ELSE {thousandths} END AS DECIMAL(38,0)) "
+        f"* CAST(0.001 AS DECIMAL(3,3)) AS DECIMAL(38,3)) END"
     )

@@ -21,7 +21,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from casualty.config import EARNED_TOLERANCE
-from casualty.sources.lookups import literal_table
+from casualty.sources.lookups import literal_table, sql_literal
 
 # How a check counts its failures.
 ROWS = "rows"  # offending rows
@@ -30,43 +30,51 @@ DUPLICATED = "duplicated"  # distinct values on more than one row
 AMOUNT = "amount"  # a total, not a failure count (feeds reconciliation checks)
 
 
-@dataclass(frozen=True, eq=False)
+def _ref(column: str) -> str:
+    return f"`{column}`"
+
+
+def _text_list(values: Sequence[str]) -> str:
+    return ", ".join(sql_literal(str(v)) for v in values)
+
+
+@dataclass(frozen=True)
 class Check:
-    """One declared check of one table.
+    """One declared check of one table, as SQL over that table's columns.
 
-    ``violation`` selects the offending rows, ``value`` the offending value
-    (NULL for row-count checks), ``scope`` the rows the check looks at.
+    ``violation`` selects the offending rows, ``value`` gives the offending
+    value (unused by row-count checks), ``scope`` limits the rows the check
+    looks at. Being SQL text, a whole suite compiles to one expression.
     """
 
     table: str
     name: str
     column: str | None
-    violation: Column
+    violation: str
     counts: str = ROWS
-    value: Column | None = None
-    scope: Column | None = None
+    value: str | None = None
+    scope: str | None = None
     severity: str = "error"
     accepted: tuple[str, ...] | None = field(default=None)
 
-    def condition(self) -> Column:
-        cond = self.violation
-        return cond if self.scope is None else (self.scope & cond)
+    def condition(self) -> str:
+        return self.violation if self.scope is None else f"({self.scope}) AND ({self.violation})"
 
 
-def not_null(table: str, column: str, *, scope: Column | None = None, severity: str = "error") -> Check:
-    return Check(table, "not_null", column, F.col(column).isNull(), scope=scope, severity=severity)
+def not_null(table: str, column: str, *, scope: str | None = None, severity: str = "error") -> Check:
+    return Check(table, "not_null", column, f"{_ref(column)} IS NULL", scope=scope, severity=severity)
 
 
 def accepted_values(
-    table: str, column: str, accepted: Sequence[str], *, scope: Column | None = None, severity: str = "error"
+    table: str, column: str, accepted: Sequence[str], *, scope: str | None = None, severity: str = "error"
 ) -> Check:
     """Values outside ``accepted``, compared exactly as text; NULL passes."""
-    text = F.col(column).cast("string")
+    text = f"CAST({_ref(column)} AS STRING)"
     return Check(
         table,
         "accepted_values",
         column,
-        F.col(column).isNotNull() & ~text.isin(*accepted),
+        f"{_ref(column)} IS NOT NULL AND {text} NOT IN ({_text_list(accepted)})",
         counts=DISTINCT,
         value=text,
         scope=scope,
@@ -75,26 +83,33 @@ def accepted_values(
     )
 
 
-def unique(table: str, column: str, *, scope: Column | None = None, severity: str = "error") -> Check:
+def unique(table: str, column: str, *, scope: str | None = None, severity: str = "error") -> Check:
     """Non-NULL values present on more than one row."""
     return Check(
-        table, "unique", column, F.col(column).isNotNull(), counts=DUPLICATED,
-        value=F.col(column).cast("string"), scope=scope, severity=severity,
+        table, "unique", column, f"{_ref(column)} IS NOT NULL", counts=DUPLICATED,
+        value=f"CAST({_ref(column)} AS STRING)", scope=scope, severity=severity,
     )
 
 
 def expression(
-    table: str, predicate: Column, column: str | None = None, *, scope: Column | None = None,
+    table: str, predicate: str, column: str | None = None, *, scope: str | None = None,
     severity: str = "error", name: str = "expression",
 ) -> Check:
-    """Rows where ``predicate`` is false; a NULL predicate passes."""
-    return Check(table, name, column, ~F.coalesce(predicate, F.lit(True)), scope=scope, severity=severity)
+    """Rows where the SQL ``predicate`` is false; a NULL predicate passes."""
+    return Check(table, name, column, f"NOT coalesce({predicate}, TRUE)", scope=scope, severity=severity)
+
+
+def row_check(
+    table: str, name: str, violation: str, *, scope: str | None = None, severity: str = "error"
+) -> Check:
+    """Rows where the SQL ``violation`` holds."""
+    return Check(table, name, None, violation, scope=scope, severity=severity)
 
 
-def amount(table: str, name: str, value: Column, *, scope: Column | None = None) -> Check:
+def amount(table: str, name: str, value: str, *, scope: str | None = None) -> Check:
     """A total carried through the same pass (used by reconciliation-style checks)."""
-    return Check(table, name, None, F.lit(True), counts=AMOUNT,
-                 value=value.cast("decimal(38,3)"), scope=scope, severity="info")
+    return Check(table, name, None, "TRUE", counts=AMOUNT,
+                 value=f"CAST({value} AS DECIMAL(38,3))", scope=scope, severity="info")
 
 
 def _meta(df: DataFrame, checks: Sequence[Check]) -> DataFrame:
@@ -114,15 +129,16 @@ def violation_counts(df: DataFrame, checks: Sequence[Check]) -> DataFrame:
     entries = []
     for i, c in enumerate(checks):
         if c.counts == AMOUNT:
-            val, amt = F.lit(None).cast("string"), c.value
+            val, amt = "CAST(NULL AS STRING)", c.value
         else:
-            val = (c.value if c.counts in (DISTINCT, DUPLICATED) else F.lit(None)).cast("string")
-            amt = F.lit(None).cast("decimal(38,3)")
+            val = f"CAST({c.value} AS STRING)" if c.counts in (DISTINCT, DUPLICATED) else "CAST(NULL AS STRING)"
+            amt = "CAST(NULL AS DECIMAL(38,3))"
         entries.append(
-            F.when(c.condition(), F.struct(F.lit(i).alias("check_no"), val.alias("value"), amt.alias("amount")))
+            f"CASE WHEN {c.condition()} THEN named_struct('check_no', {i}, 'value', {val}, 'amount', {amt}) END"
         )
+    exploded = F.expr(f"explode(array_compact(array({', '.join(entries)})))")
     return (
-        df.select(F.explode(F.array_compact(F.array(*entries))).alias("e"))
+        df.select(exploded.alias("e"))
         .select("e.*")
         .groupBy("check_no", "value")
         .agg(F.count(F.lit(1)).alias("n_records"), F.sum("amount").alias("total"))
@@ -222,9 +238,10 @@ def check_accepted_values(df: DataFrame, column: str, accepted: Sequence[str]) -
     )
 
 
-def check_expression(df: DataFrame, predicate: Column) -> DataFrame:
-    """Rows where ``predicate`` is false; NULL passes."""
-    return df.where(~F.coalesce(predicate, F.lit(True)))
+def check_expression(df: DataFrame, predicate: Column | str) -> DataFrame:
+    """Rows where ``predicate`` (a Column or SQL text) is false; NULL passes."""
+    cond = F.expr(predicate) if isinstance(predicate, str) else predicate
+    return df.where(~F.coalesce(cond, F.lit(True)))
 
 
 def ratio_parts(ratio: str) -> tuple[int, int]:
@@ -245,9 +262,9 @@ def below_share(part: Column, whole: Column, ratio: str) -> Column:
     return part * F.lit(den) < whole * F.lit(num)
 
 
-def earned_within_written() -> Column:
-    """Earned premium at most written premium plus the tolerance."""
-    return F.col("prem") <= F.col("wprem") * F.lit(Decimal(EARNED_TOLERANCE))
+def earned_within_written() -> str:
+    """Earned premium at most written premium plus the tolerance (SQL predicate)."""
+    return f"prem <= wprem * CAST({EARNED_TOLERANCE} AS DECIMAL(4,3))"
 
 
 def reconcile_premium(filtered: DataFrame, fact: DataFrame, tolerance: float = 0.001) -> DataFrame:
@@ -320,10 +337,11 @@ def _negative_incurred_row(totals: DataFrame, limit: str) -> DataFrame:
     return totals.where((total > 0) & above_share(neg, total, limit)).select("neg_count", "total_claims", (F.lit(100.0) * neg / total).alias("neg_pct"))
 
 
-def orphan_claim(wprem: str = "wprem") -> Column:
-    return F.col("claim_id").isNotNull() & (F.coalesce(F.col(wprem), F.lit(0)) == 0)
+def orphan_claim(wprem: str = "wprem") -> str:
+    """A claim row whose written premium is zero or NULL (SQL predicate)."""
+    return f"claim_id IS NOT NULL AND coalesce({wprem}, 0) = 0"
 
 
 def check_orphan_claims(fact: DataFrame) -> DataFrame:
     """Warn on each claim row whose written premium is zero or NULL (a row filter)."""
-    return fact.where(orphan_claim()).select("policy_id", "claim_id", "wprem", "tl_inc_indem")
+    return fact.where(F.expr(orphan_claim())).select("policy_id", "claim_id", "wprem", "tl_inc_indem")

@@ -113,10 +113,8 @@ def store_check_failures(checked: DataFrame, carriers: Sequence[str], report: Da
     chosen = [c for c in checks if (c.table, c.name, c.column) in failing]
     if not chosen:
         return literal_table(checked.sparkSession, [], "check string, rows_stored bigint")
-    tags = [
-        F.when(c.condition(), F.lit(f"{c.table}.{c.name}.{c.column or 'row'}")) for c in chosen
-    ]
-    stored = checked.withColumn("check", F.explode(F.array_compact(F.array(*tags))))
+    tags = ", ".join(f"CASE WHEN {c.condition()} THEN '{c.table}.{c.name}.{c.column or 'row'}' END" for c in chosen)
+    stored = checked.withColumn("check", F.expr(f"explode(array_compact(array({tags})))"))
     stored.write.mode("append").partitionBy("check").parquet(path)
     return (
         checked.sparkSession.read.parquet(path)
@@ -131,12 +129,23 @@ def earned_premium_development(
 ) -> DataFrame:
     """Written and earned premium by subline and trigger at every submitted evaluation date.
 
-    Only earned premium depends on the evaluation date. Rows are first
-    reduced to distinct (carrier, sub, cov, written premium, effective and
-    expiry date) with their counts; each group is then evaluated at every
-    evaluation date of its carrier (a broadcast equi-join on carrier) and the
-    per-row rounded premium multiplied by the group's count, which gives the
-    same sum as evaluating every fact row.
+    Equal to building each carrier's fact at each of its evaluation dates and
+    summing, without doing so:
+
+    * rows are reduced to distinct (carrier, sub, cov, written premium,
+      effective and expiry date) groups with their row counts;
+    * row counts, written premium and which rows have an earned premium at
+      all do not depend on the date, so they are summed once per (carrier,
+      sub, cov) and joined to the carrier's evaluation dates;
+    * a group is fully earned from its effective date plus its term on, and
+      then earns exactly its written premium: those amounts are summed per
+      day they become fully earned, then added to every later evaluation
+      date (a join of two small tables);
+    * only evaluation dates inside a group's term compute the pro-rata
+      premium, rounded per row and multiplied by the row count.
+
+    Evaluation dates are a small calendar of submissions; Spark broadcasts
+    them when their measured size allows.
     """
     parts = []
     for raw, cfg in feeds:
@@ -146,14 +155,47 @@ def earned_premium_development(
     rows = parts[0]
     for p in parts[1:]:
         rows = rows.unionByName(p)
-    grouped = rows.groupBy("carrier_code", "sub", "cov", "wprem", "policy_eff_date", "policy_exp_date").agg(
+    keys = ["carrier_code", "sub", "cov"]
+    grouped = rows.groupBy(*keys, "wprem", "policy_eff_date", "policy_exp_date").agg(
         F.count(F.lit(1)).alias("n")
+    ).withColumns({
+        "earns": F.expr("wprem IS NOT NULL AND policy_eff_date IS NOT NULL AND policy_exp_date IS NOT NULL"),
+        "full_from": F.expr("date_add(policy_eff_date, greatest(1, datediff(policy_exp_date, policy_eff_date)))"),
+    })
+    dates = eval_points.select("carrier_code", "eval_date").distinct()
+
+    totals = grouped.groupBy(*keys).agg(
+        F.sum("n").alias("transaction_count"),
+        F.sum(F.col("wprem") * F.col("n")).alias("written_premium"),
+        F.sum(F.when(F.col("earns"), F.col("n"))).alias("earning_rows"),
+    ).join(dates, "carrier_code")
+
+    full = (
+        grouped.where("earns")
+        .groupBy(*keys, "full_from")
+        .agg(F.sum(F.col("wprem") * F.col("n")).cast("decimal(38,3)").alias("earned"))
+        .join(dates, "carrier_code")
+        .where(F.col("eval_date") >= F.col("full_from"))
+        .groupBy(*keys, "eval_date")
+        .agg(F.sum("earned").alias("earned"))
+    )
+    in_term = F.col("eval_date") > F.col("policy_eff_date")
+    prem = earned_premium("wprem", "policy_eff_date", "policy_exp_date", "eval_date")
+    partial = (
+        grouped.where("earns")
+        .join(dates, (grouped["carrier_code"] == dates["carrier_code"]) & in_term
+              & (F.col("eval_date") < F.col("full_from")))
+        .drop(dates["carrier_code"])
+        .groupBy(*keys, "eval_date")
+        .agg(F.sum(prem * F.col("n")).alias("earned"))
     )
-    dates = eval_points.select("carrier_code", "eval_date")
-    at_dates = grouped.join(dates, "carrier_code")
-    prem = earned_premium("wprem", "policy_eff_date", "policy_exp_date", F.col("eval_date"))
-    return at_dates.groupBy("carrier_code", "eval_date", "sub", "cov").agg(
-        F.sum("n").cast("bigint").alias("transaction_count"),
-        F.sum(F.col("wprem") * F.col("n")).cast("bigint").alias("written_premium"),
-        F.sum(prem * F.col("n")).cast("decimal(38,3)").alias("earned_premium"),
+    earned = full.unionByName(partial).groupBy(*keys, "eval_date").agg(F.sum("earned").alias("earned"))
+    return totals.join(earned, [*keys, "eval_date"], "left").select(
+        "carrier_code",
+        "eval_date",
+        "sub",
+        "cov",
+        F.col("transaction_count").cast("bigint").alias("transaction_count"),
+        F.col("written_premium").cast("bigint").alias("written_premium"),
+        F.when(F.col("earning_rows") > 0, F.coalesce("earned", F.lit(0))).cast("decimal(38,3)").alias("earned_premium"),
     )

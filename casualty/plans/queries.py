@@ -310,7 +310,7 @@ def check_fact_accepted_values(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def check_written_premium_nonnegative(spark: SparkSession, folder: str) -> DataFrame:
-    return check_expression(main_stages(spark, folder).staged, F.col("wprem") >= 0)
+    return check_expression(main_stages(spark, folder).staged, "wprem >= 0")
 
 
 def check_earned_not_above_written(spark: SparkSession, folder: str) -> DataFrame:

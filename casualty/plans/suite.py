@@ -28,6 +28,7 @@ from casualty.operators.checks import (
     expression,
     not_null,
     orphan_claim,
+    row_check,
 )
 from casualty.sources.lookups import (
     COVERAGE_TRIGGERS,
@@ -58,18 +59,18 @@ ORPHANS = ("orphan_claims", "warn")
 
 
 def staged_checks(carriers: Sequence[str]) -> list[Check]:
-    claim = F.col("claim_id").isNotNull()
+    claim = "claim_id IS NOT NULL"
     return [
         *[not_null("staged", c) for c in STAGED_REQUIRED],
         accepted_values("staged", "carrier_code", carriers),
         accepted_values("staged", "top", POLICY_TYPES),
         accepted_values("staged", "clm_status_raw", RAW_STATUSES, scope=claim),
-        expression("staged", F.col("wprem") >= 0, "wprem", severity="warn"),
+        expression("staged", "wprem >= 0", "wprem", severity="warn"),
     ]
 
 
 def gl_stage_checks() -> list[Check]:
-    gl = F.col("is_gl")
+    gl = "is_gl"
     return [
         not_null("filtered", "policy_id", scope=gl),
         not_null("filtered", "wprem", scope=gl),
@@ -92,7 +93,7 @@ def gl_stage_checks() -> list[Check]:
 
 
 def fact_checks() -> list[Check]:
-    gl = F.col("is_gl")
+    gl = "is_gl"
     return [
         *[not_null("fact", c, scope=gl, severity="warn" if c == "st" else "error") for c in FACT_REQUIRED],
         accepted_values("fact", "policy_size_band", POLICY_SIZE_BANDS, scope=gl),
@@ -106,21 +107,21 @@ def fact_checks() -> list[Check]:
 
 def _measures() -> list[Check]:
     """Totals for the hand-written checks, gathered in the same pass."""
-    gl = F.col("is_gl")
-    claim = gl & F.col("claim_id").isNotNull()
+    gl = "is_gl"
+    claim = "is_gl AND claim_id IS NOT NULL"
     return [
-        amount("measure", "src_wprem", F.coalesce("wprem", F.lit(0)), scope=gl),
-        amount("measure", "mart_wprem", F.coalesce("wprem", F.lit(0)), scope=gl),
-        amount("measure", "total_prem", F.coalesce("prem", F.lit(0)), scope=gl),
-        amount("measure", "total_inc", F.coalesce("tl_inc_indem", F.lit(0)), scope=gl),
-        Check("measure", "claims", None, F.lit(True), scope=claim, severity="info"),
-        Check("measure", "neg_claims", None, F.col("tl_inc_indem") < 0, scope=claim, severity="info"),
+        amount("measure", "src_wprem", "coalesce(wprem, 0)", scope=gl),
+        amount("measure", "mart_wprem", "coalesce(wprem, 0)", scope=gl),
+        amount("measure", "total_prem", "coalesce(prem, 0)", scope=gl),
+        amount("measure", "total_inc", "coalesce(tl_inc_indem, 0)", scope=gl),
+        row_check("measure", "claims", "TRUE", scope=claim, severity="info"),
+        row_check("measure", "neg_claims", "tl_inc_indem < 0", scope=claim, severity="info"),
     ]
 
 
 def declared_row_checks(carriers: Sequence[str]) -> list[Check]:
     """The 45 stage and fact checks, plus the orphan-claims row check."""
-    orphan = Check("fact", ORPHANS[0], None, orphan_claim(), scope=F.col("is_gl"), severity=ORPHANS[1])
+    orphan = row_check("fact", ORPHANS[0], orphan_claim(), scope="is_gl", severity=ORPHANS[1])
     return [*staged_checks(carriers), *gl_stage_checks(), *fact_checks(), orphan]
 
 

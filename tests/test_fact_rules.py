@@ -119,9 +119,7 @@ def test_non_gl_rows_are_dropped(fact_rows):
 
 def test_fact_layout(fact_rows):
     _, fact = fact_rows
-    assert [(f.name, f.dataType.simpleString()) for f in fact.schema.fields] == [
-        (n, t.replace("bigint", "bigint")) for n, t in FACT_COLUMNS
-    ]
+    assert [(f.name, f.dataType.simpleString()) for f in fact.schema.fields] == FACT_COLUMNS
     for personal in ("insrd_name", "insrd_addr_1", "insrd_city"):
         assert personal not in fact.columns
 
@@ -152,3 +150,20 @@ def test_later_evaluation_changes_only_premium(spark):
         assert {k for k in a.asDict() if a[k] != b[k]} <= changing
         assert b.submission_id == "CARRIER_B_20260331"
         assert b.prem >= a.prem
+
+
+def test_earned_premium_large_amounts_stay_exact(spark):
+    # Premiums too large for long arithmetic take the decimal path; both must agree with Python.
+    from decimal import ROUND_HALF_UP
+
+    from casualty.functions.money import earned_premium
+
+    rows = [(10**15 + 7, dt.date(2025, 1, 1), dt.date(2026, 1, 1)), (123_456_789, dt.date(2025, 3, 3), dt.date(2027, 3, 1)),
+            (-999_999_999_999, dt.date(2025, 6, 1), dt.date(2026, 6, 1)), (5, dt.date(2025, 12, 1), dt.date(2025, 12, 1))]
+    df = spark.createDataFrame(rows, "w bigint, eff date, exp date")
+    got = [r.p for r in df.select(earned_premium("w", "eff", "exp", dt.date(2025, 12, 31)).alias("p")).collect()]
+    for (w, eff, exp), p in zip(rows, got):
+        term = max(1, (exp - eff).days)
+        elapsed = max(0, (dt.date(2025, 12, 31) - eff).days)
+        exact = (Decimal(abs(w)) * min(elapsed, term) / term).quantize(Decimal("0.001"), ROUND_HALF_UP)
+        assert p == (exact if w >= 0 else -exact)
