@@ -21,6 +21,7 @@ from pyspark.sql import functions as F
 from casualty.config import RunConfig
 from casualty.operators.enrich import (
     band_losses,
+    raw_gl_lines,
     enrich_claims,
     enrich_policies,
     filter_gl_lines,
@@ -69,8 +70,10 @@ class Stages:
         }
 
 
-def stages_from_staged(staged: DataFrame, lookups: Lookups) -> Stages:
-    filtered = filter_gl_lines(staged)
+def stages_from_staged(staged: DataFrame, lookups: Lookups, gl_staged: DataFrame | None = None) -> Stages:
+    """The stages after staging. ``gl_staged`` may be a staged frame already
+    narrowed to GL lines at the scan; it feeds the GL stages."""
+    filtered = filter_gl_lines(staged if gl_staged is None else gl_staged)
     policies = enrich_policies(filtered, lookups)
     claims = enrich_claims(policies, lookups)
     banded = band_losses(claims, lookups)
@@ -79,8 +82,12 @@ def stages_from_staged(staged: DataFrame, lookups: Lookups) -> Stages:
 
 
 def build_stages(raw: DataFrame, config: RunConfig, lookups: Lookups) -> Stages:
-    """All stages of one carrier's run from its raw feed (canonical column names)."""
-    return stages_from_staged(stage_feed(raw, config), lookups)
+    """All stages of one carrier's run from its raw feed (canonical column names).
+
+    The staged stage holds every row; the GL stages read the feed through the
+    GL filter stated on the raw line, so the scan can skip non-GL data.
+    """
+    return stages_from_staged(stage_feed(raw, config), lookups, stage_feed(raw_gl_lines(raw), config))
 
 
 def build_fact(raw: DataFrame, config: RunConfig, lookups: Lookups) -> DataFrame:
@@ -97,14 +104,17 @@ def build_fact_as_of(raw: DataFrame, config: RunConfig, lookups: Lookups, eval_d
     return build_fact(raw, config.as_of(eval_date), lookups)
 
 
-def stage_carriers(feeds: Sequence[tuple[DataFrame, RunConfig]]) -> DataFrame:
-    """Standardize each carrier's feed with its own run stamp, then combine by name."""
-    return union_staged([stage_feed(raw, cfg) for raw, cfg in feeds])
+def stage_carriers(feeds: Sequence[tuple[DataFrame, RunConfig]], *, gl_only: bool = False) -> DataFrame:
+    """Standardize each carrier's feed with its own run stamp, then combine by name.
+
+    ``gl_only`` narrows each raw feed to GL lines at its scan first.
+    """
+    return union_staged([stage_feed(raw_gl_lines(raw) if gl_only else raw, cfg) for raw, cfg in feeds])
 
 
 def build_union_fact(feeds: Sequence[tuple[DataFrame, RunConfig]], lookups: Lookups) -> DataFrame:
     """One fact over several carriers, combined ahead of the GL filter."""
-    return stages_from_staged(stage_carriers(feeds), lookups).fact
+    return stages_from_staged(stage_carriers(feeds), lookups, stage_carriers(feeds, gl_only=True)).fact
 
 
 def checked_frame(staged: DataFrame, lookups: Lookups) -> DataFrame:

@@ -43,3 +43,9 @@ def test_metrics_aggregate_partially_before_shuffle(spark, data_dir):
     text = plan_text(df)
     assert text.count("HashAggregate") >= 2
     assert text.count("Exchange hashpartitioning") == 1
+
+
+def test_gl_filter_reaches_the_scan(spark, data_dir):
+    fact = queries.main_fact(spark, str(data_dir / "sf0.001"))
+    text = plan_text(fact)
+    assert "PushedFilters: [In(asl" in text or "In(asl," in text
