@@ -17,46 +17,79 @@ NULL_SENTINEL = "NULL"
 STATE_BLANKS = ("", "NAN", "NONE", "NULL")
 
 
-def _col(c: Column | str) -> Column:
-    return F.col(c) if isinstance(c, str) else c
+def _literal(text: str) -> str:
+    return "'" + text.replace("\\", "\\\\").replace("'", "\\'") + "'"
 
 
-def null_sentinel(c: Column | str, sentinel: str = NULL_SENTINEL) -> Column:
+# Each rule is SQL text over an input expression (a column name, for one), so
+# a whole standardization compiles to one projection; the Column forms wrap it.
+
+
+def null_sentinel_sql(c: str, sentinel: str = NULL_SENTINEL) -> str:
+    return f"nullif({c}, {_literal(sentinel)})"
+
+
+def upper_trim_sql(c: str) -> str:
+    return f"upper(trim({c}))"
+
+
+def clean_state_sql(c: str) -> str:
+    s = upper_trim_sql(c)
+    blanks = ", ".join(_literal(b) for b in STATE_BLANKS)
+    return f"CASE WHEN {s} NOT IN ({blanks}) THEN {s} END"
+
+
+def clean_zip_sql(c: str) -> str:
+    return f"lpad(CAST(CAST({c} AS DECIMAL(38,0)) AS STRING), 5, '0')"
+
+
+def normalize_asl_sql(c: str) -> str:
+    return f"replace(CAST({c} AS STRING), '.', '')"
+
+
+def pad_class_code_sql(c: str) -> str:
+    return f"lpad(CAST(CAST({c} AS DECIMAL(38,0)) AS STRING), 5, '0')"
+
+
+def territory_sql(zip_cd: str) -> str:
+    return f"substring({zip_cd}, 1, 3)"
+
+
+def null_sentinel(c: str, sentinel: str = NULL_SENTINEL) -> Column:
     """NULL where the text is exactly the sentinel; case and spaces matter."""
-    return F.nullif(_col(c), F.lit(sentinel))
+    return F.expr(null_sentinel_sql(c, sentinel))
 
 
-def upper_trim(c: Column | str) -> Column:
-    return F.upper(F.trim(_col(c)))
+def upper_trim(c: str) -> Column:
+    return F.expr(upper_trim_sql(c))
 
 
-def clean_state(c: Column | str) -> Column:
+def clean_state(c: str) -> Column:
     """Trimmed, upper-cased state; NULL for NULL, blank, NAN, NONE or NULL text.
 
     No check against real state codes: ``N.Y.`` is kept as it is.
     """
-    s = upper_trim(c)
-    return F.when(~s.isin(*STATE_BLANKS), s)
+    return F.expr(clean_state_sql(c))
 
 
-def clean_zip(c: Column | str) -> Column:
+def clean_zip(c: str) -> Column:
     """Whole-number ZIP as five characters: left-padded with zeros, then cut to five.
 
     A nine-digit ZIP+4 keeps its first five digits (213456789 gives 21345).
     """
-    return F.lpad(_col(c).cast("decimal(38,0)").cast("string"), 5, "0")
+    return F.expr(clean_zip_sql(c))
 
 
-def normalize_asl(c: Column | str) -> Column:
+def normalize_asl(c: str) -> Column:
     """Annual statement line as text without its decimal point: 17.1 gives 171."""
-    return F.replace(_col(c).cast("string"), F.lit("."), F.lit(""))
+    return F.expr(normalize_asl_sql(c))
 
 
-def pad_class_code(c: Column | str) -> Column:
+def pad_class_code(c: str) -> Column:
     """Class code left-padded with zeros to five characters and cut to five."""
-    return F.lpad(_col(c).cast("decimal(38,0)").cast("string"), 5, "0")
+    return F.expr(pad_class_code_sql(c))
 
 
-def territory(zip_cd: Column | str) -> Column:
+def territory(zip_cd: str) -> Column:
     """Territory: the first three characters of the cleaned ZIP."""
-    return F.substring(_col(zip_cd), 1, 3)
+    return F.expr(territory_sql(zip_cd))

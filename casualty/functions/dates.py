@@ -36,24 +36,21 @@ def _sql_text(text: str) -> str:
     return "'" + text.replace("\\", "\\\\").replace("'", "\\'") + "'"
 
 
-def parse_mixed_date(c: Column | str, layouts: Sequence[DateLayout] = POLICY_DATE_LAYOUTS) -> Column:
+def parse_mixed_date_sql(c: str, layouts: Sequence[DateLayout] = POLICY_DATE_LAYOUTS) -> str:
+    """SQL text of :func:`parse_mixed_date` over the expression ``c``."""
+    text = f"trim({c})"
+    attempts = [
+        f"CASE WHEN {text} RLIKE {_sql_text(shape)} THEN try_to_date({text}, {_sql_text(pattern)}) END"
+        for shape, pattern in layouts
+    ]
+    return f"coalesce({', '.join(attempts)})" if len(attempts) > 1 else attempts[0]
+
+
+def parse_mixed_date(c: str, layouts: Sequence[DateLayout] = POLICY_DATE_LAYOUTS) -> Column:
     """Trim the text and read it with the first layout that fits; NULL if none does.
 
+    ``c`` is a column name or SQL expression over the input's columns.
     Impossible dates such as 02/30/2024 fit the shape but are not dates, so
-    they give NULL rather than an error. ``c`` is a Column or a SQL
-    expression over the input's columns (a column name, for one); the latter
-    is built as one SQL expression, which is cheaper to plan.
+    they give NULL rather than an error.
     """
-    if isinstance(c, str):
-        text = f"trim({c})"
-        attempts = [
-            f"CASE WHEN {text} RLIKE {_sql_text(shape)} THEN try_to_date({text}, {_sql_text(pattern)}) END"
-            for shape, pattern in layouts
-        ]
-        return F.expr(f"coalesce({', '.join(attempts)})" if len(attempts) > 1 else attempts[0])
-    text = F.trim(c)
-    attempts = [
-        F.when(text.rlike(shape), F.try_to_date(text, pattern))
-        for shape, pattern in layouts
-    ]
-    return F.coalesce(*attempts) if len(attempts) > 1 else attempts[0]
+    return F.expr(parse_mixed_date_sql(c, layouts))

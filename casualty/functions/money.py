@@ -22,10 +22,10 @@ def round_whole(c: Column | str) -> Column:
 
 
 def earned_premium(
-    wprem: Column | str,
-    eff_date: Column | str,
-    exp_date: Column | str,
-    eval_date: Column | dt.date | str,
+    wprem: str,
+    eff_date: str,
+    exp_date: str,
+    eval_date: dt.date | str,
 ) -> Column:
     """Pro-rata earned premium as of ``eval_date``, to three decimals.
 
@@ -34,25 +34,12 @@ def earned_premium(
     A zero or negative term therefore earns nothing up to and including the
     effective date and everything after it. NULL when any input is NULL.
 
-    The quotient is formed in integer thousandths,
+    Arguments are column names (``eval_date`` may also be a date). The
+    quotient is formed in integer thousandths,
     ``(2000 * |w| * min(elapsed, term) + term) div (2 * term)``, with the sign
     restored afterwards, so ties round exactly.
     """
-    if all(isinstance(x, str) for x in (wprem, eff_date, exp_date)) and not isinstance(eval_date, Column):
-        return _earned_premium_sql(wprem, eff_date, exp_date, eval_date)
-    w = _col(wprem)
-    eff = _col(eff_date)
-    exp = _col(exp_date)
-    at = eval_date if isinstance(eval_date, Column) else F.lit(eval_date)
-    elapsed = F.greatest(F.lit(0), F.datediff(at, eff))
-    term = F.greatest(F.lit(1), F.datediff(exp, eff))
-    earned_days = F.least(elapsed, term).cast("decimal(38,0)")
-    numerator = F.lit(2000) * F.abs(w).cast("decimal(38,0)") * earned_days + term
-    # Integral division of decimals; exact, and gives a long.
-    thousandths = F.call_function("div", numerator.cast("decimal(38,0)"), (term * 2).cast("decimal(38,0)"))
-    signed = F.when(w < 0, -thousandths).otherwise(thousandths)
-    value = (signed.cast("decimal(38,0)") / F.lit(1000)).cast("decimal(38,3)")
-    return F.when(w.isNotNull() & eff.isNotNull() & exp.isNotNull(), value)
+    return _earned_premium_sql(wprem, eff_date, exp_date, eval_date)
 
 
 def _earned_premium_sql(w: str, eff: str, exp: str, eval_date: dt.date | str) -> Column:

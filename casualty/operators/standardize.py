@@ -9,33 +9,36 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame
 
 from casualty.config import RunConfig
 from casualty.functions.cleaning import (
     NULL_SENTINEL,
-    clean_state,
-    clean_zip,
-    normalize_asl,
-    null_sentinel,
-    pad_class_code,
-    upper_trim,
+    clean_state_sql,
+    clean_zip_sql,
+    normalize_asl_sql,
+    null_sentinel_sql,
+    pad_class_code_sql,
+    upper_trim_sql,
 )
-from casualty.functions.dates import LOSS_DATE_LAYOUTS, POLICY_DATE_LAYOUTS, parse_mixed_date
+from casualty.functions.dates import LOSS_DATE_LAYOUTS, POLICY_DATE_LAYOUTS, parse_mixed_date_sql
 from casualty.schemas import STAGED_COLUMNS
+from casualty.sources.lookups import sql_literal
 
+# Each rule below gives SQL text per staged column, so the whole
+# standardization is one projection built in one call.
 
-def stamp_submission(config: RunConfig) -> dict[str, Column]:
+
+def stamp_submission(config: RunConfig) -> dict[str, str]:
     """The run stamp: carrier, submission id and evaluation date as literals."""
     return {
-        "carrier_code": F.lit(config.carrier_code),
-        "submission_id": F.lit(config.submission_id),
-        "eval_date": F.lit(config.eval_date),
+        "carrier_code": sql_literal(config.carrier_code),
+        "submission_id": sql_literal(config.submission_id),
+        "eval_date": f"DATE '{config.eval_date.isoformat()}'",
     }
 
 
-def select_identifiers() -> dict[str, Column]:
+def select_identifiers() -> dict[str, str]:
     """Policy and claim numbers as ``policy_id`` and ``claim_id`` (the text NULL
     is no claim), and the typed NULL location and claimant placeholders.
 
@@ -43,57 +46,57 @@ def select_identifiers() -> dict[str, Column]:
     never selected.
     """
     return {
-        "policy_id": F.col("pol_nbr"),
-        "claim_id": null_sentinel("claim_nbr"),
-        "location_id": F.lit(None).cast("string"),
-        "claimant_id": F.lit(None).cast("string"),
+        "policy_id": "pol_nbr",
+        "claim_id": null_sentinel_sql("claim_nbr"),
+        "location_id": "CAST(NULL AS STRING)",
+        "claimant_id": "CAST(NULL AS STRING)",
     }
 
 
-def clean_codes() -> dict[str, Column]:
+def clean_codes() -> dict[str, str]:
     """State, ZIP, annual statement line and class code, cleaned."""
     return {
-        "state": clean_state("insrd_st"),
-        "zip_cd": clean_zip("insrd_zip"),
-        "asl_normalized": normalize_asl("asl"),
-        "class_cd": pad_class_code("class_cd"),
+        "state": clean_state_sql("insrd_st"),
+        "zip_cd": clean_zip_sql("insrd_zip"),
+        "asl_normalized": normalize_asl_sql("asl"),
+        "class_cd": pad_class_code_sql("class_cd"),
     }
 
 
-def parse_policy_dates(layouts=POLICY_DATE_LAYOUTS) -> dict[str, Column]:
+def parse_policy_dates(layouts=POLICY_DATE_LAYOUTS) -> dict[str, str]:
     """Effective and expiry dates from their mixed-format text."""
     return {
-        "policy_eff_date": parse_mixed_date("eff_dt", layouts),
-        "policy_exp_date": parse_mixed_date("exp_dt", layouts),
+        "policy_eff_date": parse_mixed_date_sql("eff_dt", layouts),
+        "policy_exp_date": parse_mixed_date_sql("exp_dt", layouts),
     }
 
 
-def parse_loss_dates(layouts=LOSS_DATE_LAYOUTS) -> dict[str, Column]:
+def parse_loss_dates(layouts=LOSS_DATE_LAYOUTS) -> dict[str, str]:
     """Accident and report dates; the exact text NULL means no date."""
     return {
-        "acc_date": parse_mixed_date(f"nullif(acc_dt, '{NULL_SENTINEL}')", layouts),
-        "rpt_date": parse_mixed_date(f"nullif(rpt_dt, '{NULL_SENTINEL}')", layouts),
+        "acc_date": parse_mixed_date_sql(null_sentinel_sql("acc_dt", NULL_SENTINEL), layouts),
+        "rpt_date": parse_mixed_date_sql(null_sentinel_sql("rpt_dt", NULL_SENTINEL), layouts),
     }
 
 
-def clean_categoricals() -> dict[str, Column]:
+def clean_categoricals() -> dict[str, str]:
     """Policy type and raw claim status trimmed and upper-cased; loss type kept as sent."""
     return {
-        "top": upper_trim("pol_type"),
-        "clm_status_raw": upper_trim(null_sentinel("clm_status")),
-        "tol": null_sentinel("loss_type"),
+        "top": upper_trim_sql("pol_type"),
+        "clm_status_raw": upper_trim_sql(null_sentinel_sql("clm_status")),
+        "tol": null_sentinel_sql("loss_type"),
     }
 
 
-def cast_amounts() -> dict[str, Column]:
+def cast_amounts() -> dict[str, str]:
     """Written premium as a whole number; loss amounts at two decimals."""
     return {
-        "wprem": F.round(F.col("wrt_prem"), 0).cast("long"),
-        "pd_indem": F.col("pd_indem"),
-        "case_rsv": F.col("case_rsv"),
-        "recovery_amt": F.col("recovery_amt"),
-        "p_alae_raw": F.col("pd_alae"),
-        "i_alae_raw": F.col("total_alae"),
+        "wprem": "CAST(round(wrt_prem, 0) AS BIGINT)",
+        "pd_indem": "pd_indem",
+        "case_rsv": "case_rsv",
+        "recovery_amt": "recovery_amt",
+        "p_alae_raw": "pd_alae",
+        "i_alae_raw": "total_alae",
     }
 
 
@@ -120,8 +123,8 @@ def stage_feed(
         **clean_categoricals(),
         **cast_amounts(),
     }
-    cols = [exprs[name].cast(kind).alias(name) for name, kind in STAGED_COLUMNS]
-    return raw.select(*cols, *keep)
+    cols = [f"CAST({exprs[name]} AS {kind}) AS `{name}`" for name, kind in STAGED_COLUMNS]
+    return raw.selectExpr(*cols, *[f"`{k}`" for k in keep])
 
 
 def union_carriers(staged: Sequence[DataFrame]) -> DataFrame:
