@@ -9,8 +9,7 @@ from __future__ import annotations
 
 from collections.abc import Mapping
 
-from pyspark.sql import Column, DataFrame, SparkSession
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
 from casualty.schemas import LANDING_COLUMNS, RAW_COLUMNS, data_type
@@ -46,10 +45,10 @@ ALT_CARRIER_LAYOUT: dict[str, str] = {
 }
 
 
-def _typed(source: Column, declared: str, stored: T.DataType | None, name: str) -> Column:
-    """Cast to the declared type; a value that does not fit fails the job.
+def _typed(source: str, declared: str, stored: T.DataType, name: str) -> str:
+    """SQL casting ``source`` to the declared type; a value that does not fit fails the job.
 
-    Parquet columns already of the declared type pass untouched. Text columns
+    Columns already of the declared type pass untouched. Text columns
     (delimited files) treat empty text and the exact text NULL as missing
     before a numeric cast.
     """
@@ -57,12 +56,13 @@ def _typed(source: Column, declared: str, stored: T.DataType | None, name: str)
     if stored == target:
         return source
     if isinstance(stored, T.StringType) and not isinstance(target, T.StringType):
-        source = F.when(~F.trim(source).isin("", "NULL"), F.trim(source))
-    cast = source.try_cast(target)
-    return F.when(
-        source.isNotNull() & cast.isNull(),
-        F.raise_error(F.concat(F.lit(f"value does not fit {declared} in column {name}: "), source.cast("string"))),
-    ).otherwise(cast)
+        source = f"CASE WHEN trim({source}) NOT IN ('', 'NULL') THEN trim({source}) END"
+    cast = f"try_cast({source} AS {declared})"
+    message = f"'value does not fit {declared} in column {name}: '"
+    return (
+        f"CASE WHEN {source} IS NOT NULL AND {cast} IS NULL "
+        f"THEN raise_error(concat({message}, CAST({source} AS STRING))) ELSE {cast} END"
+    )
 
 
 def bind_layout(
@@ -85,8 +85,8 @@ def bind_layout(
         src = by_canonical.get(name, name)
         if src not in stored:
             raise ValueError(f"feed has no column {src!r} for {name!r}")
-        cols.append(_typed(F.col(f"`{src}`"), declared, stored[src], name).alias(name))
-    return df.select(*cols)
+        cols.append(f"{_typed(f'`{src}`', declared, stored[src], name)} AS `{name}`")
+    return df.selectExpr(*cols)
 
 
 def read_feed(
