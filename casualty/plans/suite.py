@@ -196,8 +196,3 @@ def run_check_suite(
         "status",
     )
     return lookups.unionByName(stage_rows)
-
-
-def failing_errors(report: DataFrame) -> DataFrame:
-    """Report rows of error-severity checks that failed."""
-    return report.where((F.col("severity") == "error") & (F.col("failures") > 0))

@@ -14,9 +14,6 @@ from pyspark.sql import types as T
 
 from casualty.schemas import LANDING_COLUMNS, RAW_COLUMNS, data_type
 
-# The canonical layout: each raw column under its own name.
-CANONICAL_LAYOUT: dict[str, str] = {name: name for name, _ in RAW_COLUMNS}
-
 # Second carrier's extract: its column name -> canonical raw column name.
 ALT_CARRIER_LAYOUT: dict[str, str] = {
     "policy_no": "pol_nbr",

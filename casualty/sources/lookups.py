@@ -272,8 +272,3 @@ class Lookups:
             rows = tuple(tuple(r) for r in table.collect())
             return Lookups(table, size, rows)
         return Lookups(table, size)
-
-
-def band_cap(band_max: Column, cap: int) -> Column:
-    """Upper bound of a band, with the open top read as ``cap``."""
-    return F.coalesce(band_max, F.lit(cap).cast("bigint"))

@@ -7,6 +7,7 @@ from casualty.plans import queries
 from casualty.sources.lookups import Lookups
 from casualty.sources.feed import read_feed
 from casualty.config import RunConfig
+from casualty.schemas import PERSONAL_COLUMNS
 
 
 def plan_text(df) -> str:
@@ -26,7 +27,7 @@ def test_personal_columns_never_read(spark, data_dir):
     fact = queries.main_fact(spark, str(data_dir / "sf0.001"))
     text = plan_text(fact)
     read_schema = text[text.index("ReadSchema"):].split("\n")[0]
-    for personal in ("insrd_name", "insrd_addr_1", "insrd_city", "ern_prem"):
+    for personal in (*PERSONAL_COLUMNS, "ern_prem"):
         assert personal not in read_schema
 
 
