@@ -21,7 +21,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from casualty.config import EARNED_TOLERANCE
-from casualty.sources.lookups import literal_table, sql_literal
+from casualty.sources.literals import literal_table, sql_literal
 
 # How a check counts its failures.
 ROWS = "rows"  # offending rows

@@ -22,7 +22,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from casualty.sources.lookups import MAX_BROADCAST_LOOKUP_ROWS, Lookups, sql_literal
+from casualty.sources.literals import sql_literal
+from casualty.sources.lookups import MAX_BROADCAST_LOOKUP_ROWS, Lookups
 
 # code set -> (lookup frame attribute, its key column, its value column)
 _CODE_SETS = {

@@ -23,7 +23,7 @@ from casualty.functions.cleaning import (
 )
 from casualty.functions.dates import LOSS_DATE_LAYOUTS, POLICY_DATE_LAYOUTS, parse_mixed_date_sql
 from casualty.schemas import STAGED_COLUMNS
-from casualty.sources.lookups import sql_literal
+from casualty.sources.literals import sql_literal
 
 # Each rule below gives SQL text per staged column, so the whole
 # standardization is one projection built in one call.

@@ -17,7 +17,8 @@ from casualty.operators.enrich import add_coverage, add_subline, filter_gl_lines
 from casualty.operators.fact import Stages, checked_frame, stages_from_staged
 from casualty.operators.standardize import stage_feed
 from casualty.plans.suite import declared_row_checks, run_check_suite
-from casualty.sources.lookups import Lookups, literal_table
+from casualty.sources.literals import literal_table
+from casualty.sources.lookups import Lookups
 from casualty.sources.tables import store_calendar, store_fact
 
 

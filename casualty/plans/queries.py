@@ -38,10 +38,10 @@ from casualty.operators.standardize import stage_feed
 from casualty.plans import jobs
 from casualty.plans.suite import fact_checks, gl_stage_checks, run_check_suite as check_suite, staged_checks
 from casualty.sources.feed import ALT_CARRIER_LAYOUT, read_feed as read_raw_feed
+from casualty.sources.literals import literal_table
 from casualty.sources.lookups import (
     Lookups,
     default_code_book,
-    literal_table,
     load_lookups as load_code_book,
     validate_code_book as validate_book,
 )

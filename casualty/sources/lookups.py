@@ -16,11 +16,14 @@ lookup checks.
 
 from __future__ import annotations
 
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from casualty.operators.checks import Check, accepted_values, evaluate_checks, not_null, unique
+from casualty.sources.literals import literal_table, sql_literal
+
 CODE_BOOK_DDL = "code_set string, code string, label string, band_min bigint, band_max bigint"
 
 CODE_SETS = ("asl_subline", "asl_coverage", "claim_status", "policy_size", "loss_size")
@@ -90,78 +93,29 @@ CODE_BOOK_CHECKS: list[tuple[str, str, str, tuple[str, ...] | None]] = [
 MAX_BROADCAST_LOOKUP_ROWS = 100_000
 
 
-def sql_literal(value) -> str:
-    """A Python value (None, bool, int or text) as a Spark SQL literal."""
-    if value is None:
-        return "NULL"
-    if isinstance(value, bool):
-        return "TRUE" if value else "FALSE"
-    if isinstance(value, int):
-        return str(value)
-    return "'" + str(value).replace("\\", "\\\\").replace("'", "\\'") + "'"
-
-
-def literal_table(spark: SparkSession, rows: list[tuple], ddl: str) -> DataFrame:
-    """A small constant table built from literals inside the JVM.
-
-    One SQL statement: the optimizer turns it into a local relation, so no
-    Python worker starts and the plan carries the rows themselves.
-    """
-    fields = [f.strip().split(" ", 1) for f in ddl.split(",")]
-    names = [n for n, _ in fields]
-    casts = ", ".join(f"CAST({n} AS {t}) AS {n}" for n, t in fields)
-    if not rows:
-        nulls = ", ".join(f"CAST(NULL AS {t}) AS {n}" for n, t in fields)
-        return spark.sql(f"SELECT {nulls} WHERE FALSE")
-    values = ", ".join("(" + ", ".join(sql_literal(v) for v in row) + ")" for row in rows)
-    return spark.sql(f"SELECT {casts} FROM VALUES {values} AS t({', '.join(names)})")
-
-
 def default_code_book(spark: SparkSession) -> DataFrame:
     return literal_table(spark, DEFAULT_CODE_BOOK, CODE_BOOK_DDL)
 
 
-def _check_failures(book: DataFrame) -> DataFrame:
-    """One row per declared lookup check with its failure count.
-
-    A single pass over the code book: each row emits the (check, value) pairs
-    it can violate, then one grouped count per pair and one per check.
-    """
-    entries = []
-    for i, (code_set, check_name, column, accepted) in enumerate(CODE_BOOK_CHECKS):
-        in_set = F.col("code_set") == code_set
-        value = F.col(column).cast("string")
+def code_book_checks() -> list[Check]:
+    """The 19 declared lookup checks, each scoped to the rows of its code set."""
+    checks = []
+    for code_set, check_name, column, accepted in CODE_BOOK_CHECKS:
+        scope = f"code_set = {sql_literal(code_set)}"
         if check_name.startswith("not_null"):
-            cond, key = in_set & F.col(column).isNull(), F.lit(None).cast("string")
+            check = not_null(code_set, column, scope=scope)
         elif check_name.startswith("unique"):
-            cond, key = in_set & F.col(column).isNotNull(), value
+            check = unique(code_set, column, scope=scope)
         else:
-            cond, key = in_set & F.col(column).isNotNull() & ~value.isin(*accepted), value
-        entries.append(F.when(cond, F.struct(F.lit(i).alias("check_no"), key.alias("value"))))
-    pairs = (
-        book.select(F.explode(F.array_compact(F.array(*entries))).alias("e"))
-        .select("e.check_no", "e.value")
-        .groupBy("check_no", "value")
-        .count()
-    )
-    spark = book.sparkSession
-    meta = literal_table(
-        spark,
-        [(i, s, n) for i, (s, n, _, _) in enumerate(CODE_BOOK_CHECKS)],
-        "check_no int, code_set string, check_name string",
-    )
-    per_check = pairs.join(F.broadcast(meta), "check_no").groupBy("check_no").agg(
-        F.sum(
-            F.when(F.col("check_name").startswith("not_null"), F.col("count"))
-            .when(F.col("check_name").startswith("unique"), F.when(F.col("count") > 1, F.lit(1)))
-            .otherwise(F.lit(1))
-        ).alias("failures")
-    )
-    return meta.join(per_check, "check_no", "left").select(
-        "check_no",
-        "code_set",
-        "check_name",
-        F.coalesce("failures", F.lit(0)).cast("bigint").alias("failures"),
+            check = accepted_values(code_set, column, accepted, scope=scope)
+        checks.append(replace(check, name=check_name))
+    return checks
+
+
+def _check_failures(book: DataFrame) -> DataFrame:
+    """One row per declared lookup check with its failure count, in one pass over the book."""
+    return evaluate_checks(book, code_book_checks()).select(
+        "check_no", F.col("table_name").alias("code_set"), "check_name", "failures"
     )
 
 
