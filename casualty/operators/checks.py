@@ -262,6 +262,18 @@ def below_share(part: Column, whole: Column, ratio: str) -> Column:
     return part * F.lit(den) < whole * F.lit(num)
 
 
+def above_share_sql(part: str, whole: str, ratio: str) -> str:
+    """SQL for part > whole * ratio, exactly (multiplied out in whole numbers)."""
+    num, den = ratio_parts(ratio)
+    return f"({part}) * {den} > ({whole}) * {num}"
+
+
+def below_share_sql(part: str, whole: str, ratio: str) -> str:
+    """SQL for part < whole * ratio, exactly."""
+    num, den = ratio_parts(ratio)
+    return f"({part}) * {den} < ({whole}) * {num}"
+
+
 def earned_within_written() -> str:
     """Earned premium at most written premium plus the tolerance (SQL predicate)."""
     return f"prem <= wprem * CAST({EARNED_TOLERANCE} AS DECIMAL(4,3))"

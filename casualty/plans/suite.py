@@ -13,14 +13,14 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from casualty.config import GL_ASL_CODES
 from casualty.operators.checks import (
     Check,
-    above_share,
-    below_share,
+    above_share_sql,
+    below_share_sql,
     accepted_values,
     amount,
     earned_within_written,
@@ -149,43 +149,38 @@ def run_check_suite(
     # declared checks), so the feed is aggregated once for both the declared
     # rows and the totals behind the hand-written checks.
     packed = results.agg(
-        F.array_sort(F.collect_list(F.struct("check_no", *REPORT_COLUMNS, "total"))).alias("rows")
+        F.expr(f"array_sort(collect_list(struct(check_no, {', '.join(REPORT_COLUMNS)}, total)))").alias("rows")
+    ).withColumn(
+        "m",
+        F.expr(
+            "map_from_entries(transform(filter(rows, r -> r.table_name = 'measure'), "
+            "r -> struct(r.check_name, coalesce(r.total, CAST(r.failures AS DECIMAL(38,3))))))"
+        ),
     )
-    measures = F.map_from_entries(
-        F.transform(
-            F.filter("rows", lambda r: r["table_name"] == "measure"),
-            lambda r: F.struct(r["check_name"], F.coalesce(r["total"], r["failures"].cast("decimal(38,3)"))),
-        )
-    )
-    src, mart = measures["src_wprem"], measures["mart_wprem"]
-    unreconciled = (src > 0) & ~below_share(F.abs(src - mart), src, str(tolerance))
-    prem, inc = measures["total_prem"], measures["total_inc"]
+    src, mart = "m['src_wprem']", "m['mart_wprem']"
+    prem, inc = "m['total_prem']", "m['total_inc']"
+    neg, claims = "m['neg_claims']", "m['claims']"
     low, high = loss_ratio_bounds
-    outside = (prem > 0) & (below_share(inc, prem, low) | above_share(inc, prem, high))
-    neg, claims = measures["neg_claims"], measures["claims"]
-    too_many_neg = (claims > 0) & above_share(neg, claims, negative_limit)
-
-    def entry(check: tuple[str, str], column: str, failed: Column) -> Column:
-        failures = F.when(F.coalesce(failed, F.lit(False)), F.lit(1)).otherwise(F.lit(0)).cast("bigint")
-        return F.struct(
-            F.lit("fact").alias("table_name"),
-            F.lit(check[0]).alias("check_name"),
-            F.lit(column).alias("check_column"),
-            F.lit(check[1]).alias("severity"),
-            failures.alias("failures"),
-            F.when(failures == 0, F.lit("pass")).otherwise(F.lit(check[1])).alias("status"),
+    unreconciled = f"{src} > 0 AND NOT ({below_share_sql(f'abs({src} - {mart})', src, str(tolerance))})"
+    outside = f"{prem} > 0 AND ({below_share_sql(inc, prem, low)} OR {above_share_sql(inc, prem, high)})"
+    too_many_neg = f"{claims} > 0 AND {above_share_sql(neg, claims, negative_limit)}"
+
+    def entry(check: tuple[str, str], column: str, failed: str) -> str:
+        failures = f"CAST(CASE WHEN coalesce({failed}, FALSE) THEN 1 ELSE 0 END AS BIGINT)"
+        return (
+            f"named_struct('table_name', 'fact', 'check_name', '{check[0]}', 'check_column', '{column}', "
+            f"'severity', '{check[1]}', 'failures', {failures}, "
+            f"'status', CASE WHEN {failures} = 0 THEN 'pass' ELSE '{check[1]}' END)"
         )
 
-    declared = F.transform(
-        F.filter("rows", lambda r: r["table_name"] != "measure"),
-        lambda r: F.struct(*[r[c].alias(c) for c in REPORT_COLUMNS]),
-    )
-    custom = F.array(
+    fields = ", ".join(f"'{c}', r.{c}" for c in REPORT_COLUMNS)
+    declared = f"transform(filter(rows, r -> r.table_name != 'measure'), r -> named_struct({fields}))"
+    custom = ", ".join([
         entry(RECONCILIATION, "wprem", unreconciled),
         entry(LOSS_RATIO, "tl_inc_indem", outside),
         entry(NEGATIVE_SHARE, "tl_inc_indem", too_many_neg),
-    )
-    stage_rows = packed.select(F.inline(F.concat(declared, custom)))
+    ])
+    stage_rows = packed.selectExpr(f"inline(concat({declared}, array({custom})))")
 
     lookups = validate_code_book(code_book).select(
         F.concat(F.lit("lookup:"), F.col("code_set")).alias("table_name"),

@@ -134,3 +134,33 @@ def test_run_checks_over_several_tables(spark):
         ("a", "not_null", "n"): (1, "warn"),
         ("b", "accepted_values", "label"): (1, "error"),
     }
+
+
+@pytest.mark.parametrize("folder", ["odd", "sf0.001"])
+def test_suite_agrees_with_single_checks(spark, data_dir, folder):
+    path = str(data_dir / folder)
+    report = {r.check_name: r for r in queries.run_check_suite(spark, path).collect() if r.table_name == "fact"}
+    assert report["loss_ratio_in_bounds"].failures == len(queries.check_loss_ratio(spark, path).collect())
+    assert report["negative_incurred_share"].failures == len(queries.check_negative_incurred(spark, path).collect())
+    assert report["premium_reconciliation"].failures == len(queries.reconcile_premium(spark, path).collect())
+    assert report["orphan_claims"].failures == queries.check_orphan_claims(spark, path).count()
+
+
+@pytest.mark.parametrize("paid,warns", [("4000.0", False), ("4000.6", True)])
+def test_suite_loss_ratio_boundary(spark, paid, warns):
+    from casualty.config import RunConfig
+    from casualty.operators.fact import checked_frame
+    from casualty.operators.standardize import stage_feed
+    from casualty.plans.suite import run_check_suite
+    from casualty.sources.lookups import default_code_book
+    from tests.feeds import CLAIM, POLICY, raw_feed, variant
+
+    dates = {"eff_dt": "2024-01-01", "exp_dt": "2025-01-01", "wrt_prem": 1000}
+    rows = [variant(POLICY, **dates),
+            variant(CLAIM, **dates, pd_indem=Decimal(paid), case_rsv=Decimal("0"), recovery_amt=Decimal("0"))]
+    checked = checked_frame(stage_feed(raw_feed(spark, rows), RunConfig()), Lookups.defaults(spark))
+    report = {r.check_name: r for r in run_check_suite(checked, default_code_book(spark), ["CARRIER_B"]).collect()
+              if r.table_name == "fact"}
+    # Earned 2 x 1000 (the claim row repeats the premium); incurred 4000 gives exactly 2.0.
+    assert report["loss_ratio_in_bounds"].failures == (1 if warns else 0)
+    assert report["premium_reconciliation"].failures == 0
