@@ -42,29 +42,35 @@ def _quote(text: str) -> str:
 
 
 def fact_table(spark: SparkSession, path: str, name: str | None = None) -> str:
-    """Register the stored fact at ``path`` as a catalog table and return its name."""
+    """Register the stored fact at ``path`` as a catalog table and return its name.
+
+    The table carries its own overwrite mode (static), so replacing a
+    submission never depends on, or changes, the session's settings.
+    """
     name = name or "gl_fact_" + hashlib.sha1(path.encode()).hexdigest()[:16]
     spark.sql(
         f"CREATE TABLE IF NOT EXISTS {name} ({ddl(FACT_COLUMNS)}) USING parquet "
+        f"OPTIONS (partitionOverwriteMode 'static') "
         f"PARTITIONED BY ({', '.join(FACT_PARTITIONS)}) LOCATION {_quote(path)}"
     )
     return name
 
 
-def store_fact(spark: SparkSession, fact: DataFrame, path: str, config: RunConfig) -> str:
-    """Replace one submission's rows in the stored fact at ``path``.
+def store_fact(
+    spark: SparkSession, fact: DataFrame, path: str, config: RunConfig, *, table: str | None = None
+) -> str:
+    """Replace one submission's rows in the stored fact at ``path``; returns the table name.
 
-    ``fact`` must hold only rows of ``config``'s carrier and submission. All
-    of that submission's existing partitions are replaced, whatever years
-    they hold; other submissions stay as they are.
+    Only ``fact``'s rows of ``config``'s carrier and submission are written.
+    All of that submission's existing partitions are replaced, whatever
+    years they hold; other submissions stay as they are. ``table`` names the
+    catalog table over ``path`` (derived from the path by default).
     """
-    table = fact_table(spark, path)
+    table = fact_table(spark, path, table)
     view = f"__fact_run_{uuid.uuid4().hex[:12]}"
     fact.createOrReplaceTempView(view)
     body = [n for n in FACT_ORDER if n not in FACT_PARTITIONS]
     with_year = ", ".join(f"`{c}`" for c in body + ["year"])
-    previous = spark.conf.get("spark.sql.sources.partitionOverwriteMode")
-    spark.conf.set("spark.sql.sources.partitionOverwriteMode", "static")
     try:
         spark.sql(
             f"INSERT OVERWRITE TABLE {table} PARTITION (carrier_code = {_quote(config.carrier_code)}, "
@@ -72,7 +78,6 @@ def store_fact(spark: SparkSession, fact: DataFrame, path: str, config: RunConfi
             f"WHERE carrier_code = {_quote(config.carrier_code)} AND submission_id = {_quote(config.submission_id)}"
         )
     finally:
-        spark.conf.set("spark.sql.sources.partitionOverwriteMode", previous)
         spark.catalog.dropTempView(view)
     return table
 

@@ -38,7 +38,13 @@ def test_rerun_drops_years_no_longer_present(spark, data_dir):
     config = RunConfig()
     fact = _fact(spark, data_dir, config)
     store_fact(spark, fact, path, config)
-    store_fact(spark, fact.where(F.col("year") == 2024), path, config)
+    # The table's own overwrite mode holds whatever the session says.
+    previous = spark.conf.get("spark.sql.sources.partitionOverwriteMode")
+    spark.conf.set("spark.sql.sources.partitionOverwriteMode", "dynamic")
+    try:
+        store_fact(spark, fact.where(F.col("year") == 2024), path, config)
+    finally:
+        spark.conf.set("spark.sql.sources.partitionOverwriteMode", previous)
     years = {r.year for r in read_fact(spark, path).select("year").distinct().collect()}
     assert years == {2024}
 
