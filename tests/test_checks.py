@@ -164,3 +164,27 @@ def test_suite_loss_ratio_boundary(spark, paid, warns):
     # Earned 2 x 1000 (the claim row repeats the premium); incurred 4000 gives exactly 2.0.
     assert report["loss_ratio_in_bounds"].failures == (1 if warns else 0)
     assert report["premium_reconciliation"].failures == 0
+
+
+def test_suite_rows_equal_the_single_check_queries(spark, data_dir):
+    path = str(data_dir / "odd")
+    suite = {(r.table_name, r.check_name, r.check_column): r.failures
+             for r in queries.run_check_suite(spark, path).collect()}
+    for r in queries.check_staged_not_null(spark, path).collect():
+        assert suite[("staged", "not_null", r.check_column)] == r.failures
+    for r in queries.check_fact_not_null(spark, path).collect():
+        assert suite[("fact", "not_null", r.check_column)] == r.failures
+    for r in queries.check_intermediate_values(spark, path).collect():
+        assert suite[(r.stage, r.check_name, r.check_column)] == r.failures
+    listed = {}
+    for r in queries.check_staged_accepted_values(spark, path).collect():
+        listed[("staged", r.check_column)] = listed.get(("staged", r.check_column), 0) + 1
+    for r in queries.check_fact_accepted_values(spark, path).collect():
+        listed[("fact", r.check_column)] = listed.get(("fact", r.check_column), 0) + 1
+    for (table, name, column), failures in suite.items():
+        if name == "accepted_values" and table in ("staged", "fact"):
+            assert failures == listed.get((table, column), 0), (table, column)
+    negative = queries.check_written_premium_nonnegative(spark, path).count()
+    assert suite[("staged", "expression", "wprem")] == negative
+    above = queries.check_earned_not_above_written(spark, path).count()
+    assert suite[("fact", "expression", "prem")] == above

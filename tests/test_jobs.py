@@ -73,3 +73,6 @@ def test_failing_checks_store_their_rows(spark, data_dir):
     assert stored["staged.not_null.policy_eff_date"] == missing_dates
     failing_rows = {(r.table_name, r.check_name) for r in report.where("failures > 0").collect()}
     assert ("fact", "orphan_claims") in failing_rows and "fact.orphan_claims.row" in stored
+    # Every failing row-count check stored exactly its offending rows.
+    for r in report.where("failures > 0 AND check_name IN ('not_null', 'expression', 'orphan_claims')").collect():
+        assert stored[f"{r.table_name}.{r.check_name}.{r.check_column or 'row'}"] == r.failures
