@@ -19,7 +19,7 @@ from casualty.operators.standardize import stage_feed
 from casualty.plans.suite import declared_row_checks, run_check_suite
 from casualty.sources.literals import literal_table
 from casualty.sources.lookups import Lookups
-from casualty.sources.tables import store_calendar, store_fact
+from casualty.sources.tables import materialize, store_calendar, store_fact
 
 
 @dataclass(frozen=True)
@@ -145,8 +145,10 @@ def earned_premium_development(
     * only evaluation dates inside a group's term compute the pro-rata
       premium, rounded per row and multiplied by the row count.
 
-    Evaluation dates are a small calendar of submissions; Spark broadcasts
-    them when their measured size allows.
+    The groups are computed once and materialized (they are far smaller than
+    the feeds), so the three branches read them without scanning the feeds
+    again. Evaluation dates are a small calendar of submissions; Spark
+    broadcasts them when their measured size allows.
     """
     parts = []
     for raw, cfg in feeds:
@@ -157,12 +159,15 @@ def earned_premium_development(
     for p in parts[1:]:
         rows = rows.unionByName(p)
     keys = ["carrier_code", "sub", "cov"]
-    grouped = rows.groupBy(*keys, "wprem", "policy_eff_date", "policy_exp_date").agg(
-        F.count(F.lit(1)).alias("n")
-    ).withColumns({
-        "earns": F.expr("wprem IS NOT NULL AND policy_eff_date IS NOT NULL AND policy_exp_date IS NOT NULL"),
-        "full_from": F.expr("date_add(policy_eff_date, greatest(1, datediff(policy_exp_date, policy_eff_date)))"),
-    })
+    grouped = materialize(
+        rows.groupBy(*keys, "wprem", "policy_eff_date", "policy_exp_date").agg(
+            F.count(F.lit(1)).alias("n")
+        ).withColumns({
+            "earns": F.expr("wprem IS NOT NULL AND policy_eff_date IS NOT NULL AND policy_exp_date IS NOT NULL"),
+            "full_from": F.expr("date_add(policy_eff_date, greatest(1, datediff(policy_exp_date, policy_eff_date)))"),
+        }),
+        "premium-development-groups",
+    )
     dates = eval_points.select("carrier_code", "eval_date").distinct()
 
     totals = grouped.groupBy(*keys).agg(
