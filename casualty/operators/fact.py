@@ -28,6 +28,7 @@ from casualty.operators.enrich import (
     is_gl_line,
 )
 from casualty.operators.flags import flag_quality
+from casualty.operators.joins import keeps_rows
 from casualty.operators.standardize import stage_feed, union_staged
 from casualty.schemas import FACT_COLUMNS
 from casualty.sources.lookups import Lookups
@@ -53,6 +54,7 @@ class Stages:
     claims: DataFrame
     banded: DataFrame
     flagged: DataFrame
+    keeps_rows: bool = False  # the enrichments provably add no rows to the GL rows
 
     @property
     def fact(self) -> DataFrame:
@@ -78,7 +80,7 @@ def stages_from_staged(staged: DataFrame, lookups: Lookups, gl_staged: DataFrame
     claims = enrich_claims(policies, lookups)
     banded = band_losses(claims, lookups)
     flagged = flag_quality(banded)
-    return Stages(staged, filtered, policies, claims, banded, flagged)
+    return Stages(staged, filtered, policies, claims, banded, flagged, keeps_rows(lookups))
 
 
 def build_stages(raw: DataFrame, config: RunConfig, lookups: Lookups) -> Stages:

@@ -38,10 +38,28 @@ def _fits_broadcast(max_rows: int | None) -> bool:
     return max_rows is not None and max_rows <= MAX_BROADCAST_LOOKUP_ROWS
 
 
+def _inline_codes(rows) -> bool:
+    return rows is not None and len({r[1] for r in rows}) == len(rows) and all(r[1] is not None for r in rows)
+
+
+def _inline_bands(rows, cap: int) -> bool:
+    if rows is None:
+        return False
+    bands = [(r[3], cap if r[4] is None else r[4]) for r in rows if r[3] is not None]
+    return _disjoint([(lo, hi) for lo, hi in bands if lo <= hi])
+
+
+def keeps_rows(lookups: Lookups) -> bool:
+    """True when every lookup is applied as an expression, so no stage can add rows."""
+    return all(_inline_codes(lookups.set_rows(s)) for s in _CODE_SETS) and all(
+        _inline_bands(lookups.set_rows(s), 10**18) for s in _BAND_SETS
+    )
+
+
 def lookup_join(df: DataFrame, lookups: Lookups, code_set: str, key: str, alias: str) -> DataFrame:
     """Left join a code lookup: add ``alias`` = the code set's label for column ``key``."""
     rows = lookups.set_rows(code_set)
-    if rows is not None and len({r[1] for r in rows}) == len(rows) and all(r[1] is not None for r in rows):
+    if _inline_codes(rows):
         if not rows:
             return df.withColumn(alias, F.lit(None).cast("string"))
         pairs = ", ".join(f"{sql_literal(r[1])}, {sql_literal(r[2])}" for r in rows)

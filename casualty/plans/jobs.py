@@ -9,7 +9,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from casualty.config import RunConfig
+from casualty.config import GL_ASL_CODES, RunConfig
 from casualty.functions.money import earned_premium
 from casualty.operators.calendar import time_spine_for_run
 from casualty.operators.checks import Check
@@ -86,16 +86,29 @@ def publish_stage_views(stages: Stages) -> DataFrame:
     """Register the six stages as temporary views and report their row counts.
 
     The views stay lazy: a query of a view runs the chain up to that stage.
-    Each count is a query of its view.
+    When the enrichments provably keep rows one for one (every lookup applied
+    as an expression), the counts come from one pass over the staged view:
+    all rows, and its GL rows for the five GL stages. Otherwise each view is
+    counted by its own query.
     """
     spark = stages.staged.sparkSession
-    counts = []
-    for name, frame in stages.views().items():
+    views = stages.views()
+    for name, frame in views.items():
         frame.createOrReplaceTempView(name)
-        counts.append(spark.sql(f"SELECT '{name}' AS view_name, count(*) AS row_count FROM {name}"))
-    out = counts[0]
-    for c in counts[1:]:
-        out = out.unionByName(c)
+    names = list(views)
+    if stages.keeps_rows:
+        gl = ", ".join(f"'{code}'" for code in GL_ASL_CODES)
+        counts = spark.sql(
+            f"SELECT count(*) AS staged, count_if(asl_normalized IN ({gl})) AS gl FROM {names[0]}"
+        )
+        entries = [f"named_struct('view_name', '{names[0]}', 'row_count', staged)"] + [
+            f"named_struct('view_name', '{n}', 'row_count', gl)" for n in names[1:]
+        ]
+        return counts.selectExpr(f"inline(array({', '.join(entries)}))")
+    out = None
+    for name in names:
+        one = spark.sql(f"SELECT '{name}' AS view_name, count(*) AS row_count FROM {name}")
+        out = one if out is None else out.unionByName(one)
     return out
 
 

@@ -76,3 +76,15 @@ def test_failing_checks_store_their_rows(spark, data_dir):
     # Every failing row-count check stored exactly its offending rows.
     for r in report.where("failures > 0 AND check_name IN ('not_null', 'expression', 'orphan_claims')").collect():
         assert stored[f"{r.table_name}.{r.check_name}.{r.check_column or 'row'}"] == r.failures
+
+
+def test_stage_view_counts_agree_both_ways(spark, data_dir):
+    from casualty.sources.feed import read_feed
+
+    raw = read_feed(spark, str(data_dir / "odd" / "gl_feed.parquet"))
+    inline = build_stages(raw, RunConfig(), Lookups.defaults(spark))
+    joined = build_stages(raw, RunConfig(), Lookups(default_code_book(spark), 27))
+    assert inline.keeps_rows and not joined.keeps_rows
+    one_pass = {r.view_name: r.row_count for r in jobs.publish_stage_views(inline).collect()}
+    per_view = {r.view_name: r.row_count for r in jobs.publish_stage_views(joined).collect()}
+    assert one_pass == per_view and len(one_pass) == 6
