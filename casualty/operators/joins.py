@@ -10,7 +10,9 @@ Lookups are small reference tables, and there are three ways to apply one:
   is never shuffled.
 * larger: an ordinary shuffle join for codes; for bands an equi-join on a
   coarse bucket of the value (its signed number of decimal digits), so the
-  range test only runs within one bucket.
+  range test only runs within one bucket. These keys are few and can be
+  hot (one line of business, one premium size); adaptive execution's
+  skew-join handling splits such partitions of the feed side.
 
 All are left joins: every feed row is kept, and a row without a match gets
 NULL. Overlapping bands would repeat rows, as a join does, so a band set

@@ -44,3 +44,15 @@ def test_overlapping_bands_are_joined(spark, data_dir):
     base = build_stages(raw, RunConfig(), defaults).fact
     overlap = base.where("tl_inc_indem BETWEEN 4000 AND 5000 AND claim_id IS NOT NULL").count()
     assert fact.count() == base.count() + overlap
+
+
+def test_validated_code_book_builds_the_same_fact(spark, data_dir):
+    # Every set of this code book fails a check, so the defaults are used throughout.
+    folder = data_dir / "sf0.001"
+    book = spark.read.parquet(str(folder / "ref_codes.parquet"))
+    validated = Lookups.from_validated(book)
+    assert validated.rows is not None and len(validated.rows) == 27
+    raw = read_feed(spark, str(folder / "gl_feed.parquet"))
+    a = build_stages(raw, RunConfig(), validated).fact
+    b = build_stages(raw, RunConfig(), Lookups.defaults(spark)).fact
+    assert not differences([tuple(r) for r in a.collect()], [tuple(r) for r in b.collect()])
