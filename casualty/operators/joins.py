@@ -58,14 +58,37 @@ def keeps_rows(lookups: Lookups) -> bool:
     )
 
 
+def lookup_column(lookups: Lookups, code_set: str, key: str) -> Column | None:
+    """The code set's label for column ``key`` as an expression, when the set's
+    rows are known and its codes unique; else None (the set must be joined)."""
+    rows = lookups.set_rows(code_set)
+    if not _inline_codes(rows):
+        return None
+    if not rows:
+        return F.lit(None).cast("string")
+    pairs = ", ".join(f"{sql_literal(r[1])}, {sql_literal(r[2])}" for r in rows)
+    return F.expr(f"CAST(try_element_at(map({pairs}), {key}) AS STRING)")
+
+
+def band_sql(lookups: Lookups, code_set: str, value: str, *, cap: int, guard: str | None = None) -> str | None:
+    """SQL for the band holding ``value``, when the band set's rows are known and
+    disjoint; else None (the set must be joined)."""
+    rows = lookups.set_rows(code_set)
+    if not _inline_bands(rows, cap):
+        return None
+    bands = [(r[1], r[3], cap if r[4] is None else r[4]) for r in rows if r[3] is not None]
+    arms = " ".join(f"WHEN {value} BETWEEN {lo} AND {hi} THEN {sql_literal(name)}" for name, lo, hi in bands)
+    banded = f"CASE {arms} END" if bands else "NULL"
+    if guard is not None:
+        banded = f"CASE WHEN {guard} THEN {banded} END"
+    return f"CAST({banded} AS STRING)"
+
+
 def lookup_join(df: DataFrame, lookups: Lookups, code_set: str, key: str, alias: str) -> DataFrame:
     """Left join a code lookup: add ``alias`` = the code set's label for column ``key``."""
-    rows = lookups.set_rows(code_set)
-    if _inline_codes(rows):
-        if not rows:
-            return df.withColumn(alias, F.lit(None).cast("string"))
-        pairs = ", ".join(f"{sql_literal(r[1])}, {sql_literal(r[2])}" for r in rows)
-        return df.withColumn(alias, F.expr(f"CAST(try_element_at(map({pairs}), {key}) AS STRING)"))
+    inline = lookup_column(lookups, code_set, key)
+    if inline is not None:
+        return df.withColumn(alias, inline)
     attr, right_key, value = _CODE_SETS[code_set]
     right = getattr(lookups, attr).select(F.col(right_key).alias("__lk_key"), F.col(value).alias(alias))
     if _fits_broadcast(lookups.max_rows):
@@ -101,17 +124,9 @@ def band_join(
     matches nothing. ``guard`` limits which rows are banded at all; other
     rows get NULL.
     """
-    rows = lookups.set_rows(code_set)
-    if rows is not None:
-        bands = [(r[1], r[3], cap if r[4] is None else r[4]) for r in rows if r[3] is not None]
-        if _disjoint([(lo, hi) for _, lo, hi in bands if lo <= hi]):
-            arms = " ".join(
-                f"WHEN {value} BETWEEN {lo} AND {hi} THEN {sql_literal(name)}" for name, lo, hi in bands
-            )
-            banded = f"CASE {arms} END" if bands else "NULL"
-            if guard is not None:
-                banded = f"CASE WHEN {guard} THEN {banded} END"
-            return df.withColumn(alias, F.expr(f"CAST({banded} AS STRING)"))
+    inline = band_sql(lookups, code_set, value, cap=cap, guard=guard)
+    if inline is not None:
+        return df.withColumn(alias, F.expr(inline))
     lo, hi = F.col("__band_min"), F.col("__band_max")
     right = getattr(lookups, _BAND_SETS[code_set]).select(
         F.col("band").alias(alias),
