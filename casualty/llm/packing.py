@@ -1,15 +1,13 @@
 """Pack tokenized documents into sequences of a fixed length, best fit first.
 
-Pieces of equal length can stand in for each other, so the packing is planned
-on the count of pieces of each length, which has no more rows than a sequence
-has tokens, whatever the size of the corpus:
-
-* pieces of over a third of a sequence go at most two to a sequence: the
-  longest is matched with the longest that still fits beside it;
-* shorter pieces, longest first, go where they leave the smallest gap.
-
-The plan says which ranks of a length go to which sequences; the pieces are
-ranked within their length by counts per stored part, without a sort.
+* Pieces of over a third of a sequence go at most two to a sequence: the
+  longest is matched with the longest that still fits beside it.
+* Shorter pieces, longest first, go where they leave the smallest gap.
+
+Pieces of equal length can stand in for each other, so this is planned on the
+count of pieces of each length. Each task packs thousands of sequences at a
+time as it tokenizes, which leaves about one of them unfilled; token ids are
+neither stored between steps nor shuffled.
 """
 
 from __future__ import annotations
@@ -20,21 +18,16 @@ from array import array
 from collections.abc import Iterator
 
 import numpy as np
-import pandas as pd
 import pyarrow as pa
 from pyspark import TaskContext
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
-from pyspark.sql import types as T
-
-from casualty.sources.tables import new_run_folder
 
 CAPACITY = 1024
 END_OF_TEXT = 2
 #: Chunks of text whose ids a task remembers.
 REMEMBERED = 1_000_000
-#: Ids that a task holds before it hands them on.
-HELD_IDS = 2_000_000
+#: Ids that a task gathers before it packs them.
+HELD_IDS = 8_000_000
 #: A space before anything but white space always starts a new token, and so does a line feed between others.
 _SPLIT, _RUN = re.compile(r"\x20(?=\S)"), re.compile(r"\x20(?!\S)")
 _LINES = re.compile(r"(?<=\S)\n(?=\S)")
@@ -105,64 +98,6 @@ class ChunkedTokenizer:
         return array("I", ids).tobytes() if sys.byteorder == "little" else np.array(ids, "<u4").tobytes()
 
 
-def tokenize_pieces(
-    documents: DataFrame, tokenizer: str, *, text: str = "text", capacity: int = CAPACITY, end: int = END_OF_TEXT
-) -> DataFrame:
-    """One row per piece of each document: its columns but ``text``, and piece, start, length, ids, part, place.
-
-    ``ids`` holds little-endian unsigned 32-bit token ids, closed by ``end``.
-    A document of more than ``capacity`` ids is cut into full pieces from its
-    end, so only its first piece may be shorter. A null text is empty. ``part``
-    and ``place`` number the pieces of a length within each task. The result
-    is lazy: a task that runs again gives the same rows.
-    """
-    added = "piece int, start long, length long, ids binary, part int, place long"
-    names = {f.split()[0] for f in added.split(", ")}
-    kept = [f for f in documents.schema.fields if f.name != text and f.name.lower() not in names]
-    schema = T.StructType([*kept, *T._parse_datatype_string(added).fields])
-
-    def pieces(frames: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        tokens, part = ChunkedTokenizer(tokenizer), TaskContext.get().partitionId()
-        last, seen = np.array([end], "<u4").tobytes(), np.zeros(capacity + 1, np.int64)
-        rows: list[tuple] = []
-        held = 0
-
-        def flush(batch: pa.RecordBatch) -> pa.RecordBatch:
-            row, *columns = zip(*rows, strict=True)
-            own = batch.take(pa.array(row))
-            arrays = [own.column(f.name) for f in kept]
-            kinds = (pa.int32(), pa.int64(), pa.int64(), pa.binary())
-            arrays += [pa.array(c, k) for c, k in zip(columns, kinds, strict=True)]
-            length = np.array(columns[2])
-            place = np.empty(len(length), np.int64)
-            for i, n in enumerate(columns[2]):
-                place[i] = seen[n]
-                seen[n] += 1
-            arrays += [pa.array(np.full(len(length), part, np.int32)), pa.array(place)]
-            return pa.RecordBatch.from_arrays(arrays, names=schema.names)
-
-        for batch in frames:
-            for row, value in enumerate(batch.column(text).to_pylist()):
-                ids = tokens.ids(value or "") + last
-                n = len(ids) // 4
-                stop = n % capacity or min(n, capacity)
-                start = number = 0
-                while start < n:
-                    rows.append((row, number, start, stop - start, ids[4 * start : 4 * stop]))
-                    start, stop, number = stop, stop + capacity, number + 1
-                held += n
-                if held > HELD_IDS:
-                    yield flush(batch)
-                    rows.clear()
-                    held = 0
-            if rows:
-                yield flush(batch)
-                rows.clear()
-                held = 0
-
-    return documents.select(*(f.name for f in kept), text).mapInArrow(pieces, schema)
-
-
 def plan_packing(counts: dict[int, int], capacity: int = CAPACITY) -> np.ndarray:
     """Rows (length, first rank, ranks, first sequence, offset), sorted, that place all pieces.
 
@@ -209,46 +144,69 @@ def plan_packing(counts: dict[int, int], capacity: int = CAPACITY) -> np.ndarray
     return np.array(sorted(plan), np.int64).reshape(-1, 5)
 
 
-def pack_pieces(pieces: DataFrame, *, capacity: int = CAPACITY) -> DataFrame:
-    """Add ``sequence_id`` and ``offset`` to stored pieces; ``part`` and ``place`` are dropped.
-
-    ``pieces`` must have been stored: it is read twice and its parts must not change.
-    """
-    counts = pieces.groupBy("length", "part").agg(F.count("*").alias("pieces")).persist()
-    before = F.sum("pieces").over(_by_length()) - F.col("pieces")
-    ranks = counts.select(F.col("length").alias("of_length"), F.col("part").alias("of_part"), before.alias("before"))
-    totals = {int(n): int(c) for n, c in counts.groupBy("length").agg(F.sum("pieces")).collect()}  # a row for each length
-    plan = plan_packing(totals, capacity)
-
-    @F.pandas_udf("sequence_id long, offset long")
-    def placed(length: pd.Series, rank: pd.Series) -> pd.DataFrame:
-        width = int(plan[:, 2].sum()) + 1 if len(plan) else 1
-        at = np.searchsorted(plan[:, 0] * width + plan[:, 1], length.to_numpy() * width + rank.to_numpy(), side="right") - 1
-        row = plan[at]
-        return pd.DataFrame({"sequence_id": row[:, 3] + rank.to_numpy() - row[:, 1], "offset": row[:, 4]})
-
-    same = (pieces["length"] == ranks["of_length"]) & (pieces["part"] == ranks["of_part"])
-    found = pieces.join(ranks, same).withColumn("placed", placed("length", F.col("place") + F.col("before")))
-    return found.select(*(c for c in pieces.columns if c not in ("part", "place")), "placed.sequence_id", "placed.offset")
-
-
-def _by_length():
-    from pyspark.sql import Window
-
-    return Window.partitionBy("length").orderBy("part").rowsBetween(Window.unboundedPreceding, 0)
+def place_pieces(lengths: np.ndarray, capacity: int = CAPACITY) -> tuple[np.ndarray, np.ndarray]:
+    """Sequence (numbered from 0) and offset of each piece; sequences are filled gapless from offset 0."""
+    values, counts = np.unique(lengths, return_counts=True)
+    plan = plan_packing(dict(zip(values.tolist(), counts.tolist(), strict=True)), capacity)
+    order = np.argsort(lengths, kind="stable")
+    placed = np.empty((2, len(lengths)), np.int64)
+    # sorted by length and rank, the plan's rows cover the pieces one after the other
+    within = np.arange(len(lengths)) - np.repeat(np.cumsum(plan[:, 2]) - plan[:, 2], plan[:, 2])
+    placed[:, order] = np.repeat(plan[:, 3], plan[:, 2]) + within, np.repeat(plan[:, 4], plan[:, 2])
+    return placed[0], placed[1]
 
 
 def pack_documents(
     documents: DataFrame, tokenizer: str, *, text: str = "text", capacity: int = CAPACITY, end: int = END_OF_TEXT
 ) -> DataFrame:
-    """Tokenize, cut and pack documents: a row per piece with its ids, ``sequence_id`` and ``offset``.
+    """Tokenize, cut and pack documents: a row per piece with piece, start, length, ids, sequence_id and offset.
 
-    The pieces of a sequence lie gapless from offset 0. Columns of the
-    documents stay, but for the text and those named as added ones. The ids
-    are stored once, compressed, in the session's shared folder.
+    ``ids`` holds little-endian unsigned 32-bit token ids, closed by ``end``.
+    A document of more than ``capacity`` ids is cut into full pieces from its
+    end, so only its first piece may be shorter. A null text is empty. Columns
+    of the documents stay, but for the text and those named as added ones.
+    An empty table stays empty. A task that runs again gives the same rows.
     """
-    spark = documents.sparkSession
-    pieces = tokenize_pieces(documents, tokenizer, text=text, capacity=capacity, end=end)
-    path = f"{new_run_folder(spark, 'token-pieces')}/data"
-    pieces.write.option("compression", "zstd").parquet(path)
-    return pack_pieces(spark.read.schema(pieces.schema).parquet(path), capacity=capacity)
+    added = "piece int, start long, length long, ids binary, sequence_id long, offset long"
+    names = {f.split()[0] for f in added.split(", ")}
+    kept = [f.name for f in documents.schema.fields if f.name != text and f.name.lower() not in names]
+    schema = documents.select(*kept).schema
+    for field in added.split(", "):
+        schema = schema.add(*field.split())
+
+    def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        tokens, last = ChunkedTokenizer(tokenizer), np.array([end], "<u4").tobytes()
+        used = TaskContext.get().partitionId() << 40
+        owners: list[pa.RecordBatch] = []
+        pieces: list[tuple[int, int, int, bytes]] = []
+        held = 0
+
+        def packed() -> Iterator[pa.RecordBatch]:
+            nonlocal used
+            number, start, length, ids = zip(*pieces, strict=True)
+            sequence, offset = place_pieces(np.array(length), capacity)
+            arrays = [pa.array(number, pa.int32()), pa.array(start), pa.array(length), pa.array(ids, pa.binary()), pa.array(sequence + used), pa.array(offset)]
+            columns = [*pa.Table.from_batches(owners).columns, *arrays]
+            used += int(sequence.max()) + 1
+            yield from pa.Table.from_arrays(columns, names=schema.names).to_batches(max_chunksize=10_000)
+
+        for batch in batches:
+            rows = []
+            for row, value in enumerate(batch.column(len(kept)).to_pylist()):
+                ids = tokens.ids(value or "") + last
+                n = len(ids) // 4
+                start, stop, number = 0, n % capacity or min(n, capacity), 0
+                while start < n:
+                    rows.append(row)
+                    pieces.append((number, start, stop - start, ids[4 * start : 4 * stop]))
+                    start, stop, number = stop, stop + capacity, number + 1
+                held += n
+            owners.append(batch.select(range(len(kept))).take(pa.array(rows, pa.int64())))
+            if held >= HELD_IDS:
+                yield from packed()
+                owners, held = [], 0
+                pieces.clear()
+        if pieces:
+            yield from packed()
+
+    return documents.select(*kept, text).mapInArrow(pack, schema)
