@@ -167,12 +167,11 @@ def pack_documents(
     of the documents stay, but for the text and those named as added ones.
     An empty table stays empty. A task that runs again gives the same rows.
     """
-    added = "piece int, start long, length long, ids binary, sequence_id long, offset long"
-    names = {f.split()[0] for f in added.split(", ")}
-    kept = [f.name for f in documents.schema.fields if f.name != text and f.name.lower() not in names]
+    added = {"piece": "integer", "start": "long", "length": "long", "ids": "binary", "sequence_id": "long", "offset": "long"}
+    kept = [f.name for f in documents.schema.fields if f.name != text and f.name.lower() not in added]
     schema = documents.select(*kept).schema
-    for field in added.split(", "):
-        schema = schema.add(*field.split())
+    for name, kind in added.items():
+        schema = schema.add(name, kind)
 
     def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         tokens, last = ChunkedTokenizer(tokenizer), np.array([end], "<u4").tobytes()
