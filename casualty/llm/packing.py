@@ -25,9 +25,9 @@ from pyspark.sql import DataFrame
 CAPACITY = 1024
 END_OF_TEXT = 2
 #: Chunks of text whose ids a task remembers.
-REMEMBERED = 1_000_000
+REMEMBERED = 700_000
 #: Ids that a task gathers before it packs them.
-HELD_IDS = 8_000_000
+HELD_IDS = 4_000_000
 #: A space before anything but white space always starts a new token, and so does a line feed between others.
 _SPLIT, _RUN = re.compile(r"\x20(?=\S)"), re.compile(r"\x20(?!\S)")
 _LINES = re.compile(r"(?<=\S)\n(?=\S)")

@@ -106,8 +106,8 @@ def fit_toxicity(
     key: str = "doc_id",
     text: str = "text",
     toxic: str = "toxic",
-    most_toxic: int = 8_000,
-    most_unlabelled: int = 16_000,
+    most_toxic: int = 6_000,
+    most_unlabelled: int = 12_000,
     prior: float | None = None,
 ) -> Classifier:
     """Train on a hash-chosen sample of at most ``most_toxic`` and ``most_unlabelled`` documents.
