@@ -15,7 +15,7 @@ from collections.abc import Iterator
 import numpy as np
 import pandas as pd
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 BUCKETS = 1 << 15
@@ -88,10 +88,12 @@ class Languages:
 
 
 def fit_languages(documents: DataFrame, *, key: str = "doc_id", text: str = "text", lang: str = "lang", most: int = 3_000) -> Languages:
-    """Learn each language from at most ``most`` labelled documents, chosen by a hash of their key."""
-    first = Window.partitionBy(lang).orderBy(F.xxhash64(F.col(key).cast("string"), F.lit(7)), key)
-    labelled = documents.where(F.col(key).isNotNull() & F.col(lang).isNotNull()).select(key, lang)
-    picked = labelled.withColumn("place", F.row_number().over(first)).where(F.col("place") <= most).select(key).distinct()
+    """Learn each language from about ``most`` labelled documents, or all if it has fewer, chosen by a hash of their key."""
+    labelled = documents.where(F.col(key).isNotNull() & F.col(lang).isNotNull())
+    rates = labelled.groupBy(F.col(lang).alias("of")).agg((F.lit(most) / F.count("*")).alias("rate"))
+    chance = F.shiftrightunsigned(F.xxhash64(F.col(key).cast("string"), F.lit(7)), 11) * F.lit(2.0**-53)
+    # a row per language, and the model holds them all anyway
+    picked = labelled.join(F.broadcast(rates), F.col(lang) == F.col("of")).where(chance < F.col("rate"))
 
     def counted(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         totals: dict[str, np.ndarray] = {}
@@ -103,8 +105,8 @@ def fit_languages(documents: DataFrame, *, key: str = "doc_id", text: str = "tex
             buckets = np.flatnonzero(counts)
             yield pd.DataFrame({"lang": name, "bucket": buckets, "n": counts[buckets]})
 
-    rows = documents.where(F.col(lang).isNotNull()).join(picked, key, "left_semi").select(lang, text)
-    sums = rows.mapInPandas(counted, "lang string, bucket int, n long").groupBy("lang", "bucket").agg(F.sum("n").alias("n")).toPandas()
+    counts_by_language = picked.select(lang, text).mapInPandas(counted, "lang string, bucket int, n long")
+    sums = counts_by_language.groupBy("lang", "bucket").agg(F.sum("n").alias("n")).toPandas()
     names = sorted(sums["lang"].unique())
     counts = np.zeros((len(names), BUCKETS))
     counts[np.searchsorted(names, sums["lang"]) if names else [], sums["bucket"]] = sums["n"]
@@ -126,5 +128,5 @@ def predict_mixture(documents: DataFrame, model: Languages, *, text: str = "text
     ranked = F.expr("array_max(transform(map_entries(languages), x -> struct(x.value AS share, x.key AS name)))")
     return documents.withColumn("languages", mixed(F.col(text))).withColumns({
         "lang_pred": F.coalesce(ranked["name"], F.lit(UNKNOWN)),
-        "score": F.coalesce(F.least(ranked["share"], F.lit(1.0)), F.lit(0.0)),
+        "score": F.least(F.coalesce(ranked["share"], F.lit(0.0)), F.lit(1.0)),
     })
