@@ -75,13 +75,8 @@ def metrics_on_spine(
     """Metrics placed on every period of a calendar, empty periods included with NULLs.
 
     ``spine`` has one ``date_day`` per day. Rows dated outside the calendar,
-    or undated, are left out. The fact is aggregated first and only its
-    in-calendar periods are kept, so the joined side is bounded by the
-    calendar's length and is broadcast.
+    or undated, are left out. The fact is aggregated before it meets the
+    calendar, so the join handles a row per period.
     """
     periods = spine.select(period("date_day", grain).alias(period_name)).distinct()
-    bounds = periods.agg(F.min(period_name).alias("lo"), F.max(period_name).alias("hi"))
-    key = period(time_col, grain)
-    in_calendar = fact.join(F.broadcast(bounds), key.between(F.col("lo"), F.col("hi")), "left_semi")
-    agg = metrics_by(in_calendar, [key.alias(period_name)], metrics)
-    return periods.join(F.broadcast(agg), period_name, "left")
+    return periods.join(metrics_by(fact, [period(time_col, grain).alias(period_name)], metrics), period_name, "left")

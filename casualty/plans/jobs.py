@@ -19,16 +19,19 @@ from casualty.operators.standardize import stage_feed
 from casualty.plans.suite import declared_row_checks, run_check_suite
 from casualty.sources.literals import literal_table
 from casualty.sources.lookups import Lookups
-from casualty.sources.tables import materialize, store_calendar, store_fact
+from casualty.sources.tables import read_fact, store_calendar, store_fact
+
+
+PUBLISHED_TABLE = "fct_gl_transactions"
 
 
 @dataclass(frozen=True)
 class FactRun:
-    """Outcome of one fact build: the fact, its check report and whether it was stored."""
+    """Outcome of one fact build: the fact, its check report, and whether it was published."""
 
     fact: DataFrame
     report: DataFrame
-    stored: bool
+    published: bool
     failed_errors: list[str]
 
 
@@ -38,37 +41,39 @@ def build_and_store_fact(
     config: RunConfig,
     lookups: Lookups,
     code_book: DataFrame,
-    fact_path: str,
+    folder: str,
     *,
     eval_points: DataFrame | None = None,
-    calendar_path: str | None = None,
+    published_table: str = PUBLISHED_TABLE,
 ) -> FactRun:
-    """Build a carrier's GL fact as of its evaluation date, check it and store it.
+    """Build a carrier's GL fact as of its evaluation date, store it, check it and publish it.
 
-    The check suite runs first (one scan of the feed) and its small report is
-    collected. The fact is written, replacing this submission's partitions,
-    only when no error-severity check failed; the daily calendar is stored
-    beside it. The report is returned either way.
+    ``folder`` holds the tables of all runs: ``built`` (every fact, also one
+    that fails checks), ``reports`` (the outcome of each check), ``calendar``
+    and ``published``. A run replaces what the same submission stored before.
+    The fact reaches ``published_table`` only when no error-severity check
+    failed; otherwise what was published stays.
     """
     staged = stage_feed(raw, config)
-    report = run_check_suite(checked_frame(staged, lookups), code_book, [config.carrier_code])
-    rows = report.collect()
-    report_df = literal_table(
+    fact = stages_from_staged(staged, lookups).fact
+    store_fact(spark, fact, f"{folder}/built", config)
+    rows = run_check_suite(checked_frame(staged, lookups), filter_gl_lines(staged), code_book, [config.carrier_code]).collect()
+    report = literal_table(
         spark, [tuple(r) for r in rows],
         "table_name string, check_name string, check_column string, severity string, failures bigint, "
         "status string",
     )
+    run = {"carrier_code": F.lit(config.carrier_code), "submission_id": F.lit(config.submission_id)}
+    report.withColumns(run).coalesce(1).write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(*run).parquet(f"{folder}/reports")
+    if eval_points is not None:
+        store_calendar(time_spine_for_run(eval_points, config.eval_date), f"{folder}/calendar", config.eval_date)
     failed = [
         f"{r.table_name}.{r.check_name}({r.check_column})" for r in rows
         if r.severity == "error" and r.failures > 0
     ]
-    fact = stages_from_staged(staged, lookups).fact
-    if failed:
-        return FactRun(fact, report_df, False, failed)
-    store_fact(spark, fact, fact_path, config)
-    if calendar_path is not None and eval_points is not None:
-        store_calendar(time_spine_for_run(eval_points, config.eval_date), calendar_path, config.eval_date)
-    return FactRun(fact, report_df, True, failed)
+    if not failed:
+        store_fact(spark, read_fact(spark, f"{folder}/built"), f"{folder}/published", config, table=published_table)
+    return FactRun(fact, report, not failed, failed)
 
 
 def upsert_submission(spark: SparkSession, raw: DataFrame, config: RunConfig, lookups: Lookups,
@@ -113,27 +118,28 @@ def publish_stage_views(stages: Stages) -> DataFrame:
 
 
 def store_check_failures(checked: DataFrame, carriers: Sequence[str], report: DataFrame, path: str) -> DataFrame:
-    """Store the offending rows of each failing row-level check, one folder per check.
+    """Store what each failing check found, one folder per check.
 
-    One pass over ``checked`` writes every failing check's rows, partitioned
-    by check; ``path``/check=<table.check.column> is that check's own table.
-    Returns the stored checks with their row counts.
+    For checks on rows, ``path``/rows/check=<table.check.column> holds the
+    offending rows, written in one pass over ``checked``. Checks on totals or
+    on the code book have no offending rows in it; ``path``/results/check=<...>
+    holds their report row. Returns the stored checks with their row counts.
     """
-    checks: list[Check] = declared_row_checks(carriers)
-    failing = {
-        (r.table_name, r.check_name, r.check_column)
-        for r in report.where(F.col("failures") > 0).select("table_name", "check_name", "check_column").collect()
-    }
-    chosen = [c for c in checks if (c.table, c.name, c.column) in failing]
-    if not chosen:
-        return literal_table(checked.sparkSession, [], "check string, rows_stored bigint")
-    tags = ", ".join(f"CASE WHEN {c.condition()} THEN '{c.table}.{c.name}.{c.column or 'row'}' END" for c in chosen)
-    stored = checked.withColumn("check", F.expr(f"explode(array_compact(array({tags})))"))
-    stored.write.mode("append").partitionBy("check").parquet(path)
-    return (
-        checked.sparkSession.read.parquet(path)
-        .groupBy("check").agg(F.count(F.lit(1)).alias("rows_stored"))
-    )
+    spark = checked.sparkSession
+    checks = {f"{c.table}.{c.name}.{c.column or 'row'}": c for c in declared_row_checks(carriers)}
+    failed = report.where("failures > 0").withColumn("check", F.expr("concat_ws('.', table_name, check_name, coalesce(check_column, 'row'))"))
+    names = {r["check"] for r in failed.select("check").collect()}
+    counts = literal_table(spark, [], "check string, rows_stored bigint")
+    if chosen := {n: c for n, c in checks.items() if n in names}:
+        tags = ", ".join(f"CASE WHEN {c.condition()} THEN '{n}' END" for n, c in chosen.items())
+        rows = checked.withColumn("check", F.expr(f"explode(array_compact(array({tags})))"))
+        rows.write.mode("append").partitionBy("check").parquet(f"{path}/rows")
+        counts = counts.unionByName(spark.read.parquet(f"{path}/rows").groupBy("check").agg(F.count("*").alias("rows_stored")))
+    if names - set(checks):
+        results = failed.where(~F.col("check").isin(*checks))
+        results.write.mode("append").partitionBy("check").parquet(f"{path}/results")
+        counts = counts.unionByName(spark.read.parquet(f"{path}/results").groupBy("check").agg(F.count("*").alias("rows_stored")))
+    return counts
 
 
 def earned_premium_development(
@@ -146,8 +152,6 @@ def earned_premium_development(
     Equal to building each carrier's fact at each of its evaluation dates and
     summing, without doing so:
 
-    * rows are reduced to distinct (carrier, sub, cov, written premium,
-      effective and expiry date) groups with their row counts;
     * row counts, written premium and which rows have an earned premium at
       all do not depend on the date, so they are summed once per (carrier,
       sub, cov) and joined to the carrier's evaluation dates;
@@ -156,12 +160,10 @@ def earned_premium_development(
       day they become fully earned, then added to every later evaluation
       date (a join of two small tables);
     * only evaluation dates inside a group's term compute the pro-rata
-      premium, rounded per row and multiplied by the row count.
+      premium, row by row.
 
-    The groups are computed once and materialized (they are far smaller than
-    the feeds), so the three branches read them without scanning the feeds
-    again. Evaluation dates are a small calendar of submissions; Spark
-    broadcasts them when their measured size allows.
+    All three parts are summed straight to a subline, trigger and date, before
+    any shuffle.
     """
     parts = []
     for raw, cfg in feeds:
@@ -172,27 +174,22 @@ def earned_premium_development(
     for p in parts[1:]:
         rows = rows.unionByName(p)
     keys = ["carrier_code", "sub", "cov"]
-    grouped = materialize(
-        rows.groupBy(*keys, "wprem", "policy_eff_date", "policy_exp_date").agg(
-            F.count(F.lit(1)).alias("n")
-        ).withColumns({
-            "earns": F.expr("wprem IS NOT NULL AND policy_eff_date IS NOT NULL AND policy_exp_date IS NOT NULL"),
-            "full_from": F.expr("date_add(policy_eff_date, greatest(1, datediff(policy_exp_date, policy_eff_date)))"),
-        }),
-        "premium-development-groups",
-    )
+    rows = rows.withColumns({
+        "earns": F.expr("wprem IS NOT NULL AND policy_eff_date IS NOT NULL AND policy_exp_date IS NOT NULL"),
+        "full_from": F.expr("date_add(policy_eff_date, greatest(1, datediff(policy_exp_date, policy_eff_date)))"),
+    })
     dates = eval_points.select("carrier_code", "eval_date").distinct()
 
-    totals = grouped.groupBy(*keys).agg(
-        F.sum("n").alias("transaction_count"),
-        F.sum(F.col("wprem") * F.col("n")).alias("written_premium"),
-        F.sum(F.when(F.col("earns"), F.col("n"))).alias("earning_rows"),
+    totals = rows.groupBy(*keys).agg(
+        F.count("*").alias("transaction_count"),
+        F.sum("wprem").alias("written_premium"),
+        F.count_if("earns").alias("earning_rows"),
     ).join(dates, "carrier_code")
 
     full = (
-        grouped.where("earns")
+        rows.where("earns")
         .groupBy(*keys, "full_from")
-        .agg(F.sum(F.col("wprem") * F.col("n")).cast("decimal(38,3)").alias("earned"))
+        .agg(F.sum("wprem").cast("decimal(38,3)").alias("earned"))
         .join(dates, "carrier_code")
         .where(F.col("eval_date") >= F.col("full_from"))
         .groupBy(*keys, "eval_date")
@@ -201,12 +198,12 @@ def earned_premium_development(
     in_term = F.col("eval_date") > F.col("policy_eff_date")
     prem = earned_premium("wprem", "policy_eff_date", "policy_exp_date", "eval_date")
     partial = (
-        grouped.where("earns")
-        .join(dates, (grouped["carrier_code"] == dates["carrier_code"]) & in_term
+        rows.where("earns")
+        .join(dates, (rows["carrier_code"] == dates["carrier_code"]) & in_term
               & (F.col("eval_date") < F.col("full_from")))
         .drop(dates["carrier_code"])
         .groupBy(*keys, "eval_date")
-        .agg(F.sum(prem * F.col("n")).alias("earned"))
+        .agg(F.sum(prem).alias("earned"))
     )
     earned = full.unionByName(partial).groupBy(*keys, "eval_date").agg(F.sum("earned").alias("earned"))
     return totals.join(earned, [*keys, "eval_date"], "left").select(

@@ -45,7 +45,13 @@ from casualty.sources.lookups import (
     load_lookups as load_code_book,
     validate_code_book as validate_book,
 )
-from casualty.sources.tables import new_run_folder, read_fact, read_fact_partition as read_partition, store_fact
+from casualty.sources.tables import (
+    new_run_folder,
+    read_fact,
+    read_fact_partition as read_partition,
+    shared_root,
+    store_fact,
+)
 
 MAIN = RunConfig("CARRIER_B", dt.date(2025, 12, 31))
 ALT = RunConfig("CARRIER_A", dt.date(2025, 12, 31))
@@ -56,18 +62,12 @@ def table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{folder}/{name}.parquet")
 
 
-def _cores(spark: SparkSession) -> int:
-    return spark.sparkContext.defaultParallelism
-
-
 def main_feed(spark: SparkSession, folder: str) -> DataFrame:
-    return read_raw_feed(spark, f"{folder}/gl_feed.parquet", min_partitions=_cores(spark))
+    return read_raw_feed(spark, f"{folder}/gl_feed.parquet")
 
 
 def alt_feed(spark: SparkSession, folder: str) -> DataFrame:
-    return read_raw_feed(
-        spark, f"{folder}/gl_feed_alt.parquet", layout=ALT_CARRIER_LAYOUT, min_partitions=_cores(spark)
-    )
+    return read_raw_feed(spark, f"{folder}/gl_feed_alt.parquet", layout=ALT_CARRIER_LAYOUT)
 
 
 def main_stages(spark: SparkSession, folder: str, config: RunConfig = MAIN) -> Stages:
@@ -190,23 +190,21 @@ def qc_flag_counts(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def build_gl_fact(spark: SparkSession, folder: str) -> DataFrame:
-    """Build, check and (when no error check fails) store the fact; returns the fact."""
-    out = new_run_folder(spark, "gl-fact")
+    """Build, check and store the fact, publish it if no error check fails, and return it."""
+    return _run_fact(spark, folder, MAIN)
+
+
+def _run_fact(spark: SparkSession, folder: str, config: RunConfig) -> DataFrame:
     run = jobs.build_and_store_fact(
-        spark, main_feed(spark, folder), MAIN, Lookups.defaults(spark), default_code_book(spark),
-        f"{out}/fact", eval_points=table(spark, folder, "eval_points"), calendar_path=f"{out}/calendar",
+        spark, main_feed(spark, folder), config, Lookups.defaults(spark), default_code_book(spark),
+        f"{shared_root(spark)}/gl-fact", eval_points=table(spark, folder, "eval_points"),
     )
     return run.fact
 
 
 def build_gl_fact_as_of(spark: SparkSession, folder: str) -> DataFrame:
     """The fact rebuilt as of 2026-03-31."""
-    out = new_run_folder(spark, "gl-fact")
-    run = jobs.build_and_store_fact(
-        spark, main_feed(spark, folder), LATER, Lookups.defaults(spark), default_code_book(spark),
-        f"{out}/fact", eval_points=table(spark, folder, "eval_points"), calendar_path=f"{out}/calendar",
-    )
-    return run.fact
+    return _run_fact(spark, folder, LATER)
 
 
 def union_carriers_fact(spark: SparkSession, folder: str) -> DataFrame:
@@ -318,14 +316,14 @@ def check_earned_not_above_written(spark: SparkSession, folder: str) -> DataFram
 
 
 def run_check_suite(spark: SparkSession, folder: str) -> DataFrame:
-    """Every declared check of the run, one row each, from one scan of the feed."""
-    return check_suite(main_checked(spark, folder), default_code_book(spark), [MAIN.carrier_code])
+    """Every declared check of the run, one row each."""
+    return check_suite(main_checked(spark, folder), main_stages(spark, folder).filtered, default_code_book(spark), [MAIN.carrier_code])
 
 
 def store_check_failures(spark: SparkSession, folder: str) -> DataFrame:
     """Offending rows of each failing row-level check, stored one folder per check."""
     checked = main_checked(spark, folder)
-    report = check_suite(checked, default_code_book(spark), [MAIN.carrier_code])
+    report = check_suite(checked, main_stages(spark, folder).filtered, default_code_book(spark), [MAIN.carrier_code])
     path = f"{new_run_folder(spark, 'check-failures')}/rows"
     return jobs.store_check_failures(checked, [MAIN.carrier_code], report, path)
 

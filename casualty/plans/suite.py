@@ -110,7 +110,6 @@ def _measures() -> list[Check]:
     gl = "is_gl"
     claim = "is_gl AND claim_id IS NOT NULL"
     return [
-        amount("measure", "src_wprem", "coalesce(wprem, 0)", scope=gl),
         amount("measure", "mart_wprem", "coalesce(wprem, 0)", scope=gl),
         amount("measure", "total_prem", "coalesce(prem, 0)", scope=gl),
         amount("measure", "total_inc", "coalesce(tl_inc_indem, 0)", scope=gl),
@@ -130,6 +129,7 @@ REPORT_COLUMNS = ("table_name", "check_name", "check_column", "severity", "failu
 
 def run_check_suite(
     checked: DataFrame,
+    source: DataFrame,
     code_book: DataFrame,
     carriers: Sequence[str],
     *,
@@ -139,12 +139,18 @@ def run_check_suite(
 ) -> DataFrame:
     """Every declared check of a run, one report row each.
 
-    ``checked`` is the run's ``checked_frame``; ``code_book`` the long lookup
+    ``checked`` is the run's ``checked_frame``; ``source`` its GL rows before any
+    lookup, whose written premium the fact must reconcile with; ``code_book`` the long lookup
     table the run uses. Columns: table_name, check_name, check_column,
     severity, failures, status ('pass' or the severity).
     """
     row_checks = declared_row_checks(carriers)
     results = evaluate_checks(checked, row_checks + _measures())
+    written = source.agg(F.coalesce(F.sum("wprem"), F.lit(0)).alias("total")).selectExpr(
+        "-1 AS check_no", "'measure' AS table_name", "'src_wprem' AS check_name", "CAST(NULL AS STRING) AS check_column",
+        "'info' AS severity", "0L AS failures", "CAST(total AS DECIMAL(38,3)) AS total", "'pass' AS status",
+    )
+    results = results.unionByName(written)
     # One row holding every check's result (a list bounded by the number of
     # declared checks), so the feed is aggregated once for both the declared
     # rows and the totals behind the hand-written checks.

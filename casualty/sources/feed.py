@@ -8,6 +8,7 @@ layout: a map from its names to the canonical raw names.
 from __future__ import annotations
 
 from collections.abc import Mapping
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
@@ -55,9 +56,12 @@ def _typed(source: str, declared: str, stored: T.DataType, name: str) -> str:
     if isinstance(stored, T.StringType) and not isinstance(target, T.StringType):
         source = f"CASE WHEN trim({source}) NOT IN ('', 'NULL') THEN trim({source}) END"
     cast = f"try_cast({source} AS {declared})"
+    unfit = f"{cast} IS NULL"
+    if isinstance(target, T.DecimalType):  # a cast would round further decimals away
+        unfit += f" OR CAST({source} AS STRING) RLIKE '[.][0-9]{{{target.scale}}}[0-9]*[1-9]'"
     message = f"'value does not fit {declared} in column {name}: '"
     return (
-        f"CASE WHEN {source} IS NOT NULL AND {cast} IS NULL "
+        f"CASE WHEN {source} IS NOT NULL AND ({unfit}) "
         f"THEN raise_error(concat({message}, CAST({source} AS STRING))) ELSE {cast} END"
     )
 
@@ -86,6 +90,21 @@ def bind_layout(
     return df.selectExpr(*cols)
 
 
+def _read_delimited(spark: SparkSession, source: str, layout: Mapping[str, str] | None, landing_columns: bool) -> DataFrame:
+    """Delimited files, those with the same header read together and all combined by name."""
+    reader = (
+        spark.read.option("header", True).option("inferSchema", False).option("enforceSchema", False)
+        .option("mode", "FAILFAST").option("escape", '"')
+    )
+    by_header: dict[tuple[str, ...], list[str]] = {}
+    for file in spark.read.text(source).inputFiles():
+        by_header.setdefault(tuple(reader.csv(file).columns), []).append(file)
+    if not by_header:
+        raise ValueError(f"no delimited files in {source!r}")
+    parts = [bind_layout(reader.csv(files), layout, landing_columns=landing_columns) for files in by_header.values()]
+    return reduce(DataFrame.unionByName, parts)
+
+
 def read_feed(
     spark: SparkSession,
     source: str,
@@ -93,33 +112,20 @@ def read_feed(
     fmt: str = "parquet",
     layout: Mapping[str, str] | None = None,
     landing_columns: bool = False,
-    min_partitions: int | None = None,
 ) -> DataFrame:
     """Read a raw feed from files or a catalog table, bound by column name.
 
     ``fmt`` is ``parquet``, ``csv`` (delimited with a header row; every field
     read as text, then cast) or ``table`` (``source`` is a catalog table name).
-    Values are unchanged, including the text ``NULL`` in text columns.
-
-    ``min_partitions``: a feed stored as fewer splits than this (a small
-    extract written as one row group, say) is spread round-robin over that
-    many tasks, so the row-by-row standardization uses every core. A feed
-    that already has enough splits, as any large one does, is left as read.
+    Values are unchanged, including the text ``NULL`` in text columns. Each
+    delimited file may have its own column order.
     """
     if fmt == "table":
         df = spark.table(source)
     elif fmt == "csv":
-        df = (
-            spark.read.option("header", True)
-            .option("inferSchema", False)
-            .option("mode", "FAILFAST")
-            .option("escape", '"')
-            .csv(source)
-        )
+        return _read_delimited(spark, source, layout, landing_columns)
     elif fmt == "parquet":
         df = spark.read.parquet(source)
     else:
         raise ValueError(f"unknown feed format {fmt!r}")
-    if min_partitions and df.rdd.getNumPartitions() < min_partitions:
-        df = df.repartition(min_partitions)
     return bind_layout(df, layout, landing_columns=landing_columns)

@@ -10,7 +10,9 @@ from __future__ import annotations
 
 import hashlib
 import uuid
+from urllib.parse import unquote
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -59,39 +61,56 @@ def _quote(text: str) -> str:
 def fact_table(spark: SparkSession, path: str, name: str | None = None) -> str:
     """Register the stored fact at ``path`` as a catalog table and return its name.
 
-    The table carries its own overwrite mode (static), so replacing a
-    submission never depends on, or changes, the session's settings.
+    The table carries its own overwrite mode (dynamic: partitions are replaced
+    when the write commits), whatever the session's settings.
     """
     name = name or "gl_fact_" + hashlib.sha1(path.encode()).hexdigest()[:16]
     spark.sql(
         f"CREATE TABLE IF NOT EXISTS {name} ({ddl(FACT_COLUMNS)}) USING parquet "
-        f"OPTIONS (partitionOverwriteMode 'static') "
+        f"OPTIONS (partitionOverwriteMode 'dynamic') "
         f"PARTITIONED BY ({', '.join(FACT_PARTITIONS)}) LOCATION {_quote(path)}"
     )
     return name
 
 
+def _stored_files(spark: SparkSession, path: str, config: RunConfig) -> set[str]:
+    """A submission's stored files; none where nothing is stored yet."""
+    try:
+        files = spark.read.schema(FACT_SCHEMA).parquet(path).inputFiles()
+    except AnalysisException as error:
+        if error.getCondition() == "PATH_NOT_FOUND":
+            return set()
+        raise
+    own = f"/carrier_code={config.carrier_code}/submission_id={config.submission_id}/"
+    return {name for file in files if own in (name := unquote(file))}
+
+
 def store_fact(
     spark: SparkSession, fact: DataFrame, path: str, config: RunConfig, *, table: str | None = None
 ) -> str:
     """Replace one submission's rows in the stored fact at ``path``; returns the table name.
 
     Only ``fact``'s rows of ``config``'s carrier and submission are written.
-    All of that submission's existing partitions are replaced, whatever
-    years they hold; other submissions stay as they are. ``table`` names the
+    The new years replace the old ones when the write commits, so a run that
+    fails leaves the stored rows as they were; then years that the new run no
+    longer has are emptied. Other submissions stay as they are. ``table`` names the
     catalog table over ``path`` (derived from the path by default).
     """
     table = fact_table(spark, path, table)
     view = f"__fact_run_{uuid.uuid4().hex[:12]}"
     fact.createOrReplaceTempView(view)
     body = [n for n in FACT_ORDER if n not in FACT_PARTITIONS]
-    with_year = ", ".join(f"`{c}`" for c in body + ["year"])
+    columns = ", ".join(f"`{c}`" for c in body)
+    run = f"carrier_code = {_quote(config.carrier_code)}, submission_id = {_quote(config.submission_id)}"
+    before = _stored_files(spark, path, config)
     try:
         spark.sql(
-            f"INSERT OVERWRITE TABLE {table} PARTITION (carrier_code = {_quote(config.carrier_code)}, "
-            f"submission_id = {_quote(config.submission_id)}, year) SELECT {with_year} FROM {view} "
+            f"INSERT OVERWRITE TABLE {table} PARTITION ({run}, year) SELECT /*+ REBALANCE(`year`) */ {columns}, `year` FROM {view} "
             f"WHERE carrier_code = {_quote(config.carrier_code)} AND submission_id = {_quote(config.submission_id)}"
         )
+        nothing = spark.createDataFrame([], fact.select(*body).schema)
+        for year in {file.rpartition("/")[0] for file in before & _stored_files(spark, path, config)}:
+            nothing.write.mode("overwrite").option("partitionOverwriteMode", "static").parquet(year)
     finally:
         spark.catalog.dropTempView(view)
     return table

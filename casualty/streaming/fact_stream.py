@@ -51,7 +51,8 @@ def start_fact_stream(
     schema = source_schema or (LANDED_SCHEMA if layout is None else None)
     if schema is None:
         raise ValueError("source_schema is required with a layout")
-    reader = spark.readStream.schema(schema)
+    # a file may land with an old modification time, such as one copied from an archive; none is ever too old
+    reader = spark.readStream.schema(schema).option("maxFileAge", "36500d")
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
     raw = bind_layout(reader.parquet(landing_dir), layout)

@@ -149,6 +149,7 @@ def test_suite_agrees_with_single_checks(spark, data_dir, folder):
 @pytest.mark.parametrize("paid,warns", [("4000.0", False), ("4000.6", True)])
 def test_suite_loss_ratio_boundary(spark, paid, warns):
     from casualty.config import RunConfig
+    from casualty.operators.enrich import filter_gl_lines
     from casualty.operators.fact import checked_frame
     from casualty.operators.standardize import stage_feed
     from casualty.plans.suite import run_check_suite
@@ -158,8 +159,9 @@ def test_suite_loss_ratio_boundary(spark, paid, warns):
     dates = {"eff_dt": "2024-01-01", "exp_dt": "2025-01-01", "wrt_prem": 1000}
     rows = [variant(POLICY, **dates),
             variant(CLAIM, **dates, pd_indem=Decimal(paid), case_rsv=Decimal("0"), recovery_amt=Decimal("0"))]
-    checked = checked_frame(stage_feed(raw_feed(spark, rows), RunConfig()), Lookups.defaults(spark))
-    report = {r.check_name: r for r in run_check_suite(checked, default_code_book(spark), ["CARRIER_B"]).collect()
+    staged = stage_feed(raw_feed(spark, rows), RunConfig())
+    checked = checked_frame(staged, Lookups.defaults(spark))
+    report = {r.check_name: r for r in run_check_suite(checked, filter_gl_lines(staged), default_code_book(spark), ["CARRIER_B"]).collect()
               if r.table_name == "fact"}
     # Earned 2 x 1000 (the claim row repeats the premium); incurred 4000 gives exactly 2.0.
     assert report["loss_ratio_in_bounds"].failures == (1 if warns else 0)

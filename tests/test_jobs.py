@@ -8,6 +8,7 @@ import os
 from pyspark.sql import functions as F
 
 from casualty.config import RunConfig
+from casualty.operators.enrich import filter_gl_lines
 from casualty.operators.fact import build_stages, checked_frame
 from casualty.operators.standardize import stage_feed
 from casualty.plans import jobs
@@ -27,27 +28,39 @@ def test_clean_feed_is_checked_and_stored(spark):
     raw = raw_feed(spark, [variant(POLICY), variant(CLAIM), variant(CLAIM, claim_nbr="C2", pol_nbr="P2")])
     out = new_run_folder(spark, "test-build")
     run = jobs.build_and_store_fact(
-        spark, raw, RunConfig(), Lookups.defaults(spark), default_code_book(spark), f"{out}/fact",
-        eval_points=_points(spark), calendar_path=f"{out}/calendar",
+        spark, raw, RunConfig(), Lookups.defaults(spark), default_code_book(spark), out,
+        eval_points=_points(spark), published_table="published_clean",
     )
-    assert run.stored and run.failed_errors == []
+    assert run.published and run.failed_errors == []
     assert run.report.count() == 68
-    stored = [tuple(r) for r in read_fact(spark, f"{out}/fact").collect()]
+    stored = [tuple(r) for r in read_fact(spark, f"{out}/published").collect()]
     assert not differences(stored, [tuple(r) for r in run.fact.collect()])
     assert spark.read.parquet(f"{out}/calendar").count() == 3684
 
 
-def test_error_checks_block_the_store(spark):
+def test_error_checks_block_publishing_only(spark):
     # Negative written premium breaks the fact's earned-versus-written error check.
     raw = raw_feed(spark, [variant(POLICY, wrt_prem=-1000, eff_dt="2024-01-01", exp_dt="2025-01-01")])
     out = new_run_folder(spark, "test-build")
     run = jobs.build_and_store_fact(
-        spark, raw, RunConfig(), Lookups.defaults(spark), default_code_book(spark), f"{out}/fact",
+        spark, raw, RunConfig(), Lookups.defaults(spark), default_code_book(spark), out,
     )
-    assert not run.stored
+    assert not run.published
     assert "fact.expression(prem)" in run.failed_errors
-    assert not os.path.exists(f"{out}/fact")
-    assert run.fact.count() == 1
+    assert not os.path.exists(f"{out}/published")
+    assert run.fact.count() == read_fact(spark, f"{out}/built").count() == 1
+    assert spark.read.parquet(f"{out}/reports").count() == 68
+
+
+def test_rows_doubled_by_an_overlapping_band_are_not_published(spark):
+    book = default_code_book(spark)
+    first = book.where("code_set = 'policy_size' AND band_min IS NOT NULL").orderBy("band_min").limit(1)
+    wide = book.join(first.select("code"), "code", "left_anti").unionByName(first.withColumn("band_max", F.lit(None).cast("long")))
+    raw = raw_feed(spark, [variant(POLICY, wrt_prem=50_000), variant(CLAIM, wrt_prem=60_000)])
+    out = new_run_folder(spark, "test-build")
+    run = jobs.build_and_store_fact(spark, raw, RunConfig(), Lookups(wide, wide.count()), wide, out)
+    assert run.fact.count() > 2
+    assert any("premium_reconciliation" in f for f in run.failed_errors) and not run.published
 
 
 def test_stage_views_are_queryable(spark, data_dir):
@@ -65,14 +78,18 @@ def test_failing_checks_store_their_rows(spark, data_dir):
     from casualty.sources.feed import read_feed
 
     raw = read_feed(spark, str(data_dir / "sf0.001" / "gl_feed.parquet"))
-    checked = checked_frame(stage_feed(raw, RunConfig()), Lookups.defaults(spark))
-    report = run_check_suite(checked, default_code_book(spark), ["CARRIER_B"])
+    staged = stage_feed(raw, RunConfig())
+    checked = checked_frame(staged, Lookups.defaults(spark))
+    report = run_check_suite(checked, filter_gl_lines(staged), default_code_book(spark), ["CARRIER_B"])
     path = f"{new_run_folder(spark, 'test-failures')}/rows"
     stored = {r.check: r.rows_stored for r in jobs.store_check_failures(checked, ["CARRIER_B"], report, path).collect()}
     missing_dates = checked.where(F.col("policy_eff_date").isNull()).count()
     assert stored["staged.not_null.policy_eff_date"] == missing_dates
     failing_rows = {(r.table_name, r.check_name) for r in report.where("failures > 0").collect()}
     assert ("fact", "orphan_claims") in failing_rows and "fact.orphan_claims.row" in stored
+    totals = {"loss_ratio_in_bounds", "negative_incurred_share", "premium_reconciliation"}
+    for r in report.where("failures > 0").collect():
+        assert r.check_name not in totals or stored[f"{r.table_name}.{r.check_name}.{r.check_column}"] == 1
     # Every failing row-count check stored exactly its offending rows.
     for r in report.where("failures > 0 AND check_name IN ('not_null', 'expression', 'orphan_claims')").collect():
         assert stored[f"{r.table_name}.{r.check_name}.{r.check_column or 'row'}"] == r.failures

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import datetime as dt
 
+import pytest
 from pyspark.sql import functions as F
 
 from casualty.config import RunConfig
@@ -60,3 +61,14 @@ def test_partition_read(spark, data_dir):
     assert part.columns == fact.columns
     assert not differences([tuple(r) for r in part.collect()],
                            [tuple(r) for r in fact.where(F.col("year") == 2024).collect()])
+
+
+def test_failed_rerun_leaves_the_stored_rows(spark, data_dir):
+    path = f"{new_run_folder(spark, 'test-fact')}/fact"
+    config = RunConfig()
+    fact = _fact(spark, data_dir, config)
+    store_fact(spark, fact, path, config)
+    failing = fact.withColumn("top", F.raise_error(F.lit("made-up failure of this test")).cast("string"))
+    with pytest.raises(Exception, match="made-up failure"):
+        store_fact(spark, failing, path, config)
+    assert read_fact(spark, path).count() == fact.count()

@@ -3,6 +3,9 @@
 from __future__ import annotations
 
 import datetime as dt
+import glob
+import os
+import time
 
 from pyspark.sql import functions as F
 
@@ -33,3 +36,17 @@ def test_stream_matches_batch_after_restarts(spark, data_dir):
     batch = [tuple(r) for r in build_stages(read_feed(spark, source), config, lookups).fact.collect()]
     assert len(streamed) == len(batch)
     assert not differences(streamed, batch)
+
+
+def test_files_with_old_modification_times_are_read(spark, data_dir):
+    run = new_run_folder(spark, "test-late")
+    landing, sink, checkpoint = f"{run}/landing", f"{run}/fact", f"{run}/checkpoint"
+    feed = spark.read.parquet(str(data_dir / "sf0.001" / "gl_feed.parquet")).limit(200)
+    for days in (0, 30, 0):
+        known = set(glob.glob(f"{landing}/*.parquet"))
+        feed.coalesce(1).write.mode("append").parquet(landing)
+        for file in set(glob.glob(f"{landing}/*.parquet")) - known:
+            os.utime(file, (time.time() - days * 86_400,) * 2)
+        start_fact_stream(spark, landing, sink, checkpoint, RunConfig(), Lookups.defaults(spark)).awaitTermination()
+    per_file = build_stages(feed, RunConfig(), Lookups.defaults(spark)).fact.count()
+    assert read_fact(spark, sink).count() == 3 * per_file > 0
