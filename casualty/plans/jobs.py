@@ -12,7 +12,6 @@ from pyspark.sql import functions as F
 from casualty.config import GL_ASL_CODES, RunConfig
 from casualty.functions.money import earned_premium
 from casualty.operators.calendar import time_spine_for_run
-from casualty.operators.checks import Check
 from casualty.operators.enrich import add_coverage, add_subline, filter_gl_lines
 from casualty.operators.fact import Stages, checked_frame, stages_from_staged
 from casualty.operators.standardize import stage_feed
