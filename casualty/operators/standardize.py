@@ -7,7 +7,7 @@ selected, so a columnar scan never reads them.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Collection, Sequence
 
 from pyspark.sql import DataFrame
 
@@ -38,9 +38,10 @@ def stamp_submission(config: RunConfig) -> dict[str, str]:
     }
 
 
-def select_identifiers() -> dict[str, str]:
-    """Policy and claim numbers as ``policy_id`` and ``claim_id`` (the text NULL
-    is no claim), and the typed NULL location and claimant placeholders.
+def select_identifiers(columns: Collection[str] = ()) -> dict[str, str]:
+    """Policy, claim, location and claimant numbers as ids; the text NULL is no id.
+
+    Location and claimant are NULL unless the feed's ``columns`` include them.
 
     Insured name, address and city, and the carrier's own earned figure, are
     never selected.
@@ -48,8 +49,8 @@ def select_identifiers() -> dict[str, str]:
     return {
         "policy_id": "pol_nbr",
         "claim_id": null_sentinel_sql("claim_nbr"),
-        "location_id": "CAST(NULL AS STRING)",
-        "claimant_id": "CAST(NULL AS STRING)",
+        "location_id": null_sentinel_sql("loc_nbr") if "loc_nbr" in columns else "NULL",
+        "claimant_id": null_sentinel_sql("clmt_nbr") if "clmt_nbr" in columns else "NULL",
     }
 
 
@@ -116,7 +117,7 @@ def stage_feed(
     """
     exprs = {
         **stamp_submission(config),
-        **select_identifiers(),
+        **select_identifiers(raw.columns),
         **clean_codes(),
         **parse_policy_dates(policy_date_layouts),
         **parse_loss_dates(loss_date_layouts),

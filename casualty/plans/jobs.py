@@ -15,10 +15,10 @@ from casualty.operators.calendar import time_spine_for_run
 from casualty.operators.enrich import add_coverage, add_subline, filter_gl_lines
 from casualty.operators.fact import Stages, checked_frame, stages_from_staged
 from casualty.operators.standardize import stage_feed
-from casualty.plans.suite import declared_row_checks, run_check_suite
+from casualty.plans.suite import LOSS_RATIO, NEGATIVE_SHARE, ORPHANS, RECONCILIATION, declared_row_checks, run_check_suite
 from casualty.sources.literals import literal_table
 from casualty.sources.lookups import Lookups
-from casualty.sources.tables import read_fact, store_calendar, store_fact
+from casualty.sources.tables import materialize, read_fact, store_calendar, store_fact
 
 
 PUBLISHED_TABLE = "fct_gl_transactions"
@@ -141,6 +141,43 @@ def store_check_failures(checked: DataFrame, carriers: Sequence[str], report: Da
     return counts
 
 
+#: Checks on the whole fact -> the names of the single checks that return their rows.
+_SINGLE_CHECKS = {
+    RECONCILIATION[0]: "reconcile_premium",
+    LOSS_RATIO[0]: "check_loss_ratio",
+    NEGATIVE_SHARE[0]: "check_negative_incurred",
+    ORPHANS[0]: "check_orphan_claims",
+}
+
+
+def check_carriers(
+    feeds: Sequence[tuple[DataFrame, RunConfig]], lookups: Lookups, code_book: DataFrame, folder: str
+) -> DataFrame:
+    """Run the declared suite on each carrier's rows alone, and keep reports and failures for review.
+
+    ``folder``/reports holds one row per carrier and check, also when checks
+    fail; ``folder``/failures/<carrier> what each failing check found.
+    Returns the report.
+    """
+    spark = code_book.sparkSession
+    carriers = sorted({config.carrier_code for _, config in feeds})
+    for raw, config in feeds:
+        staged = stage_feed(raw, config)
+        checked = checked_frame(staged, lookups)
+        report = materialize(run_check_suite(checked, filter_gl_lines(staged), code_book, carriers), "check-report")
+        store_check_failures(checked, carriers, report, f"{folder}/failures/{config.carrier_code}")
+        on_lookups = F.col("table_name").startswith("lookup:")
+        on_fact = F.col("check_name").isin(*_SINGLE_CHECKS)
+        report.coalesce(1).select(
+            F.lit(config.carrier_code).alias("carrier_code"),
+            F.when(on_lookups, "lookups").otherwise(F.col("table_name")).alias("stage"),
+            F.expr(f"CASE check_name {' '.join(f"WHEN '{a}' THEN '{b}'" for a, b in _SINGLE_CHECKS.items())} ELSE check_name END").alias("check_name"),
+            F.when(on_lookups, F.substring_index("table_name", ":", -1)).when(on_fact, "").otherwise(F.col("check_column")).alias("check_column"),
+            "failures", "severity", "status",
+        ).write.mode("append").parquet(f"{folder}/reports")
+    return spark.read.parquet(f"{folder}/reports")
+
+
 def earned_premium_development(
     feeds: Sequence[tuple[DataFrame, RunConfig]],
     eval_points: DataFrame,

@@ -1,11 +1,12 @@
 """Named queries over a folder of tables.
 
 Each query takes a Spark session and a folder holding the tables as Parquet
-(``<folder>/<table>.parquet``: ``gl_feed``, ``gl_feed_alt``, ``ref_codes``,
-``eval_points``) and returns a DataFrame. Unless a query says otherwise, the
+(``<folder>/<table>.parquet``: ``gl_feed``, ``gl_feed_alt``, ``gl_feed_sites``,
+``ref_codes``, ``eval_points``) and returns a DataFrame. Unless a query says otherwise, the
 run is carrier ``CARRIER_B`` (``gl_feed``) as of 2025-12-31 with the default
 lookups; the second carrier ``CARRIER_A`` lands ``gl_feed_alt`` in its own
-layout.
+layout, and the third, ``CARRIER_C``, adds location and claimant ids in
+``gl_feed_sites``.
 
 Queries that store tables write under a fresh folder of the session's
 shared root (``spark.checkpoint.dir``, else the warehouse folder).
@@ -31,12 +32,15 @@ from casualty.operators.checks import (
     offending_values,
     reconcile_premium as reconcile_premium_check,
 )
-from casualty.operators.fact import Stages, build_stages, build_union_fact, checked_frame
+from casualty.operators.development import loss_development, ultimate_claims
+from casualty.operators.fact import Stages, build_fact, build_stages, build_union_fact, checked_frame
 from casualty.operators.flags import QC_FLAG_NAMES
 from casualty.operators.metrics import metrics_by, metrics_on_spine, period
 from casualty.operators.standardize import stage_feed
 from casualty.plans import jobs
+from casualty.plans.feed_review import repeated_rows, trace_errors
 from casualty.plans.suite import fact_checks, gl_stage_checks, run_check_suite as check_suite, staged_checks
+from casualty.sources.export import export_submissions, read_submissions
 from casualty.sources.feed import ALT_CARRIER_LAYOUT, read_feed as read_raw_feed
 from casualty.sources.literals import literal_table
 from casualty.sources.lookups import (
@@ -55,6 +59,7 @@ from casualty.sources.tables import (
 
 MAIN = RunConfig("CARRIER_B", dt.date(2025, 12, 31))
 ALT = RunConfig("CARRIER_A", dt.date(2025, 12, 31))
+SITES = RunConfig("CARRIER_C", dt.date(2025, 12, 31))
 LATER = MAIN.as_of(dt.date(2026, 3, 31))
 
 
@@ -70,6 +75,15 @@ def alt_feed(spark: SparkSession, folder: str) -> DataFrame:
     return read_raw_feed(spark, f"{folder}/gl_feed_alt.parquet", layout=ALT_CARRIER_LAYOUT)
 
 
+def landed_feed(spark: SparkSession, folder: str) -> DataFrame:
+    return read_raw_feed(spark, f"{folder}/gl_feed.parquet", landing_columns=True)
+
+
+def sites_fact(spark: SparkSession, folder: str) -> DataFrame:
+    feed = read_raw_feed(spark, f"{folder}/gl_feed_sites.parquet", site_columns=True)
+    return build_fact(feed, SITES, Lookups.defaults(spark))
+
+
 def main_stages(spark: SparkSession, folder: str, config: RunConfig = MAIN) -> Stages:
     return build_stages(main_feed(spark, folder), config, Lookups.defaults(spark))
 
@@ -120,6 +134,16 @@ def stage_feed_alt(spark: SparkSession, folder: str) -> DataFrame:
     return stage_feed(alt_feed(spark, folder), ALT)
 
 
+def repeated_feed_rows(spark: SparkSession, folder: str) -> DataFrame:
+    """GL rows that the carrier sent more than once, and what the fact counts again because of them."""
+    return repeated_rows(landed_feed(spark, folder))
+
+
+def trace_feed_errors(spark: SparkSession, folder: str) -> DataFrame:
+    """Raw values that fail error checks, by landing file, for the carrier to correct and resend."""
+    return trace_errors(landed_feed(spark, folder))
+
+
 def filter_gl_lines(spark: SparkSession, folder: str) -> DataFrame:
     return main_stages(spark, folder).filtered
 
@@ -216,6 +240,13 @@ def union_carriers_fact(spark: SparkSession, folder: str) -> DataFrame:
     return read_fact(spark, path)
 
 
+def export_submission(spark: SparkSession, folder: str) -> DataFrame:
+    """Each carrier's submission exported as delimited files, and read back from them."""
+    path = f"{shared_root(spark)}/gl-fact-export"
+    export_submissions(union_fact(spark, folder), path)
+    return read_submissions(spark, path)
+
+
 def upsert_fact_by_submission(spark: SparkSession, folder: str) -> DataFrame:
     """Three runs into one table: 2025-12-31, 2026-03-31, then 2025-12-31 again."""
     path = f"{new_run_folder(spark, 'gl-fact-upsert')}/fact"
@@ -241,6 +272,16 @@ def earned_premium_development(spark: SparkSession, folder: str) -> DataFrame:
     return jobs.earned_premium_development(feeds, table(spark, folder, "eval_points"), Lookups.defaults(spark))
 
 
+def loss_development_by_eval_date(spark: SparkSession, folder: str) -> DataFrame:
+    """Incurred losses by subline at every carrier evaluation date, over claims reported by then."""
+    return loss_development(union_fact(spark, folder), table(spark, folder, "eval_points"))
+
+
+def project_ultimate_claims(spark: SparkSession, folder: str) -> DataFrame:
+    """How many claims each accident year will finally have, by subline."""
+    return ultimate_claims(main_fact(spark, folder), MAIN.eval_date.year)
+
+
 # --- lookups and calendar ---------------------------------------------------------------
 
 
@@ -320,6 +361,12 @@ def run_check_suite(spark: SparkSession, folder: str) -> DataFrame:
     return check_suite(main_checked(spark, folder), main_stages(spark, folder).filtered, default_code_book(spark), [MAIN.carrier_code])
 
 
+def check_suite_by_carrier(spark: SparkSession, folder: str) -> DataFrame:
+    """Every declared check for each of the two carriers; reports and failures are kept."""
+    feeds = [(main_feed(spark, folder), MAIN), (alt_feed(spark, folder), ALT)]
+    return jobs.check_carriers(feeds, Lookups.defaults(spark), default_code_book(spark), new_run_folder(spark, "carrier-checks"))
+
+
 def store_check_failures(spark: SparkSession, folder: str) -> DataFrame:
     """Offending rows of each failing row-level check, stored one folder per check."""
     checked = main_checked(spark, folder)
@@ -380,6 +427,14 @@ def metrics_by_claim(spark: SparkSession, folder: str) -> DataFrame:
     return metrics_by(main_fact(spark, folder), ["claim_id"])
 
 
+def metrics_by_location(spark: SparkSession, folder: str) -> DataFrame:
+    return metrics_by(sites_fact(spark, folder), ["location_id"])
+
+
+def metrics_by_claimant(spark: SparkSession, folder: str) -> DataFrame:
+    return metrics_by(sites_fact(spark, folder), ["claimant_id"])
+
+
 def metrics_by_eval_date(spark: SparkSession, folder: str) -> DataFrame:
     return metrics_by(main_fact(spark, folder), ["eval_date"])
 

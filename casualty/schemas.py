@@ -34,6 +34,9 @@ RAW_COLUMNS: list[tuple[str, str]] = [
 # Landing metadata that travels with each extract row.
 LANDING_COLUMNS: list[tuple[str, str]] = [("src_file", "string"), ("loaded_at", "timestamp")]
 
+# Insured location and claimant, which some carriers' feeds carry as well.
+SITE_COLUMNS: list[tuple[str, str]] = [("loc_nbr", "string"), ("clmt_nbr", "string")]
+
 # Personal data; never selected past the reader.
 PERSONAL_COLUMNS = ("insrd_name", "insrd_addr_1", "insrd_city")
 

@@ -13,7 +13,7 @@ from functools import reduce
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
-from casualty.schemas import LANDING_COLUMNS, RAW_COLUMNS, data_type
+from casualty.schemas import LANDING_COLUMNS, RAW_COLUMNS, SITE_COLUMNS, data_type
 
 # Second carrier's extract: its column name -> canonical raw column name.
 ALT_CARRIER_LAYOUT: dict[str, str] = {
@@ -71,16 +71,18 @@ def bind_layout(
     layout: Mapping[str, str] | None = None,
     *,
     landing_columns: bool = False,
+    site_columns: bool = False,
 ) -> DataFrame:
     """Select the 23 declared raw columns by name, in declared order, typed.
 
     ``layout`` maps the source's column names to the canonical ones; columns
     it does not name must already carry canonical names. Extra source columns
-    are dropped; a missing one is an error.
+    are dropped; a missing one is an error. ``site_columns`` adds the location
+    and claimant ids, ``landing_columns`` the landing file and time.
     """
     by_canonical = {canon: src for src, canon in (layout or {}).items()}
     stored = {f.name: f.dataType for f in df.schema.fields}
-    wanted = RAW_COLUMNS + (LANDING_COLUMNS if landing_columns else [])
+    wanted = RAW_COLUMNS + (SITE_COLUMNS if site_columns else []) + (LANDING_COLUMNS if landing_columns else [])
     cols = []
     for name, declared in wanted:
         src = by_canonical.get(name, name)
@@ -90,7 +92,7 @@ def bind_layout(
     return df.selectExpr(*cols)
 
 
-def _read_delimited(spark: SparkSession, source: str, layout: Mapping[str, str] | None, landing_columns: bool) -> DataFrame:
+def _read_delimited(spark: SparkSession, source: str, layout: Mapping[str, str] | None, **columns: bool) -> DataFrame:
     """Delimited files, those with the same header read together and all combined by name."""
     reader = (
         spark.read.option("header", True).option("inferSchema", False).option("enforceSchema", False)
@@ -101,7 +103,7 @@ def _read_delimited(spark: SparkSession, source: str, layout: Mapping[str, str]
         by_header.setdefault(tuple(reader.csv(file).columns), []).append(file)
     if not by_header:
         raise ValueError(f"no delimited files in {source!r}")
-    parts = [bind_layout(reader.csv(files), layout, landing_columns=landing_columns) for files in by_header.values()]
+    parts = [bind_layout(reader.csv(files), layout, **columns) for files in by_header.values()]
     return reduce(DataFrame.unionByName, parts)
 
 
@@ -112,6 +114,7 @@ def read_feed(
     fmt: str = "parquet",
     layout: Mapping[str, str] | None = None,
     landing_columns: bool = False,
+    site_columns: bool = False,
 ) -> DataFrame:
     """Read a raw feed from files or a catalog table, bound by column name.
 
@@ -123,9 +126,9 @@ def read_feed(
     if fmt == "table":
         df = spark.table(source)
     elif fmt == "csv":
-        return _read_delimited(spark, source, layout, landing_columns)
+        return _read_delimited(spark, source, layout, landing_columns=landing_columns, site_columns=site_columns)
     elif fmt == "parquet":
         df = spark.read.parquet(source)
     else:
         raise ValueError(f"unknown feed format {fmt!r}")
-    return bind_layout(df, layout, landing_columns=landing_columns)
+    return bind_layout(df, layout, landing_columns=landing_columns, site_columns=site_columns)
