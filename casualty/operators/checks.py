@@ -4,7 +4,7 @@ Single checks (``check_not_null``, ``reconcile_premium``, ...) are lazy
 DataFrames of violations; an empty result is a pass.
 
 A suite of checks over one frame is evaluated in one pass
-(``evaluate_checks``): every row emits a small ``(check_no, value, amount)``
+(``evaluate_checks``): every row emits a small ``(check_no, value)``
 entry for each check it breaks, and one grouped aggregate (partial on the map
 side, so only distinct offending values cross the shuffle) gives each
 check's failures. The whole declared suite of a run reads the feed once.
@@ -123,25 +123,31 @@ def _meta(df: DataFrame, checks: Sequence[Check]) -> DataFrame:
 def violation_counts(df: DataFrame, checks: Sequence[Check]) -> DataFrame:
     """``(check_no, value, n_records, total)`` for every check and offending value.
 
-    One pass over ``df``. Row-count checks collapse to one group per check;
-    value checks keep one group per distinct offending value.
+    One pass over ``df``. A row emits an entry for each check it breaks, or a
+    single empty one, and its first entry carries the amounts to be totalled.
+    Row-count checks collapse to one group per check; value checks keep one
+    group per distinct offending value. Totals may be spread over several rows.
     """
-    entries = []
+    entries, amounts = [], {}
     for i, c in enumerate(checks):
         if c.counts == AMOUNT:
-            val, amt = "CAST(NULL AS STRING)", c.value
+            amounts[i] = f"CASE WHEN {c.condition()} THEN {c.value} END"
         else:
-            val = f"CAST({c.value} AS STRING)" if c.counts in (DISTINCT, DUPLICATED) else "CAST(NULL AS STRING)"
-            amt = "CAST(NULL AS DECIMAL(38,3))"
-        entries.append(
-            f"CASE WHEN {c.condition()} THEN named_struct('check_no', {i}, 'value', {val}, 'amount', {amt}) END"
+            value = f"CAST({c.value} AS STRING)" if c.counts in (DISTINCT, DUPLICATED) else "CAST(NULL AS STRING)"
+            entries.append(f"CASE WHEN {c.condition()} THEN named_struct('check_no', {i}, 'value', {value}) END")
+    broken = f"CAST(array_compact(array({', '.join(entries)})) AS ARRAY<STRUCT<check_no: INT, value: STRING>>)"
+    counts = (
+        df.selectExpr(*[f"{a} AS amount_{i}" for i, a in amounts.items()], f"posexplode_outer({broken}) AS (place, entry)")
+        .groupBy(F.col("entry.check_no").alias("check_no"), F.col("entry.value").alias("value"))
+        .agg(
+            F.count(F.lit(1)).alias("n_records"),
+            *[F.expr(f"sum(CASE WHEN coalesce(place, 0) = 0 THEN amount_{i} END) AS amount_{i}") for i in amounts],
         )
-    exploded = F.expr(f"explode(array_compact(array({', '.join(entries)})))")
-    return (
-        df.select(exploded.alias("e"))
-        .select("e.*")
-        .groupBy("check_no", "value")
-        .agg(F.count(F.lit(1)).alias("n_records"), F.sum("amount").alias("total"))
+    )
+    found = ["check_no, value, n_records, CAST(NULL AS DECIMAL(38,3))"]
+    found += [f"{i}, CAST(NULL AS STRING), 0L, CAST(amount_{i} AS DECIMAL(38,3))" for i in amounts]
+    return counts.selectExpr(f"stack({len(found)}, {', '.join(found)}) AS (check_no, value, n_records, total)").where(
+        "check_no IS NOT NULL AND (n_records > 0 OR total IS NOT NULL)"
     )
 
 

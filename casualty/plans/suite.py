@@ -113,7 +113,7 @@ def _measures() -> list[Check]:
         amount("measure", "mart_wprem", "coalesce(wprem, 0)", scope=gl),
         amount("measure", "total_prem", "coalesce(prem, 0)", scope=gl),
         amount("measure", "total_inc", "coalesce(tl_inc_indem, 0)", scope=gl),
-        row_check("measure", "claims", "TRUE", scope=claim, severity="info"),
+        amount("measure", "claims", "1", scope=claim),
         row_check("measure", "neg_claims", "tl_inc_indem < 0", scope=claim, severity="info"),
     ]
 
