@@ -88,7 +88,8 @@ def _meet(distance: int):
         def compare(key: np.ndarray, own: np.ndarray) -> None:
             i, step = np.flatnonzero(key[1:] == key[:-1]), 1
             while len(i):
-                near = np.bitwise_count(own[i] ^ own[i + step]) <= distance
+                # counted as unsigned: of a negative number the bits of its absolute value would count
+                near = np.bitwise_count((own[i] ^ own[i + step]).view(np.uint64)) <= distance
                 forest.add(own[i[near]], own[i[near] + step])
                 step += 1
                 i = i[i + step < len(key)]

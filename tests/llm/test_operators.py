@@ -59,10 +59,14 @@ def test_mix_meets_targets_and_repeats_whole_documents(spark, documents, empty):
 def test_simhash_links_exactly_the_near_fingerprints(spark, documents, empty):
     rng = np.random.default_rng(1)
     seeds = rng.integers(-(2**63), 2**63 - 1, 40)
-    prints = [int(s ^ sum(1 << int(b) for b in rng.choice(63, k, replace=False))) for s in seeds for k in (0, 1, 3, 3, 4, 6, 7)]
+    flips = [rng.choice(64, k, replace=False).astype(np.uint64) for _ in seeds for k in (0, 1, 3, 3, 4, 6, 7)]
+    flips += [np.array([*low, 63], np.uint64) for _ in seeds for low in ([], [0], [5, 62], [1, 2, 3])]  # the sign bit, alone and with others
+    each = len(flips) // len(seeds)
+    masks = np.array([np.bitwise_or.reduce(np.uint64(1) << f) if len(f) else 0 for f in flips], np.uint64).view(np.int64)
+    prints = (np.repeat(seeds, each) ^ masks).tolist()
     rows = spark.createDataFrame([(i, f) for i, f in enumerate(prints)], "doc_id long, fingerprint long")
     found = {r.doc_id: r.component_id for r in simhash.near_duplicates(rows).collect()}
-    near = np.bitwise_count(np.array(prints)[:, None] ^ np.array(prints)[None]) <= 3
+    near = np.array([[((a ^ b) & (2**64 - 1)).bit_count() <= 3 for b in prints] for a in prints])
     label = np.arange(len(prints))
     while not np.array_equal(label, low := np.array([label[n].min() for n in near])):
         label = low
