@@ -5,13 +5,15 @@
 * Shorter pieces, longest first, go where they leave the smallest gap.
 
 Pieces of equal length can stand in for each other, so this is planned on the
-count of pieces of each length. Each task packs thousands of sequences at a
-time as it tokenizes, which leaves about one of them unfilled; token ids are
-neither stored between steps nor shuffled.
+count of pieces of each length over all documents, however they are dealt to
+tasks. Texts are tokenized once and their ids stored; each piece then finds its
+place by its length and its rank among those of that length, so that no ids are
+shuffled.
 """
 
 from __future__ import annotations
 
+import functools
 import re
 import sys
 from array import array
@@ -21,13 +23,19 @@ import numpy as np
 import pyarrow as pa
 from pyspark import TaskContext
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+from pyspark.sql.window import Window
+
+from casualty.sources.tables import materialize, new_run_folder
 
 CAPACITY = 1024
 END_OF_TEXT = 2
-#: Chunks of text whose ids a task remembers.
+#: Chunks of text whose ids a tokenizer remembers.
 REMEMBERED = 700_000
-#: Ids that a task gathers before it packs them.
-HELD_IDS = 4_000_000
+#: Ids that a task gathers before it hands them on.
+HELD_IDS = 1_000_000
+#: Tokenizing tasks whose first ranks, one for each length, are broadcast together.
+RANKED_TASKS = 1_000
 #: A space before anything but white space always starts a new token, and so does a line feed between others.
 _SPLIT, _RUN = re.compile(r"\x20(?=\S)"), re.compile(r"\x20(?!\S)")
 _LINES = re.compile(r"(?<=\S)\n(?=\S)")
@@ -98,6 +106,12 @@ class ChunkedTokenizer:
         return array("I", ids).tobytes() if sys.byteorder == "little" else np.array(ids, "<u4").tobytes()
 
 
+@functools.lru_cache(maxsize=1)
+def shared_tokenizer(path: str) -> ChunkedTokenizer:
+    """One tokenizer for all tasks of a worker process, so that later ones find the chunks that earlier ones met."""
+    return ChunkedTokenizer(path)
+
+
 def plan_packing(counts: dict[int, int], capacity: int = CAPACITY) -> np.ndarray:
     """Rows (length, first rank, ranks, first sequence, offset), sorted, that place all pieces.
 
@@ -165,47 +179,70 @@ def pack_documents(
     A document of more than ``capacity`` ids is cut into full pieces from its
     end, so only its first piece may be shorter. A null text is empty. Columns
     of the documents stay, but for the text and those named as added ones.
-    An empty table stays empty. A task that runs again gives the same rows.
+    Sequences are numbered from 0. An empty table stays empty.
     """
+    spark = documents.sparkSession
     added = {"piece": "integer", "start": "long", "length": "long", "ids": "binary", "sequence_id": "long", "offset": "long"}
     kept = [f.name for f in documents.schema.fields if f.name != text and f.name.lower() not in added]
     schema = documents.select(*kept).schema
     for name, kind in added.items():
         schema = schema.add(name, kind)
 
-    def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        tokens, last = ChunkedTokenizer(tokenizer), np.array([end], "<u4").tobytes()
-        used = TaskContext.get().partitionId() << 40
-        owners: list[pa.RecordBatch] = []
-        pieces: list[tuple[int, int, int, bytes]] = []
-        held = 0
-
-        def packed() -> Iterator[pa.RecordBatch]:
-            nonlocal used
-            number, start, length, ids = zip(*pieces, strict=True)
-            sequence, offset = place_pieces(np.array(length), capacity)
-            arrays = [pa.array(number, pa.int32()), pa.array(start), pa.array(length), pa.array(ids, pa.binary()), pa.array(sequence + used), pa.array(offset)]
-            columns = [*pa.Table.from_batches(owners).columns, *arrays]
-            used += int(sequence.max()) + 1
-            yield from pa.Table.from_arrays(columns, names=schema.names).to_batches(max_chunksize=10_000)
-
+    def tokenize(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        """Pieces with the task as sequence_id, and the rank among the task's pieces of that length as offset."""
+        tokens, last = shared_tokenizer(tokenizer), np.array([end], "<u4").tobytes()
+        task, ranks = TaskContext.get().partitionId(), [0] * (capacity + 1)
+        types = [pa.int64(), pa.int32(), pa.int64(), pa.int64(), pa.binary(), pa.int64(), pa.int64()]
         for batch in batches:
-            rows = []
-            for row, value in enumerate(batch.column(len(kept)).to_pylist()):
-                ids = tokens.ids(value or "") + last
+            owners = batch.select(range(len(kept)))
+            pieces: list[tuple[int, int, int, int, bytes, int, int]] = []
+            held = 0
+
+            def cut() -> pa.RecordBatch:
+                rows, *columns = (pa.array(c, t) for c, t in zip(zip(*pieces, strict=True), types, strict=True))
+                return pa.RecordBatch.from_arrays([*owners.take(rows).columns, *columns], names=schema.names)
+
+            for row, value in enumerate(batch.column(len(kept))):
+                ids = tokens.ids(value.as_py() or "") + last
                 n = len(ids) // 4
                 start, stop, number = 0, n % capacity or min(n, capacity), 0
                 while start < n:
-                    rows.append(row)
-                    pieces.append((number, start, stop - start, ids[4 * start : 4 * stop]))
+                    length = stop - start
+                    pieces.append((row, number, start, length, ids[4 * start : 4 * stop], task, ranks[length]))
+                    ranks[length] += 1
                     start, stop, number = stop, stop + capacity, number + 1
                 held += n
-            owners.append(batch.select(range(len(kept))).take(pa.array(rows, pa.int64())))
-            if held >= HELD_IDS:
-                yield from packed()
-                owners, held = [], 0
-                pieces.clear()
-        if pieces:
-            yield from packed()
-
-    return documents.select(*kept, text).mapInArrow(pack, schema)
+                if held >= HELD_IDS:
+                    yield cut()
+                    pieces, held = [], 0
+            if pieces:
+                yield cut()
+
+    path = f"{new_run_folder(spark, 'token-ids')}/data"
+    documents.select(*kept, text).mapInArrow(tokenize, schema).write.option("compression", "zstd").parquet(path)
+    stored = spark.read.schema(schema).parquet(path)
+
+    earlier = Window.partitionBy("length").orderBy("task").rowsBetween(Window.unboundedPreceding, -1)
+    counts = stored.groupBy(F.col("sequence_id").alias("task"), "length").agg(F.count("*").alias("n"))
+    ranked = materialize(counts.withColumn("first", F.coalesce(F.sum("n").over(earlier), F.lit(0))), "piece-ranks")
+    totals = ranked.groupBy("length").agg(F.sum("n").alias("n"), F.max("task").alias("task")).collect()  # a row per length
+    plan = spark.sparkContext.broadcast(plan_packing({r.length: r.n for r in totals}, capacity))
+
+    @F.arrow_udf("struct<sequence_id: long, offset: long>")
+    def place(length: pa.Array, rank: pa.Array) -> pa.Array:
+        sizes, firsts, _, sequences, offsets = plan.value.T
+        rank = rank.to_numpy()
+        at = np.searchsorted(sizes << 48 | firsts, length.to_numpy() << 48 | rank, "right") - 1
+        return pa.StructArray.from_arrays([pa.array(sequences[at] + rank - firsts[at]), pa.array(offsets[at])], ["sequence_id", "offset"])
+
+    def placed(first: int) -> DataFrame:
+        """The pieces of some tasks; the others' files are skipped by their statistics."""
+        some = stored.where(F.col("sequence_id").between(first, first + RANKED_TASKS - 1)).select(F.struct("*").alias("row"))
+        # at most a row per length for each of these tasks
+        ranks = F.broadcast(ranked.where(F.col("task").between(first, first + RANKED_TASKS - 1)).select("task", "length", "first"))
+        joined = some.join(ranks, (F.col("row.sequence_id") == F.col("task")) & (F.col("row.length") == F.col("length")))
+        found = joined.select("row", place("length", F.col("first") + F.col("row.offset")).alias("place"))
+        return found.select(*(F.col("row")[n].alias(n) for n in schema.names[:-2]), "place.sequence_id", "place.offset")
+
+    tasks = max((r.task for r in totals), default=0) + 1
+    return functools.reduce(DataFrame.unionAll, map(placed, range(0, tasks, RANKED_TASKS)))

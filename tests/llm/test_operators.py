@@ -100,6 +100,17 @@ def test_packed_ids_are_those_of_the_tokenizer_and_lie_gapless(documents, empty)
     assert packing.pack_documents(empty, path).count() == 0
 
 
+@pytest.mark.parametrize("together", [1, 1000])
+def test_packing_fills_gaps_across_tasks(spark, monkeypatch, together):
+    # sorted by length, so that no task has both long and short pieces
+    monkeypatch.setattr(packing, "RANKED_TASKS", together)
+    texts = [(i, " ".join(["word"] * (699 if i < 100 else 299))) for i in range(200)]
+    path = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
+    rows = packing.pack_documents(spark.createDataFrame(texts, "doc_id long, text string"), path).collect()
+    assert sorted((r.doc_id, r.length) for r in rows) == [(i, 700 if i < 100 else 300) for i in range(200)]
+    assert sorted((r.sequence_id, r.offset) for r in rows) == [(s, at) for s in range(100) for at in (0, 700)]
+
+
 def test_chunked_tokenizer_equals_the_plain_one():
     from tokenizers import Tokenizer
 
