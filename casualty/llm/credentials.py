@@ -1,8 +1,8 @@
 """Credentials in documents, told apart by how many repositories and owners share them.
 
-Patterns find candidates. A value that many owners hold is an example copied
-from a manual; one that only its owner has, and that looks random, is likely
-live. The frequency is taken over the whole corpus by the hash of each value.
+Patterns find candidates. A value that many repositories or several owners hold
+is an example copied from a manual; one that few hold, and that looks random, is
+likely live, also where a document was copied to another owner. The frequency is taken over the whole corpus by the hash of each value.
 Everything runs as DataFrame operations: a text is split at the matches of a
 pattern, and running sums over the pieces' lengths give their positions.
 """
@@ -61,14 +61,15 @@ def looks_random(secret: Column) -> Column:
 
 
 def find_secrets(
-    documents: DataFrame, *, text: str = "text", repository: str = "doc_id", owner: str = "source", most_owners: int = 1
+    documents: DataFrame, *, text: str = "text", repository: str = "doc_id", owner: str = "source",
+    most_repositories: int = 10, most_owners: int = 3,
 ) -> DataFrame:
     """Add ``spans`` to each document, by start and then kind.
 
     A span has kind, start and end (code points, end exclusive), base (found
     by the base patterns), repositories and owners (distinct ones that hold
-    the same value), and live: it looks random and no more than
-    ``most_owners`` owners have it. Spans of other forms are kept only if live.
+    the same value), and live: it looks random, and no more than
+    ``most_repositories`` repositories and ``most_owners`` owners have it. Spans of other forms are kept only if live.
     Null and empty texts have none. A null owner or repository counts as one.
     Columns named as the added and working ones are replaced.
     """
@@ -93,7 +94,7 @@ def find_secrets(
     )
     named = lambda c: F.coalesce(F.concat(F.lit("="), F.col(c)), F.lit(""))
     shared = spans.groupBy("value").agg(F.count_distinct(named("repository")).alias("repositories"), F.count_distinct(named("owner")).alias("owners"))
-    judged = spans.join(shared, "value").withColumn("live", F.col("random") & (F.col("owners") <= most_owners))
+    judged = spans.join(shared, "value").withColumn("live", F.col("random") & (F.col("repositories") <= most_repositories) & (F.col("owners") <= most_owners))
     base = F.col("kind_number") < len(BASE)
     listed = F.sort_array(F.collect_list(F.struct("start", "kind_number", "end", "kind", base.alias("base"), "repositories", "owners", "live")))
     by_row = judged.where(base | F.col("live")).groupBy("row").agg(listed.alias("found")).withColumnRenamed("row", "of")

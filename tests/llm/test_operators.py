@@ -180,9 +180,10 @@ def test_archives_read_back_what_was_written(spark):
 
 
 def test_secrets_tell_shared_from_owned(spark, documents, empty):
-    # made-up credentials: one in the documents of two owners, one of a single owner
+    # made-up credentials: one in many documents of two owners, one of a single owner
     shared, own = "ghp_" + "Ab3dE5gH7j" * 3, "ghp_" + "Zy9xW7vU5t" * 3
     texts = [(1, f"é {shared} password: short token=secret=value123", "a"), (2, f"{shared} {own}", "b"), (3, None, None), (4, f"secret: token: abcdef {'0a' * 12}", "a")]
+    texts += [(i, shared, "ab"[i % 2]) for i in range(10, 20)]
     rows = {r.doc_id: r.spans for r in credentials.find_secrets(spark.createDataFrame(texts, "doc_id long, text string, source string")).collect()}
     assert [(s.kind, s.start, s.end) for s in rows[1]] == [("assign", 53, 74)]
     assert [(s.kind, s.start, s.live, s.owners) for s in rows[2]] == [("issued", 35, True, 1)]
@@ -190,6 +191,15 @@ def test_secrets_tell_shared_from_owned(spark, documents, empty):
     assert credentials.find_secrets(documents).count() == len(ROWS) and credentials.find_secrets(empty).count() == 0
 
 
+def test_secrets_are_judged_by_repositories_and_owners(spark):
+    # made-up credentials, by the owners of the documents that hold them
+    held = {"ghp_" + "Ab3dE5gH7j" * 3: "abc", "ghp_" + "Zy9xW7vU5t" * 3: "a" * 40, "ghp_" + "Qm4nB6vC8x" * 3: "abcd"}
+    texts = [(n, value, owner) for n, (value, owner) in enumerate((v, o) for v, owners in held.items() for o in owners)]
+    rows = credentials.find_secrets(spark.createDataFrame(texts, "doc_id long, text string, source string")).collect()
+    assert {r.doc_id for r in rows if r.spans} == {0, 1, 2}
+    assert all((s.live, s.repositories, s.owners) == (True, 3, 3) for r in rows for s in r.spans)
+
+
 VECTORS = "vec_id long, embedding array<float>, label int"
 
 
