@@ -23,11 +23,12 @@ BASE = {
 #: Well-known forms of service tokens, private keys and passwords within URLs; reported only where they look live.
 FORMS = {
     "issued": (r"(gh[oprsu]_[A-Za-z0-9]{30,}|sk_live_[A-Za-z0-9]{16,}|xox[abprs]-[A-Za-z0-9-]{16,}|AIza[A-Za-z0-9_-]{35}|eyJ[A-Za-z0-9_-]{16,}\.[A-Za-z0-9_-]{16,}\.[A-Za-z0-9_-]{16,})", 20),
+    "key": (r"-----BEGIN\x20(?:[A-Z0-9]+\x20){0,3}PRIVATE\x20KEY(?:\x20BLOCK)?-----([\s\S]{40,20000}?)-----END\x20(?:[A-Z0-9]+\x20){0,3}PRIVATE\x20KEY(?:\x20BLOCK)?-----", 40),
     "url": (r"://[A-Za-z0-9._-]{1,64}:([A-Za-z0-9+/_.=!$%^&*-]{8,64})@", 8),
 }
 KINDS = (*BASE, *FORMS)
 #: What hints that a text may hold a match at all, so that most texts are searched once.
-HINT = r"AKIA|[0-9a-f]{24}|(?i:passw(?:or)?d|secret|token|api_?key)|gh[oprsu]_|sk_live_|xox[abprs]-|AIza|eyJ|://[^\x20/@]{1,64}:"
+HINT = r"AKIA|[0-9a-f]{24}|(?i:passw(?:or)?d|secret|token|api_?key)|gh[oprsu]_|sk_live_|xox[abprs]-|AIza|eyJ|PRIVATE\x20KEY|://[^\x20/@]{1,64}:"
 
 
 def _quoted(pattern: str) -> str:

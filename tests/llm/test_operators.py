@@ -200,6 +200,16 @@ def test_secrets_are_judged_by_repositories_and_owners(spark):
     assert all((s.live, s.repositories, s.owners) == (True, 3, 3) for r in rows for s in r.spans)
 
 
+def test_private_key_blocks_are_found(spark):
+    # made-up bodies, not keys
+    body = "\n".join(["MIIEvQ7bk3Zr+Tq9/" * 3] * 30)
+    blocks = [f"-----BEGIN {k}PRIVATE KEY-----\n{body}{k}\n-----END {k}PRIVATE KEY-----" for k in ("", "RSA ", "OPENSSH ")]
+    texts = [(i, f"é {b} end") for i, b in enumerate(blocks)] + [(3, f"-----BEGIN PUBLIC KEY-----\n{body}\n-----END PUBLIC KEY-----")]
+    rows = {r.doc_id: r.spans for r in credentials.find_secrets(spark.createDataFrame(texts, "doc_id long, text string"), owner="doc_id").collect()}
+    assert [[(s.kind, s.start, s.end, s.live) for s in rows[i]] for i in range(3)] == [[("key", 2, 2 + len(b), True)] for b in blocks]
+    assert rows[3] == []
+
+
 VECTORS = "vec_id long, embedding array<float>, label int"
 
 
