@@ -138,6 +138,16 @@ def test_personal_data_adds_later_mentions(documents, empty):
     assert pii.find_personal_data(empty, pii.fit_field(empty)).count() == 0
 
 
+def test_plain_numbers_do_not_hide_later_mentions(spark, documents):
+    # invented numbers: thousands of plain ones, alone, repeated and beside a phone number
+    rows = [(i, f"order {3000000000 + 7919 * i}, again {3000000000 + 7919 * i}, +1 (212) 555-{i:04d} or {8000000000 + 104729 * i}") for i in range(4000)]
+    many = spark.createDataFrame(rows, "doc_id long, text string")
+    model = pii.fit_field(many.unionAll(documents.where("doc_id IS NULL").selectExpr("-1L", "text")))
+    masked = [r.text for r in pii.mask_personal_data(documents.where("doc_id IS NULL"), model).collect()]
+    assert masked == ["call [phone] or [phone]"]
+    assert all(len(pii.find_spans(text, model)) == 1 for _, text in rows[:50])
+
+
 def test_languages_of_held_out_documents(spark, data_dir, documents, empty):
     texts = spark.read.parquet(str(data_dir / "sf0.001" / "documents.parquet"))
     held = F.crc32(F.col("doc_id").cast("string").cast("binary")) % 4 == 2
