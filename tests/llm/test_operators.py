@@ -148,6 +148,14 @@ def test_plain_numbers_do_not_hide_later_mentions(spark, documents):
     assert all(len(pii.find_spans(text, model)) == 1 for _, text in rows[:50])
 
 
+def test_name_parts_without_digits_are_mentions_unless_ordinary_words(spark):
+    # invented people and addresses
+    texts = ["ask jane.doe@example.com, as jane.doe knows", "ask hopper@example.com, as hopper knows", "our support: support@example.com"]
+    rows = spark.createDataFrame([*enumerate(texts), *((i, "we support all") for i in range(3, 9))], "doc_id long, text string")
+    masked = {r.doc_id: r.text for r in pii.mask_personal_data(rows, pii.fit_field(rows)).collect()}
+    assert [masked[i] for i in range(3)] == ["ask [email], as [email] knows"] * 2 + ["our support: [email]"]
+
+
 def test_languages_of_held_out_documents(spark, data_dir, documents, empty):
     texts = spark.read.parquet(str(data_dir / "sf0.001" / "documents.parquet"))
     held = F.crc32(F.col("doc_id").cast("string").cast("binary")) % 4 == 2
