@@ -75,9 +75,6 @@ class Languages:
 
         kept = np.arange(len(self.names))
         share, fits = fit(kept)
-        alone = counts @ np.log(chance)
-        if fits - alone.max() <= penalty * (len(kept) - 1):
-            return {self.names[int(alone.argmax())]: 1.0}
         while len(kept) > 1:
             fewer = np.delete(kept, share.argmin())
             less, worse = fit(fewer)

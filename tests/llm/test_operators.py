@@ -167,6 +167,19 @@ def test_languages_of_held_out_documents(spark, data_dir, documents, empty):
     assert language.predict_mixture(documents, language.fit_languages(empty)).where("lang_pred <> 'und'").count() == 0
 
 
+def test_a_second_language_is_found_among_many():
+    # invented languages, each of its own letters and some that all share
+    rng = np.random.default_rng(5)
+    words = [["".join(rng.choice([*"aeiou", *"bcdfghjklmnpqrstvwxyz"[k : k + 6]], 5)) for _ in range(200)] for k in range(12)]
+    counts = np.zeros((12, language.BUCKETS))
+    for k, own in enumerate(words):
+        found, n = language.trigrams(" ".join(own))
+        counts[k, found] = n
+    model = language.Languages([f"l{k}" for k in range(12)], counts)
+    assert set(model.mixture(" ".join(words[0][:40] + words[9][:5]))) == {"l0", "l9"}
+    assert model.mixture(" ".join(words[3][:40])) == {"l3": 1.0}
+
+
 def test_toxicity_learns_from_positive_and_unlabelled_text(spark, documents, empty):
     # invented insults among filler words; half of the toxic documents carry no label
     rng = np.random.default_rng(2)
