@@ -7,9 +7,11 @@ layout: a map from its names to the canonical raw names.
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+from collections.abc import Iterator, Mapping
 from functools import reduce
+from urllib.parse import unquote
 
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
@@ -58,7 +60,11 @@ def _typed(source: str, declared: str, stored: T.DataType, name: str) -> str:
     cast = f"try_cast({source} AS {declared})"
     unfit = f"{cast} IS NULL"
     if isinstance(target, T.DecimalType):  # a cast would round further decimals away
-        unfit += f" OR CAST({source} AS STRING) RLIKE '[.][0-9]{{{target.scale}}}[0-9]*[1-9]'"
+        back = f"CAST({cast} AS {stored.simpleString()}) <> {source}"
+        more = f"CAST({source} AS STRING) RLIKE '[.][0-9]{{{target.scale}}}[0-9]*[1-9]'"
+        if isinstance(stored, T.StringType):  # numbers written with an exponent say nothing by their digits
+            more = f"CASE WHEN {source} RLIKE '[eE]' THEN CAST({cast} AS DOUBLE) <> CAST({source} AS DOUBLE) ELSE {more} END"
+        unfit += f" OR {back if isinstance(stored, T.FractionalType) and not isinstance(stored, T.DecimalType) else more}"
     message = f"'value does not fit {declared} in column {name}: '"
     return (
         f"CASE WHEN {source} IS NOT NULL AND ({unfit}) "
@@ -92,15 +98,34 @@ def bind_layout(
     return df.selectExpr(*cols)
 
 
+def _first_lines(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The first line of each file, without reading on where a task holds nothing but a block of one file."""
+    found: set[str] = set()
+    for batch in batches:
+        files, starts = batch.column("file").to_pylist(), batch.column("start").to_numpy()
+        first = [i for i, file in enumerate(files) if starts[i] == 0 and not (file in found or found.add(file))]
+        yield batch.take(pa.array(first, pa.int64())).select(["file", "value"])
+        if batch.column("alone")[0].as_py():
+            return
+
+
 def _read_delimited(spark: SparkSession, source: str, layout: Mapping[str, str] | None, **columns: bool) -> DataFrame:
-    """Delimited files, those with the same header read together and all combined by name."""
+    """Delimited files, those with the same header read together and all combined by name.
+
+    One job reads the headers of all files. Only full blocks are cut from a
+    larger file, and nothing else fits into their tasks.
+    """
     reader = (
         spark.read.option("header", True).option("inferSchema", False).option("enforceSchema", False)
         .option("mode", "FAILFAST").option("escape", '"')
     )
-    by_header: dict[tuple[str, ...], list[str]] = {}
-    for file in spark.read.text(source).inputFiles():
-        by_header.setdefault(tuple(reader.csv(file).columns), []).append(file)
+    lines = spark.read.text(source).selectExpr(
+        "_metadata.file_path AS file", "_metadata.file_block_start AS start",
+        "_metadata.file_block_start + _metadata.file_block_length < _metadata.file_size AS alone", "value",
+    )
+    by_header: dict[str, list[str]] = {}
+    for file, header in lines.mapInArrow(_first_lines, "file string, value string").collect():  # a row for each file
+        by_header.setdefault(header, []).append(unquote(file))
     if not by_header:
         raise ValueError(f"no delimited files in {source!r}")
     parts = [bind_layout(reader.csv(files), layout, **columns) for files in by_header.values()]

@@ -62,27 +62,37 @@ def fact_table(spark: SparkSession, path: str, name: str | None = None) -> str:
     """Register the stored fact at ``path`` as a catalog table and return its name.
 
     The table carries its own overwrite mode (dynamic: partitions are replaced
-    when the write commits), whatever the session's settings.
+    when the write commits), whatever the session's settings. An entry of that
+    name for another folder is replaced, together with the partitions it
+    listed; the files of the other folder stay. A name that belongs to a view
+    or to a table with files of its own is refused.
     """
     name = name or "gl_fact_" + hashlib.sha1(path.encode()).hexdigest()[:16]
+    if spark.catalog.tableExists(name):
+        if {r.key: r.value for r in spark.sql(f"SHOW TBLPROPERTIES {name}").collect()}.get("fact.folder") == path:
+            return name
+        kind = next(r.data_type for r in spark.sql(f"DESCRIBE TABLE EXTENDED {name}").collect() if r.col_name == "Type")
+        if kind != "EXTERNAL":
+            raise ValueError(f"{name} is no table over a fact's folder")
+        spark.sql(f"DROP TABLE {name}")
     spark.sql(
-        f"CREATE TABLE IF NOT EXISTS {name} ({ddl(FACT_COLUMNS)}) USING parquet "
+        f"CREATE TABLE {name} ({ddl(FACT_COLUMNS)}) USING parquet "
         f"OPTIONS (partitionOverwriteMode 'dynamic') "
-        f"PARTITIONED BY ({', '.join(FACT_PARTITIONS)}) LOCATION {_quote(path)}"
+        f"PARTITIONED BY ({', '.join(FACT_PARTITIONS)}) LOCATION {_quote(path)} TBLPROPERTIES ('fact.folder' = {_quote(path)})"
     )
+    if _stored_files(spark, path):
+        spark.sql(f"MSCK REPAIR TABLE {name}")
     return name
 
 
-def _stored_files(spark: SparkSession, path: str, config: RunConfig) -> set[str]:
-    """A submission's stored files; none where nothing is stored yet."""
+def _stored_files(spark: SparkSession, path: str) -> set[str]:
+    """The data files in a folder; none where it does not exist yet."""
     try:
-        files = spark.read.schema(FACT_SCHEMA).parquet(path).inputFiles()
+        return {unquote(file) for file in spark.read.schema(FACT_SCHEMA).parquet(path).inputFiles()}
     except AnalysisException as error:
         if error.getCondition() == "PATH_NOT_FOUND":
             return set()
         raise
-    own = f"/carrier_code={config.carrier_code}/submission_id={config.submission_id}/"
-    return {name for file in files if own in (name := unquote(file))}
 
 
 def store_fact(
@@ -102,14 +112,15 @@ def store_fact(
     body = [n for n in FACT_ORDER if n not in FACT_PARTITIONS]
     columns = ", ".join(f"`{c}`" for c in body)
     run = f"carrier_code = {_quote(config.carrier_code)}, submission_id = {_quote(config.submission_id)}"
-    before = _stored_files(spark, path, config)
+    own = f"{path}/carrier_code={config.carrier_code}/submission_id={config.submission_id}"
+    before = _stored_files(spark, own)
     try:
         spark.sql(
             f"INSERT OVERWRITE TABLE {table} PARTITION ({run}, year) SELECT /*+ REBALANCE(`year`) */ {columns}, `year` FROM {view} "
             f"WHERE carrier_code = {_quote(config.carrier_code)} AND submission_id = {_quote(config.submission_id)}"
         )
         nothing = spark.createDataFrame([], fact.select(*body).schema)
-        for year in {file.rpartition("/")[0] for file in before & _stored_files(spark, path, config)}:
+        for year in {file.rpartition("/")[0] for file in before & _stored_files(spark, own)}:
             nothing.write.mode("overwrite").option("partitionOverwriteMode", "static").parquet(year)
     finally:
         spark.catalog.dropTempView(view)

@@ -72,3 +72,25 @@ def test_failed_rerun_leaves_the_stored_rows(spark, data_dir):
     with pytest.raises(Exception, match="made-up failure"):
         store_fact(spark, failing, path, config)
     assert read_fact(spark, path).count() == fact.count()
+
+
+def test_named_table_follows_its_folder(spark, data_dir):
+    config = RunConfig()
+    fact = _fact(spark, data_dir, config)
+    first, second = (f"{new_run_folder(spark, 'test-fact')}/fact" for _ in range(2))
+    store_fact(spark, fact, first, config, table="moved_fact")
+    store_fact(spark, fact.where(F.col("year") == 2024), second, config, table="moved_fact")
+    assert {r.year for r in spark.table("moved_fact").select("year").distinct().collect()} == {2024}
+    assert read_fact(spark, second).count() == spark.table("moved_fact").count()
+    assert read_fact(spark, first).count() == fact.count()
+    # back to the first folder: what was stored there is listed again
+    later = config.as_of("2026-03-31")
+    store_fact(spark, _fact(spark, data_dir, later), first, later, table="moved_fact")
+    assert spark.table("moved_fact").count() == 2 * fact.count()
+
+
+def test_table_with_its_own_files_is_refused(spark, data_dir):
+    spark.sql("CREATE TABLE own_files (a int) USING parquet")
+    with pytest.raises(ValueError, match="own_files"):
+        store_fact(spark, _fact(spark, data_dir, RunConfig()), new_run_folder(spark, "test-fact"), RunConfig(), table="own_files")
+    assert spark.catalog.tableExists("own_files")
