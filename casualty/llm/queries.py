@@ -7,7 +7,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from casualty.llm import credentials, language, mixing, nearest, packing, pii, similar_vectors, simhash, toxicity, warc
+from casualty.llm import alignment, credentials, language, mixing, nearest, packing, pii, similar_vectors, simhash, toxicity, warc, windows
 from casualty.sources.tables import materialize
 
 
@@ -41,6 +41,20 @@ def pack_documents(spark: SparkSession, folder: str) -> DataFrame:
     return packed.select("doc_id", "piece", "start", "length", F.crc32("ids").alias("ids_crc32"), "sequence_id", "offset")
 
 
+def concatenate_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """Where each piece of each tokenized document goes in one line of tokens, cut every 2,048 of them."""
+    tokenizer = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
+    packed = windows.pack_windows(table(spark, folder, "documents").select("doc_id", "text"), tokenizer)
+    return packed.select("doc_id", "start", "length", F.crc32("ids").alias("ids_crc32"), "doc_tokens", "sequence_id", "offset")
+
+
+def align_vocabularies(spark: SparkSession, folder: str) -> DataFrame:
+    """How the tokens of a byte-level and a piece vocabulary overlap in each document."""
+    names = (os.path.join(os.environ["TOKENIZER_DIR"], n) for n in ("byte_bpe_50k.json", "piece_bpe_32k.model"))
+    found = alignment.align_documents(table(spark, folder, "documents").select("doc_id", "text"), *names)
+    return found.select("doc_id", "n_a", "n_b", "n_groups", "n_links", "n_best", "count_sum", "groups_sha256")
+
+
 def score_toxicity(spark: SparkSession, folder: str) -> DataFrame:
     """Toxicity of each document, learned from the labels of three quarters of them."""
     documents = table(spark, folder, "documents").select("doc_id", "text")
