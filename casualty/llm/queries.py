@@ -7,7 +7,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from casualty.llm import alignment, credentials, language, mixing, nearest, packing, pii, similar_vectors, simhash, toxicity, warc, windows
+from casualty.llm import alignment, credentials, language, mixing, nearest, packing, pii, similar_vectors, simhash, toxicity, warc, whitening, windows
 from casualty.sources.tables import materialize
 
 
@@ -101,6 +101,11 @@ def duplicate_vectors(spark: SparkSession, folder: str) -> DataFrame:
     return linked.select("vec_id", "n_links", "component_id", "kept")
 
 
+def whiten_vectors(spark: SparkSession, folder: str) -> DataFrame:
+    """Every vector's first four principal components, each scaled to variance one."""
+    return whitening.whiten(table(spark, folder, "embeddings").select("vec_id", "embedding"))
+
+
 def archive_pages(spark: SparkSession, folder: str) -> DataFrame:
     """Each page as its archived record tells it, after writing all pages to web archives and reading them back."""
     index = warc.write_archives(table(spark, folder, "pages").select("page_id", "url", "html"))
