@@ -39,6 +39,19 @@ def metrics_by(
     return rows.groupBy(*by).agg(*aggs) if by else rows.agg(*aggs)
 
 
+def metrics_cube(fact: DataFrame, by: Sequence[str], metrics: Sequence[str] = ALL_METRICS) -> DataFrame:
+    """Metrics for every combination of ``by`` columns, with all subtotals and the total.
+
+    ``grouped_by`` names a row's columns, joined by commas, and tells a
+    subtotal from a group of NULLs; it is empty for the total. All metrics
+    add up, so the subtotals come from the finest groups, not from the fact.
+    """
+    finest = metrics_by(fact, by, metrics)
+    names = F.concat_ws(",", *(F.when(F.grouping(c) == 0, c) for c in by)).alias("grouped_by")
+    totals = finest.cube(*by).agg(names, *(F.sum(m).cast(finest.schema[m].dataType).alias(m) for m in metrics))
+    return totals.select("grouped_by", *by, *metrics)
+
+
 def period(c: Column | str, grain: str) -> Column:
     """The first day of the ``grain`` period holding a date (weeks start on Monday)."""
     col = F.col(c) if isinstance(c, str) else c

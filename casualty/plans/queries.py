@@ -21,6 +21,7 @@ from pyspark.sql import functions as F
 
 from casualty.config import RunConfig
 from casualty.functions.metrics import ALL_METRICS
+from casualty.operators import claim_versions, terms
 from casualty.operators.calendar import time_spine_for_run
 from casualty.operators.checks import (
     check_expression,
@@ -35,7 +36,7 @@ from casualty.operators.checks import (
 from casualty.operators.development import loss_development, ultimate_claims
 from casualty.operators.fact import Stages, build_fact, build_stages, build_union_fact, checked_frame
 from casualty.operators.flags import QC_FLAG_NAMES
-from casualty.operators.metrics import metrics_by, metrics_on_spine, period
+from casualty.operators.metrics import metrics_by, metrics_cube as cube_metrics, metrics_on_spine, period
 from casualty.operators.standardize import stage_feed
 from casualty.plans import jobs
 from casualty.plans.feed_review import repeated_rows, trace_errors
@@ -282,6 +283,42 @@ def project_ultimate_claims(spark: SparkSession, folder: str) -> DataFrame:
     return ultimate_claims(main_fact(spark, folder), MAIN.eval_date.year)
 
 
+# --- policy terms and claim versions -------------------------------------------------------
+
+
+def claims_by_policy_term(spark: SparkSession, folder: str) -> DataFrame:
+    """The policy term in force at each claim's loss date: the accident for occurrence cover, the report for claims made."""
+    claims = main_stages(spark, folder).policies.where("claim_id IS NOT NULL").selectExpr(
+        "policy_id", "claim_id", "CASE cov WHEN 'OCC' THEN acc_date WHEN 'CM' THEN rpt_date END AS loss_date"
+    )
+    return terms.terms_in_force(claims, table(spark, folder, "gl_policy_terms"))
+
+
+def coverage_gaps(spark: SparkSession, folder: str) -> DataFrame:
+    """Periods between a policy's first and last term in which no term covered it."""
+    return terms.coverage_gaps(table(spark, folder, "gl_policy_terms"))
+
+
+def distinct_policies_over_time(spark: SparkSession, folder: str) -> DataFrame:
+    """Distinct policies with a term starting in any range of months, from stored monthly summaries."""
+    path = f"{new_run_folder(spark, 'monthly-policies')}/summaries"
+    terms.monthly_policies(table(spark, folder, "gl_policy_terms")).write.parquet(path)
+    return terms.distinct_policies(spark.read.parquet(path))
+
+
+def feed_corrections(spark: SparkSession, folder: str) -> DataFrame:
+    """Which values of a claim version a later landing corrected."""
+    return claim_versions.corrections(table(spark, folder, "gl_claim_versions"))
+
+
+def reserve_losses(spark: SparkSession, folder: str) -> DataFrame:
+    """Each accident year's projected final losses, from the stored triangle of yearly valuations."""
+    histories = claim_versions.history(table(spark, folder, "gl_claim_versions"))
+    path = f"{new_run_folder(spark, 'loss-triangle')}/triangle"
+    claim_versions.incurred_triangle(histories, Lookups.defaults(spark), MAIN.eval_date.year).write.parquet(path)
+    return claim_versions.ultimate_losses(spark.read.parquet(path), MAIN.eval_date.year)
+
+
 # --- lookups and calendar ---------------------------------------------------------------
 
 
@@ -382,6 +419,11 @@ def metrics_overall(spark: SparkSession, folder: str) -> DataFrame:
     return metrics_by(main_fact(spark, folder))
 
 
+def metrics_cube(spark: SparkSession, folder: str) -> DataFrame:
+    """All thirteen metrics by state, subline and policy size band, with every subtotal and the total."""
+    return cube_metrics(main_fact(spark, folder), ["st", "sub", "policy_size_band"])
+
+
 def premium_by_subline_trigger(spark: SparkSession, folder: str) -> DataFrame:
     return metrics_by(main_fact(spark, folder), ["sub", "cov"],
                       ["transaction_count", "written_premium", "earned_premium"])

@@ -40,6 +40,14 @@ SITE_COLUMNS: list[tuple[str, str]] = [("loc_nbr", "string"), ("clmt_nbr", "stri
 # Personal data; never selected past the reader.
 PERSONAL_COLUMNS = ("insrd_name", "insrd_addr_1", "insrd_city")
 
+# Successive valuations of claims, as a claim system lands them.
+CLAIM_VERSION_COLUMNS: list[tuple[str, str]] = [
+    ("claim_nbr", "string"), ("version_no", "bigint"), ("action", "string"), ("valued_on", "date"),
+    ("pol_nbr", "string"), ("asl", "decimal(38,1)"), ("acc_dt", "string"), ("clm_status", "string"),
+    ("pd_indem", "decimal(38,1)"), ("case_rsv", "decimal(38,1)"), ("pd_alae", "decimal(38,1)"),
+    ("total_alae", "decimal(38,1)"), ("recovery_amt", "decimal(38,1)"), *LANDING_COLUMNS,
+]
+
 STAGED_COLUMNS: list[tuple[str, str]] = [
     ("carrier_code", "string"),
     ("submission_id", "string"),
@@ -167,5 +175,6 @@ def struct(columns: list[tuple[str, str]]) -> T.StructType:
 
 RAW_SCHEMA = struct(RAW_COLUMNS)
 LANDED_SCHEMA = struct(RAW_COLUMNS + LANDING_COLUMNS)
+CLAIM_VERSION_SCHEMA = struct(CLAIM_VERSION_COLUMNS)
 STAGED_SCHEMA = struct(STAGED_COLUMNS)
 FACT_SCHEMA = struct(FACT_COLUMNS)
