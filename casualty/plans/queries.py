@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 
 from casualty.config import RunConfig
 from casualty.functions.metrics import ALL_METRICS
-from casualty.operators import claim_versions, terms
+from casualty.operators import claim_versions, rating, terms
 from casualty.operators.calendar import time_spine_for_run
 from casualty.operators.checks import (
     check_expression,
@@ -33,12 +33,13 @@ from casualty.operators.checks import (
     offending_values,
     reconcile_premium as reconcile_premium_check,
 )
-from casualty.operators.development import loss_development, ultimate_claims
+from casualty.operators.development import accident_quarter_ratios, loss_development, ultimate_claims, ultimate_claims_range as claims_range
 from casualty.operators.fact import Stages, build_fact, build_stages, build_union_fact, checked_frame
 from casualty.operators.flags import QC_FLAG_NAMES
 from casualty.operators.metrics import metrics_by, metrics_cube as cube_metrics, metrics_on_spine, period
 from casualty.operators.standardize import stage_feed
 from casualty.plans import jobs
+from casualty.plans.carrier_codes import build_carriers_fact
 from casualty.plans.feed_review import repeated_rows, trace_errors
 from casualty.plans.suite import fact_checks, gl_stage_checks, run_check_suite as check_suite, staged_checks
 from casualty.sources.export import export_submissions, read_submissions
@@ -241,6 +242,13 @@ def union_carriers_fact(spark: SparkSession, folder: str) -> DataFrame:
     return read_fact(spark, path)
 
 
+def fact_with_carrier_codes(spark: SparkSession, folder: str) -> DataFrame:
+    """One fact over all three carriers, each read through its own code book wherever that is fit for use."""
+    sites = read_raw_feed(spark, f"{folder}/gl_feed_sites.parquet", site_columns=True)
+    feeds = [(main_feed(spark, folder), MAIN), (alt_feed(spark, folder), ALT), (sites, SITES)]
+    return build_carriers_fact(feeds, table(spark, folder, "carrier_codes"), new_run_folder(spark, "carriers-fact"))
+
+
 def export_submission(spark: SparkSession, folder: str) -> DataFrame:
     """Each carrier's submission exported as delimited files, and read back from them."""
     path = f"{shared_root(spark)}/gl-fact-export"
@@ -283,6 +291,26 @@ def project_ultimate_claims(spark: SparkSession, folder: str) -> DataFrame:
     return ultimate_claims(main_fact(spark, folder), MAIN.eval_date.year)
 
 
+def ultimate_claims_range(spark: SparkSession, folder: str) -> DataFrame:
+    """A range around each accident year's projected number of claims, from redrawn claims."""
+    return claims_range(main_fact(spark, folder), MAIN.eval_date.year)
+
+
+def loss_ratio_by_accident_quarter(spark: SparkSession, folder: str) -> DataFrame:
+    """Losses that occurred in each quarter against the premium earned in it, by subline, with a rolling year."""
+    return accident_quarter_ratios(main_stages(spark, folder).claims, MAIN.eval_date.isoformat())
+
+
+def loss_cost_relativities(spark: SparkSession, folder: str) -> DataFrame:
+    """How state, class and policy size each drive claim frequency, apart from the other two."""
+    return rating.frequency_relativities(main_fact(spark, folder), MAIN.eval_date)
+
+
+def class_credibility(spark: SparkSession, folder: str) -> DataFrame:
+    """How far each class's own loss ratio can be trusted, and its blend with the overall one."""
+    return rating.class_credibility(main_fact(spark, folder))
+
+
 # --- policy terms and claim versions -------------------------------------------------------
 
 
