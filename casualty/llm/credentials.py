@@ -23,27 +23,42 @@ BASE = {
 #: Well-known forms of service tokens, private keys and passwords within URLs; reported only where they look live.
 FORMS = {
     "issued": (r"(gh[oprsu]_[A-Za-z0-9]{30,}|sk_live_[A-Za-z0-9]{16,}|xox[abprs]-[A-Za-z0-9-]{16,}|AIza[A-Za-z0-9_-]{35}|eyJ[A-Za-z0-9_-]{16,}\.[A-Za-z0-9_-]{16,}\.[A-Za-z0-9_-]{16,})", 20),
-    "key": (r"-----BEGIN\x20(?:[A-Z0-9]+\x20){0,3}PRIVATE\x20KEY(?:\x20BLOCK)?-----([\s\S]{40,20000}?)-----END\x20(?:[A-Z0-9]+\x20){0,3}PRIVATE\x20KEY(?:\x20BLOCK)?-----", 40),
-    "url": (r"://[A-Za-z0-9._-]{1,64}:([A-Za-z0-9+/_.=!$%^&*-]{8,64})@", 8),
+    "key": (r"^-----BEGIN\x20(?:[A-Z0-9]+\x20){0,3}PRIVATE\x20KEY(?:\x20BLOCK)?-----([\s\S]{40,}?)-----END\x20(?:[A-Z0-9]+\x20){0,3}PRIVATE\x20KEY(?:\x20BLOCK)?-----", 40),
+    "url": (r"://[A-Za-z0-9._-]++:([A-Za-z0-9+/_.=!$%^&*-]{8,}+)@", 8),
 }
 KINDS = (*BASE, *FORMS)
+#: Forms that are sought only where one can begin, so that headers without an end cost one search of what follows each.
+BEGINNINGS = {"key": r"(?=-----BEGIN\x20)"}
 #: What hints that a text may hold a match at all, so that most texts are searched once.
-HINT = r"AKIA|[0-9a-f]{24}|(?i:passw(?:or)?d|secret|token|api_?key)|gh[oprsu]_|sk_live_|xox[abprs]-|AIza|eyJ|PRIVATE\x20KEY|://[^\x20/@]{1,64}:"
+HINT = r"AKIA|[0-9a-f]{24}|(?i:passw(?:or)?d|secret|token|api_?key)|gh[oprsu]_|sk_live_|xox[abprs]-|AIza|eyJ|PRIVATE\x20KEY|://[^\x20/@:]++:"
 
 
 def _quoted(pattern: str) -> str:
     return "'" + pattern.replace("\\", "\\\\").replace("'", "\\'") + "'"
 
 
+def _pieces(kind: str, text: str, pattern: str) -> str:
+    """SQL for three arrays: the lengths of the text before each match, the matches' lengths, and their secrets.
+
+    A form with a known beginning has an entry for each of them; where none follows, its length is 0.
+    """
+    if kind not in BEGINNINGS:
+        matches = [f"regexp_extract_all({text}, {_quoted(pattern)}, {group})" for group in (0, 1)]
+        gaps = f"transform(split({text}, {_quoted(pattern)}, -1), x -> length(x))"
+        return f"{gaps} AS gaps, transform({matches[0]}, x -> length(x)) AS lengths, {matches[1]} AS secrets"
+    parts = f"split({text}, {_quoted(BEGINNINGS[kind])}, -1)"
+    match, secret = (f"regexp_extract(x, {_quoted(pattern)}, {group})" for group in (0, 1))
+    gaps = f"concat(array(0), transform({parts}, x -> length(x) - length({match})))"
+    return f"{gaps} AS gaps, transform({parts}, x -> length({match})) AS lengths, transform({parts}, x -> {secret}) AS secrets"
+
+
 def candidates(documents: DataFrame, *, text: str = "text", repository: str = "doc_id", owner: str = "source") -> DataFrame:
     """Add ``row``, ``repository``, ``owner`` and ``pieces``: per kind, the text between matches and the matches."""
     pieces = [
-        f"struct('{kind}' AS kind, {number} AS kind_number, {least} AS least, transform(split(`{text}`, {_quoted(pattern)}, -1), x -> length(x)) AS gaps, "
-        f"transform(regexp_extract_all(`{text}`, {_quoted(pattern)}, 0), x -> length(x)) AS lengths, "
-        f"regexp_extract_all(`{text}`, {_quoted(pattern)}, 1) AS secrets)"
+        f"struct('{kind}' AS kind, {number} AS kind_number, {least} AS least, {_pieces(kind, f'`{text}`', pattern)})"
         for number, (kind, (pattern, least)) in enumerate({**BASE, **FORMS}.items())
     ]
-    found = f"CASE WHEN `{text}` RLIKE {_quoted(HINT)} THEN filter(array({', '.join(pieces)}), x -> size(x.secrets) > 0) END"
+    found = f"CASE WHEN `{text}` RLIKE {_quoted(HINT)} THEN filter(array({', '.join(pieces)}), x -> exists(x.lengths, n -> n > 0)) END"
     return documents.withColumns({
         "row": F.monotonically_increasing_id(),
         "repository": F.col(repository).cast("string"),
