@@ -19,6 +19,8 @@ import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from casualty.sources.tables import materialize
+
 _WORD = re.compile(r"[^\W\d_]+")
 
 
@@ -108,9 +110,13 @@ def fit_toxicity(
     toxic: str = "toxic",
     most_toxic: int = 6_000,
     most_unlabelled: int = 12_000,
+    most_words: int = 20_000,
     prior: float | None = None,
 ) -> Classifier:
-    """Train on a hash-chosen sample of at most ``most_toxic`` and ``most_unlabelled`` documents.
+    """Train on a hash-chosen sample of at most ``most_toxic`` and ``most_unlabelled`` documents, one for each key.
+
+    Of their words only the ``most_words`` reach the driver that toxic
+    examples hold more often than other text, by the widest margin.
 
     ``labels`` has a row (key, toxic) per labelled document. Unlabelled text
     is drawn from all ``documents``, whatever their label. ``prior``, the
@@ -119,19 +125,31 @@ def fit_toxicity(
     known = labels.where(F.col(key).isNotNull() & F.col(toxic).isNotNull()).select(key, F.col(toxic).cast("int").alias("sign"))
     if prior is None:
         prior = known.agg(F.avg("sign")).first()[0] or 0.0
-    order = F.xxhash64(F.col(key).cast("string"), F.lit(5))
-    examples = known.where("sign = 1").select(key).distinct().join(documents.select(key), key, "left_semi")
-    picked = examples.orderBy(order).limit(most_toxic).withColumn("sign", F.lit(1)).unionAll(
-        documents.where(F.col(key).isNotNull()).select(key).orderBy(order).limit(most_unlabelled).withColumn("sign", F.lit(0))
-    )
+    spark, order = documents.sparkSession, F.xxhash64(F.col(key).cast("string"), F.lit(5))
+    ids = documents.where(F.col(key).isNotNull()).select(key).distinct()
+    examples = ids.join(known.where("sign = 1").select(key), key, "left_semi")
+    picked = examples.orderBy(order).limit(most_toxic).withColumn("sign", F.lit(1)).unionAll(ids.orderBy(order).limit(most_unlabelled).withColumn("sign", F.lit(0)))
 
     def hashed(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for frame in frames:
-            yield pd.DataFrame({"sign": frame["sign"], "words": [word_hashes(t).tobytes() for t in frame[text]]})
+            yield pd.DataFrame({"sign": frame["sign"], "of": frame["of"], "words": [word_hashes(t).view(np.int64) for t in frame[text]]})
 
     # the sample's ids are bounded by the two limits, so every task can hold them
-    rows = documents.select(key, text).join(F.broadcast(picked), key).select("sign", text).mapInPandas(hashed, "sign int, words binary").collect()
-    sets = {s: [np.frombuffer(r["words"], np.uint64) for r in rows if r["sign"] == s] for s in (0, 1)}
+    rows = documents.select(key, text).join(F.broadcast(picked), key).select("sign", F.col(key).cast("string").alias("of"), text)
+    sample = materialize(rows.mapInPandas(hashed, "sign int, of string, words array<long>").groupBy("sign", "of").agg(F.min("words").alias("words")), "toxicity-sample")
+    n = {r.sign: r.n for r in sample.groupBy("sign").agg(F.count("*").alias("n")).collect()}
+    counts = sample.select("sign", F.explode("words").alias("word")).groupBy("word").agg(F.count_if(F.expr("sign = 1")).alias("toxic"), F.count_if(F.expr("sign = 0")).alias("other"))
+    telling = counts.where("toxic >= 3").withColumn("lead", F.col("toxic") / max(1, n.get(1, 0)) - F.col("other") / max(1, n.get(0, 0)))
+    telling = telling.where("lead > 0").orderBy(F.desc("lead"), "word").limit(most_words)
+    words = np.sort(np.array([r.word for r in telling.select("word").collect()], np.int64).view(np.uint64))
+    shared = spark.sparkContext.broadcast(words)
+
+    def kept(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for frame in frames:
+            yield pd.DataFrame({"sign": frame["sign"], "words": [np.intersect1d(np.asarray(w, np.int64).view(np.uint64), shared.value, True).tobytes() for w in frame["words"]]})
+
+    found = sample.select("sign", "words").mapInPandas(kept, "sign int, words binary").collect()
+    sets = {s: [np.frombuffer(r["words"], np.uint64) for r in found if r["sign"] == s] for s in (0, 1)}
     return train(sets[1], sets[0], prior)
 
 
