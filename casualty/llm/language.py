@@ -2,9 +2,9 @@
 
 Each language is a distribution over hashed trigrams. A document is taken as
 drawn from a mixture of them: expectation shares each trigram out among the
-languages, maximisation makes the shares the new proportions. A smaller
-set of languages is kept whenever the likelihood it loses is below the penalty
-for the proportions it saves (Bayesian information criterion).
+languages, maximisation makes the shares the new proportions. From the best single
+language on, another is added as long as the likelihood gains more than the
+penalty for one more proportion (Bayesian information criterion).
 """
 
 from __future__ import annotations
@@ -73,14 +73,17 @@ class Languages:
                     break
             return share, float(counts @ np.log(own @ share))
 
-        kept = np.arange(len(self.names))
+        kept = np.array([(counts @ np.log(chance)).argmax()])
         share, fits = fit(kept)
-        while len(kept) > 1:
-            fewer = np.delete(kept, share.argmin())
-            less, worse = fit(fewer)
-            if fits - worse > penalty:
+        while len(kept) < len(self.names):
+            # what each language would add per unit of its share, given what the chosen ones explain
+            gain = (counts / (chance[:, kept] @ share)) @ chance
+            gain[kept] = -np.inf
+            more = np.append(kept, gain.argmax())
+            mixed, better = fit(more)
+            if better - fits <= penalty:
                 break
-            kept, share, fits = fewer, less, worse
+            kept, share, fits = more, mixed, better
         return dict(zip([self.names[k] for k in kept], share.tolist(), strict=True))
 
 
@@ -114,6 +117,7 @@ def predict_mixture(documents: DataFrame, model: Languages, *, text: str = "text
     """Add ``languages`` (proportion by language), ``lang_pred`` (the largest) and ``score`` (its proportion).
 
     A text that is null or has no letters gets no languages, ``und`` and 0.
+    Of languages with equal proportions the last by name is taken.
     Columns of these names are replaced.
     """
     shared = documents.sparkSession.sparkContext.broadcast(model)
