@@ -18,6 +18,7 @@ import re
 import sys
 from array import array
 from collections.abc import Iterator
+from urllib.parse import unquote
 
 import numpy as np
 import pyarrow as pa
@@ -223,7 +224,7 @@ def pack_documents(
     stored = spark.read.schema(schema).parquet(path)
 
     earlier = Window.partitionBy("length").orderBy("task").rowsBetween(Window.unboundedPreceding, -1)
-    counts = stored.groupBy(F.col("sequence_id").alias("task"), "length").agg(F.count("*").alias("n"))
+    counts = stored.groupBy(F.col("sequence_id").alias("task"), "length").agg(F.count("*").alias("n"), F.first("_metadata.file_path").alias("file"))
     ranked = materialize(counts.withColumn("first", F.coalesce(F.sum("n").over(earlier), F.lit(0))), "piece-ranks")
     totals = ranked.groupBy("length").agg(F.sum("n").alias("n"), F.max("task").alias("task")).collect()  # a row per length
     plan = spark.sparkContext.broadcast(plan_packing({r.length: r.n for r in totals}, capacity))
@@ -236,13 +237,20 @@ def pack_documents(
         return pa.StructArray.from_arrays([pa.array(sequences[at] + rank - firsts[at]), pa.array(offsets[at])], ["sequence_id", "offset"])
 
     def placed(first: int) -> DataFrame:
-        """The pieces of some tasks; the others' files are skipped by their statistics."""
-        some = stored.where(F.col("sequence_id").between(first, first + RANKED_TASKS - 1)).select(F.struct("*").alias("row"))
+        """The pieces of some tasks, read from the files that these wrote."""
+        own = materialize(ranked.where(F.col("task").between(first, first + RANKED_TASKS - 1)), "some-ranks")
+        files = [unquote(r.file) for r in own.select("file").distinct().collect()]
+        some = (spark.read.schema(schema).parquet(*files) if files else stored).select(F.struct("*").alias("row"))
         # at most a row per length for each of these tasks
-        ranks = F.broadcast(ranked.where(F.col("task").between(first, first + RANKED_TASKS - 1)).select("task", "length", "first"))
+        ranks = F.broadcast(own.select("task", "length", "first"))
         joined = some.join(ranks, (F.col("row.sequence_id") == F.col("task")) & (F.col("row.length") == F.col("length")))
         found = joined.select("row", place("length", F.col("first") + F.col("row.offset")).alias("place"))
         return found.select(*(F.col("row")[n].alias(n) for n in schema.names[:-2]), "place.sequence_id", "place.offset")
 
     tasks = max((r.task for r in totals), default=0) + 1
-    return functools.reduce(DataFrame.unionAll, map(placed, range(0, tasks, RANKED_TASKS)))
+    if tasks <= RANKED_TASKS:
+        return placed(0)
+    path = f"{new_run_folder(spark, 'packed')}/data"
+    for first in range(0, tasks, RANKED_TASKS):  # so that the ranks of only so many tasks are held at a time
+        placed(first).write.mode("append").option("compression", "zstd").parquet(path)
+    return spark.read.schema(schema).parquet(path)
