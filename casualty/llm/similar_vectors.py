@@ -1,6 +1,7 @@
 """Near duplicates among embeddings: every vector searches the small-world graph of every shard of its label.
 
-A search is trusted only as far as it is audited: a sample of each block is
+A search is trusted only as far as it is audited: a sample of each block, and
+slightly changed members of the shard, which surely have links there, are
 compared with the whole shard, and while links are missing the beams widen.
 Vectors whose whole beam is linked have more links than it can hold and are
 compared with the whole shard, in blocks.
@@ -38,6 +39,17 @@ def _shard(group: pa.Table) -> dict:
     }
 
 
+def probe_recall(graph: Graph, units: np.ndarray, least: float, width: int, probes: int = 64) -> float:
+    """Share of links that a beam finds for slightly changed members, of those whose links it can hold."""
+    rng, some = np.random.default_rng(9), np.linspace(0, len(units) - 1, min(probes, len(units))).astype(int)
+    noise = rng.normal(size=(len(some), units.shape[1])) * np.sqrt((1 - least) / units.shape[1])
+    changed = _unit(units[some] + noise)
+    links = (changed @ units.T >= least).sum(1)
+    found = (graph.search(changed, width)[1] >= least - 1e-6).sum(1)
+    held = links <= width
+    return np.minimum(found, links)[held].sum() / max(1, links[held].sum()) if held.any() else 1.0
+
+
 def find_links(
     graph: Graph, units: np.ndarray, queries: np.ndarray, least: float, widths: tuple[int, ...] = (16, 64), audit: int = 64, recall: float = 0.99
 ) -> Iterator[tuple[np.ndarray, np.ndarray]]:
@@ -57,6 +69,8 @@ def find_links(
     true = sum(len(verified(*pairs)[0]) for pairs in exact(sample))
     left = np.arange(len(queries))
     for width in widths:
+        if probe_recall(graph, units, least, width) < recall:
+            continue
         found, product = graph.search(queries[left], width)
         full = (product[:, -1] >= least - 1e-6) & (found.shape[1] < len(units))
         q, slot = np.nonzero((product >= least - 1e-6) & (found >= 0))
