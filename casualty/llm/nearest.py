@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import functools
 import math
 import pickle
 from collections.abc import Iterator
@@ -12,7 +13,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from casualty.llm.hnsw import Graph
-from casualty.llm.vectors import SHARD, comparable, matrix, per_group, usual_length
+from casualty.llm.vectors import SHARD, comparable, matrix, per_group
 from casualty.sources.tables import materialize
 
 FOUND = "query_id long, vec_id long, score double"
@@ -40,14 +41,20 @@ def nearest_vectors(
     """``query_id, rank, vec_id, score``: for each row that ``queries`` selects, the ``k`` other rows with the largest inner product found.
 
     Ties go to the smaller id, and scores are exact for the given vectors.
-    Vectors that are null, zero, not finite, without an id, or of another
-    length than most, take no part. Of identical vectors only the ``k + 1``
+    Vectors that are null, zero, not finite or without an id take no part, and
+    those of different lengths are not compared. Of identical vectors only the ``k + 1``
     with the smallest ids can be among the nearest, so only they are indexed.
     ``width`` is the beam of each search. Every block of queries meets every
     shard in a task of its own.
     """
     usable = comparable(embeddings, vector=vector).where(F.col(key).isNotNull())
-    usable = usable.where(F.size(vector) == usual_length(usable, vector=vector)).select(F.col(key).alias("id"), F.col(vector).alias("vector"), queries.alias("asked"))
+    usable = usable.select(F.col(key).alias("id"), F.col(vector).alias("vector"), queries.alias("asked"))
+    lengths = sorted(r.n for r in usable.select(F.size("vector").alias("n")).distinct().collect()) or [0]
+    found = [_nearest_of_length(usable.where(F.size("vector") == n), k, width, shard) for n in lengths]
+    return functools.reduce(DataFrame.unionAll, found)
+
+
+def _nearest_of_length(usable: DataFrame, k: int, width: int, shard: int) -> DataFrame:
     copies = Window.partitionBy("vector").orderBy("id")
     indexed = materialize(usable.withColumn("copy", F.row_number().over(copies)).where(F.col("copy") <= k + 1).select("id", "vector"), "vectors")
     asked = materialize(usable.where("asked").select("id", "vector"), "query-vectors")

@@ -21,13 +21,6 @@ def comparable(embeddings: DataFrame, *, vector: str = "embedding") -> DataFrame
     )
 
 
-def usual_length(embeddings: DataFrame, *, vector: str = "embedding") -> int:
-    """The most common vector length, the shorter of equally common ones; 0 for an empty table."""
-    counts = embeddings.groupBy(F.size(vector).alias("n")).count()
-    first = counts.orderBy(F.desc("count"), "n").first()
-    return first["n"] if first else 0
-
-
 def matrix(column: pa.Array) -> np.ndarray:
     """Vectors of equal length as the rows of a matrix, in double precision."""
     flat = column.flatten().to_numpy(zero_copy_only=False)

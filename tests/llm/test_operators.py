@@ -241,6 +241,40 @@ def test_private_key_blocks_are_found(spark):
     assert rows[3] == []
 
 
+def test_long_credentials_and_headers_without_end(spark):
+    # made-up credentials
+    word, user = "Ab3dE5gH7j" * 12, "u" * 100
+    block = f"-----BEGIN PRIVATE KEY-----\nProc-Type: 4\n{'Zy9xW7vU5tQ' * 5000}\n-----END PRIVATE KEY-----"
+    headers = "-----BEGIN RSA PRIVATE KEY-----\n" * 20_000
+    texts = [(1, f"see db://{user}:{word}@host"), (2, f"{headers}{block} {block}x"), (3, headers + "é" * 100)]
+    rows = {r.doc_id: r.spans for r in credentials.find_secrets(spark.createDataFrame(texts, "doc_id long, text string"), owner="doc_id").collect()}
+    assert [(s.kind, s.start, s.end) for s in rows[1]] == [("url", 6, 6 + 3 + 100 + 1 + 120 + 1)]
+    assert [(s.kind, s.start, s.end) for s in rows[2]] == [("key", len(headers), len(headers + block)), ("key", len(headers + block) + 1, len(headers + block) * 2 - len(headers) + 1)]
+    assert rows[3] == []
+
+
+def test_name_parts_are_found_in_one_pass():
+    import re
+
+    rng = np.random.default_rng(4)
+    for _ in range(300):
+        names = {"".join(rng.choice([*"ab.%+-1"], 5)) for _ in range(6)}
+        text = " ".join("".join(rng.choice([*names, "a", ".", "%", "é", "@", "_"], 3)) for _ in range(20))
+        plain = [m.span() for n in names for m in re.finditer(rf"(?<![\w.@-]){re.escape(n)}(?![\w@-])", text)]
+        assert sorted(pii.mentions(text, names)) == sorted(plain)
+
+
+def test_toxicity_takes_one_document_for_each_key(spark, monkeypatch):
+    # invented texts; a third of all rows share one key
+    rows = [(i if i % 3 else 1, f"word{chr(97 + i % 20)} grumbler {'filler ' * (i % 5)}") for i in range(900)]
+    seen = {}
+    monkeypatch.setattr(toxicity, "train", lambda toxic, other, prior: seen.update(toxic=toxic, other=other))
+    texts, labels = spark.createDataFrame(rows, "doc_id long, text string"), spark.createDataFrame([(1, 1), (2, 1), (4, 0), (4, 0)], "doc_id long, toxic int")
+    toxicity.fit_toxicity(texts, labels, most_unlabelled=100, most_words=3)
+    assert len(seen["toxic"]) == 2 and len(seen["other"]) == 100
+    assert len({w for d in seen["toxic"] + seen["other"] for w in d.tolist()}) <= 3
+
+
 VECTORS = "vec_id long, embedding array<float>, label int"
 
 
@@ -267,6 +301,21 @@ def test_nearest_vectors_against_brute_force(spark):
         total += 10
     assert hits >= 0.95 * total
     assert nearest.nearest_vectors(rows.limit(0), F.lit(True)).count() == 0
+    short = spark.createDataFrame([(1000 + i, [float(i), 1.0], 1) for i in range(1, 4)], VECTORS)
+    few = nearest.nearest_vectors(rows.unionAll(short), F.col("vec_id") == 1002, k=10).orderBy("rank").collect()
+    assert [(r.vec_id, r.score) for r in few] == [(1003, 7.0), (1001, 3.0)]
+
+
+def test_a_graph_without_its_links_is_not_trusted():
+    from casualty.llm.hnsw import Graph
+
+    units = similar_vectors._unit(np.random.default_rng(3).normal(size=(600, 16)))
+    graph = Graph(units)
+    assert similar_vectors.probe_recall(graph, units, 0.93, 16) >= 0.99
+    graph.layers = [(members, np.full_like(links, -1)) for members, links in graph.layers]
+    assert similar_vectors.probe_recall(graph, units, 0.93, 16) < 0.5
+    q, near = (np.concatenate(x) for x in zip(*similar_vectors.find_links(graph, units, units, 0.93), strict=True))
+    assert set(zip(q.tolist(), near.tolist(), strict=True)) == set(zip(*(x.tolist() for x in np.nonzero(units @ units.T >= 0.93)), strict=True))
 
 
 def test_linked_vectors_against_brute_force(spark):
