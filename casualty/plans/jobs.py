@@ -5,6 +5,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 from dataclasses import dataclass
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -12,7 +13,7 @@ from pyspark.sql import functions as F
 from casualty.config import GL_ASL_CODES, RunConfig
 from casualty.functions.money import earned_premium
 from casualty.operators.calendar import time_spine_for_run
-from casualty.operators.enrich import add_coverage, add_subline, filter_gl_lines
+from casualty.operators.enrich import add_coverage, add_subline, filter_gl_lines, raw_gl_lines
 from casualty.operators.fact import Stages, checked_frame, stages_from_staged
 from casualty.operators.standardize import stage_feed
 from casualty.plans.suite import LOSS_RATIO, NEGATIVE_SHARE, ORPHANS, RECONCILIATION, declared_row_checks, run_check_suite
@@ -186,68 +187,48 @@ def earned_premium_development(
     """Written and earned premium by subline and trigger at every submitted evaluation date.
 
     Equal to building each carrier's fact at each of its evaluation dates and
-    summing, without doing so:
-
-    * row counts, written premium and which rows have an earned premium at
-      all do not depend on the date, so they are summed once per (carrier,
-      sub, cov) and joined to the carrier's evaluation dates;
-    * a group is fully earned from its effective date plus its term on, and
-      then earns exactly its written premium: those amounts are summed per
-      day they become fully earned, then added to every later evaluation
-      date (a join of two small tables);
-    * only evaluation dates inside a group's term compute the pro-rata
-      premium, row by row.
-
-    All three parts are summed straight to a subline, trigger and date, before
-    any shuffle.
+    summing, without doing so. The dates are few, so they are part of the plan,
+    and each feed is read once. Every row has an entry
+
+    * without date, for what does not depend on it: counts and written premium;
+    * for each evaluation date within its term, with the premium earned by then;
+    * for the first evaluation date on which it is fully earned, with its
+      written premium, which then counts at every later date too.
+
+    All entries are summed by subline, trigger and date before the shuffle.
     """
+    keys = ["carrier_code", "sub", "cov"]
+    days: dict[str, list[str]] = {}
+    for r in eval_points.select("carrier_code", "eval_date").distinct().orderBy("eval_date").collect():  # a row for each submission
+        days.setdefault(r.carrier_code, []).append(f"DATE '{r.eval_date}'")
     parts = []
     for raw, cfg in feeds:
-        staged = stage_feed(raw, cfg)
-        gl = add_coverage(add_subline(filter_gl_lines(staged), lookups), lookups)
-        parts.append(gl.select("carrier_code", "sub", "cov", "wprem", "policy_eff_date", "policy_exp_date"))
-    rows = parts[0]
-    for p in parts[1:]:
-        rows = rows.unionByName(p)
-    keys = ["carrier_code", "sub", "cov"]
-    rows = rows.withColumns({
-        "earns": F.expr("wprem IS NOT NULL AND policy_eff_date IS NOT NULL AND policy_exp_date IS NOT NULL"),
-        "full_from": F.expr("date_add(policy_eff_date, greatest(1, datediff(policy_exp_date, policy_eff_date)))"),
-    })
-    dates = eval_points.select("carrier_code", "eval_date").distinct()
-
-    totals = rows.groupBy(*keys).agg(
-        F.count("*").alias("transaction_count"),
-        F.sum("wprem").alias("written_premium"),
-        F.count_if("earns").alias("earning_rows"),
-    ).join(dates, "carrier_code")
-
-    full = (
-        rows.where("earns")
-        .groupBy(*keys, "full_from")
-        .agg(F.sum("wprem").cast("decimal(38,3)").alias("earned"))
-        .join(dates, "carrier_code")
-        .where(F.col("eval_date") >= F.col("full_from"))
-        .groupBy(*keys, "eval_date")
-        .agg(F.sum("earned").alias("earned"))
+        gl = add_coverage(add_subline(filter_gl_lines(stage_feed(raw_gl_lines(raw), cfg)), lookups), lookups)
+        earns = "wprem IS NOT NULL AND policy_eff_date IS NOT NULL AND policy_exp_date IS NOT NULL"
+        rows = gl.selectExpr(
+            *keys, "wprem", "policy_eff_date", "policy_exp_date",
+            f"CASE WHEN {earns} THEN date_add(policy_eff_date, greatest(1, datediff(policy_exp_date, policy_eff_date))) END AS full_from",
+            f"CAST(array({', '.join(days.get(cfg.carrier_code, []))}) AS ARRAY<DATE>) AS days",
+        )
+        dates = (
+            "concat(array(CAST(NULL AS DATE)), coalesce(filter(days, d -> d > policy_eff_date AND d < full_from), array()), "
+            "array_compact(array(array_min(filter(days, d -> d >= full_from)))))"
+        )
+        parts.append(rows.withColumn("day", F.explode(F.expr(dates))))
+    earned = earned_premium("wprem", "policy_eff_date", "policy_exp_date", "day")
+    sums = reduce(DataFrame.unionByName, parts).groupBy(*keys, "days", "day").agg(
+        F.count("*").alias("rows"), F.sum("wprem").alias("written"), F.count("full_from").alias("earning"),
+        F.sum(F.when(F.col("day") < F.col("full_from"), earned)).alias("partly"),
+        F.sum(F.when(F.col("day") >= F.col("full_from"), F.col("wprem"))).alias("fully"),
     )
-    in_term = F.col("eval_date") > F.col("policy_eff_date")
-    prem = earned_premium("wprem", "policy_eff_date", "policy_exp_date", "eval_date")
-    partial = (
-        rows.where("earns")
-        .join(dates, (rows["carrier_code"] == dates["carrier_code"]) & in_term
-              & (F.col("eval_date") < F.col("full_from")))
-        .drop(dates["carrier_code"])
-        .groupBy(*keys, "eval_date")
-        .agg(F.sum(prem).alias("earned"))
+    # from here on there is at most a row for each subline, trigger and date
+    total = lambda c: F.max(F.when(F.col("day").isNull(), F.col(c))).cast("bigint")
+    amounts = F.collect_list(F.when(F.col("day").isNotNull(), F.struct("day", "partly", "fully")))
+    groups = sums.groupBy(*keys, "days").agg(
+        total("rows").alias("transaction_count"), total("written").alias("written_premium"), total("earning").alias("earning"), amounts.alias("amounts")
     )
-    earned = full.unionByName(partial).groupBy(*keys, "eval_date").agg(F.sum("earned").alias("earned"))
-    return totals.join(earned, [*keys, "eval_date"], "left").select(
-        "carrier_code",
-        "eval_date",
-        "sub",
-        "cov",
-        F.col("transaction_count").cast("bigint").alias("transaction_count"),
-        F.col("written_premium").cast("bigint").alias("written_premium"),
-        F.when(F.col("earning_rows") > 0, F.coalesce("earned", F.lit(0))).cast("decimal(38,3)").alias("earned_premium"),
+    known = "CASE WHEN a.day = eval_date THEN coalesce(a.partly, 0) ELSE 0 END + CASE WHEN a.day <= eval_date THEN coalesce(a.fully, 0) ELSE 0 END"
+    summed = f"aggregate(amounts, CAST(0 AS DECIMAL(38,3)), (s, a) -> CAST(s + {known} AS DECIMAL(38,3)))"
+    return groups.withColumn("eval_date", F.explode("days")).selectExpr(
+        "carrier_code", "eval_date", "sub", "cov", "transaction_count", "written_premium", f"CASE WHEN earning > 0 THEN {summed} END AS earned_premium"
     )

@@ -44,3 +44,8 @@ def test_gl_filter_reaches_the_scan(spark, data_dir):
     fact = queries.main_fact(spark, str(data_dir / "sf0.001"))
     text = plan_text(fact)
     assert "PushedFilters: [In(asl" in text or "In(asl," in text
+
+
+def test_premium_development_reads_each_feed_once(spark, data_dir):
+    plan = plan_text(queries.earned_premium_development(spark, str(data_dir / "sf0.001")))
+    assert plan.count("FileScan parquet") == 2 and "Join" not in plan
