@@ -148,7 +148,8 @@ def fit_toxicity(
         for frame in frames:
             yield pd.DataFrame({"sign": frame["sign"], "words": [np.intersect1d(np.asarray(w, np.int64).view(np.uint64), shared.value, True).tobytes() for w in frame["words"]]})
 
-    found = sample.select("sign", "words").mapInPandas(kept, "sign int, words binary").collect()
+    # in one order, however rows arrive, so that the same documents always give the same scores
+    found = sorted(sample.select("sign", "words").mapInPandas(kept, "sign int, words binary").collect(), key=lambda r: bytes(r["words"]))
     sets = {s: [np.frombuffer(r["words"], np.uint64) for r in found if r["sign"] == s] for s in (0, 1)}
     return train(sets[1], sets[0], prior)
 
