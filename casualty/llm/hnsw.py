@@ -1,10 +1,9 @@
 """A hierarchical navigable small-world graph over one shard of vectors, in flat numpy arrays.
 
-A shard has a bounded number of vectors, so that each vector's nearest ones
-are found by block products instead of one search per insertion. In every layer
-a vector is linked to a diverse choice of its nearest ones, and of those
-nearest among the vectors before it in random order; the latter are far ones
-for the first vectors, which gives the long links that a search needs.
+Points are inserted in batches. Each is linked to a diverse choice of the
+nearest points before it, which the graph built so far finds for it, together
+with a product over its own batch. The first points thus get far links, which a
+search needs, and the work of an insertion hardly grows with the shard.
 """
 
 from __future__ import annotations
@@ -13,129 +12,160 @@ import pickle
 
 import numpy as np
 
+#: Queries that are searched together.
 BLOCK = 256
+#: Points that are inserted together.
+BATCH = 2_048
 
 
 class Graph:
-    """Vectors of equal length, the members of each layer and their neighbours (-1: none)."""
+    """Vectors of equal length, and for each layer the neighbours of its members (-1: none).
 
-    def __init__(self, vectors: np.ndarray, degree: int = 16, reach: int = 40, seed: int = 3) -> None:
-        self.vectors = np.ascontiguousarray(vectors, np.float32)
-        n = len(vectors)
-        height = np.floor(np.random.default_rng(seed).exponential(1 / np.log(degree), n)).astype(int)
-        norms = np.einsum("ij,ij->i", self.vectors, self.vectors, dtype=np.float64)
+    The points are kept in the order of insertion, highest first, so that the members of a layer are the first ones.
+    """
+
+    def __init__(self, vectors: np.ndarray, degree: int = 16, reach: int = 32, seed: int = 3) -> None:
+        n, rng = len(vectors), np.random.default_rng(seed)
+        height = np.sort(np.floor(rng.exponential(1 / np.log(degree), n)).astype(int))[::-1]
+        self.order = rng.permutation(n)
+        points = np.asarray(vectors, np.float32)[self.order]
+        norms = np.einsum("ij,ij->i", points, points, dtype=np.float64)
         # one more coordinate makes all lengths equal; then the largest product is the smallest distance
-        level = np.column_stack([self.vectors, np.sqrt(np.maximum(norms.max(initial=0) - norms, 0)).astype(np.float32)])
-        self.layers: list[tuple[np.ndarray, np.ndarray]] = []
-        for k in range(int(height.max(initial=0)) + 1):
-            members = np.flatnonzero(height >= k)
-            links = _link(level[members], degree, reach)
-            self.layers.append((members, links))
+        self.points = np.column_stack([points, np.sqrt(np.maximum(norms.max(initial=0) - norms, 0)).astype(np.float32)])
+        self.layers: list[np.ndarray] = []
+        for k in range(int(height.max(initial=0)), -1, -1):
+            self._add_layer(int((height >= k).sum()), degree, reach)
 
     def dumps(self) -> bytes:
         return pickle.dumps(self, protocol=5)
 
+    def _add_layer(self, n: int, degree: int, reach: int) -> None:
+        """Link the first ``n`` points below the layers built so far: ``degree`` own links each, and twice as many back."""
+        above = len(self.layers[-1]) if self.layers else 0
+        links = np.full((n, 3 * degree), -1, np.int32)
+        self.layers.append(links)
+        start = 0
+        while start < n:
+            # searches enter by members of the layer above, so these come in the first batch
+            end = min(n, max(start + BATCH, above))
+            chosen = []
+            for at in range(start, end, BLOCK):
+                own = np.arange(at, min(at + BLOCK, end))
+                near, value = _nearest_before(self.points, own, start, reach)
+                if start:
+                    found, product = self._beam(self.points[own], reach, 4)
+                    near, value = np.concatenate([near, found], 1), np.concatenate([value, product], 1)
+                kept, value = _diverse(self.points, near, value, degree)
+                links[own, : kept.shape[1]] = kept
+                row, column = np.nonzero(kept >= 0)
+                chosen.append((own[row], kept[row, column], value[row, column]))
+            _link_back(self.points, links[:, degree:], *(np.concatenate(x) for x in zip(*chosen, strict=True)))
+            start = end
+
     def _descend(self, queries: np.ndarray) -> np.ndarray:
         """The member of the lowest layer to start each query from."""
-        at = np.full(len(queries), self.layers[-1][0][0])
-        for members, links in self.layers[:0:-1]:
-            own = np.searchsorted(members, at)
-            best = np.einsum("qd,qd->q", queries, self.vectors[at])
-            while True:
-                near = links[own]
-                product = np.einsum("qd,qkd->qk", queries, self.vectors[members[near]])
+        at = np.zeros(len(queries), np.int64)
+        best = queries @ self.points[0]
+        for links in self.layers[:-1]:
+            live = np.arange(len(queries))
+            while len(live):
+                near = links[at[live]]
+                product = np.einsum("qd,qkd->qk", queries[live], self.points[near])
                 product[near < 0] = -np.inf
-                step = product.argmax(1)
-                higher = product.max(1)
-                moves = higher > best
-                if not moves.any():
-                    break
-                own = np.where(moves, near[np.arange(len(own)), step], own)
-                best = np.maximum(best, higher)
-            at = members[own]
+                step, higher = product.argmax(1), product.max(1)
+                moves = higher > best[live]
+                live, near, step = live[moves], near[moves], step[moves]
+                at[live], best[live] = near[np.arange(len(live)), step], higher[moves]
         return at
 
     def search(self, queries: np.ndarray, width: int, expand: int = 4) -> tuple[np.ndarray, np.ndarray]:
         """Positions of up to ``width`` vectors with the largest inner products found, and these products, largest first."""
-        queries = np.ascontiguousarray(queries, np.float32)
-        width = min(width, len(self.vectors))
+        queries = np.column_stack([np.asarray(queries, np.float32), np.zeros(len(queries), np.float32)])
+        width = min(width, len(self.points))
         found = np.full((len(queries), width), -1, np.int64)
         products = np.full((len(queries), width), -np.inf, np.float32)
         for at in range(0, len(queries), BLOCK):
-            found[at : at + BLOCK], products[at : at + BLOCK] = self._beam(queries[at : at + BLOCK], width, expand)
+            near, products[at : at + BLOCK] = self._beam(queries[at : at + BLOCK], width, expand)
+            found[at : at + BLOCK] = np.where(near >= 0, self.order[near], -1)
         return found, products
 
     def _beam(self, queries: np.ndarray, width: int, expand: int) -> tuple[np.ndarray, np.ndarray]:
-        n, links = len(self.vectors), self.layers[0][1]
-        beam = np.full((len(queries), width), n, np.int64)
+        """The best ``width`` points met while the ``expand`` best ones not yet visited are visited at each step."""
+        n, links = len(self.layers[-1]), self.layers[-1]
+        beam = np.full((len(queries), width), -1, np.int64)
         score = np.full((len(queries), width), -np.inf, np.float32)
+        waiting = np.zeros((len(queries), width), bool)
         beam[:, 0] = self._descend(queries)
-        score[:, 0] = np.einsum("qd,qd->q", queries, self.vectors[beam[:, 0]])
-        seen = np.zeros((len(queries), n + 1), bool)
-        seen[:, n] = seen[np.arange(len(queries)), beam[:, 0]] = True
-        waiting = beam < n
+        score[:, 0] = np.einsum("qd,qd->q", queries, self.points[beam[:, 0]])
+        waiting[:, 0] = True
+        # the last place stands for missing links
+        seen = np.zeros((len(queries), n + 1), np.int16)
+        seen[:, n] = seen[np.arange(len(queries)), beam[:, 0]] = -1
+        seen = seen.reshape(-1)
         live = np.arange(len(queries))
         while len(live):
             rows = live[:, None]
             pick = np.argsort(~waiting[live], axis=1, kind="stable")[:, :expand]
             good = waiting[rows, pick]
             waiting[rows, pick] = False
-            near = links[np.minimum(beam[rows, pick], n - 1)]
-            near = np.where(good[:, :, None] & (near >= 0), near, n).reshape(len(live), -1)
-            near.sort(axis=1)
-            fresh = ~seen[rows, near]
-            fresh[:, 1:] &= near[:, 1:] != near[:, :-1]
-            seen[rows, near] = True
-            product = np.einsum("qd,qkd->qk", queries[live], self.vectors[np.minimum(near, n - 1)])
-            score_all = np.concatenate([score[live], np.where(fresh, product, -np.inf)], axis=1)
-            order = np.argsort(-score_all, axis=1, kind="stable")[:, :width]
-            ids = np.concatenate([beam[live], np.where(fresh, near, n)], axis=1)
-            open_all = np.concatenate([waiting[live], fresh], axis=1)
-            take = np.arange(len(live))[:, None]
-            beam[live], score[live], waiting[live] = ids[take, order], score_all[take, order], open_all[take, order]
+            near = np.where(good[:, :, None], links[beam[rows, pick]], -1).reshape(len(live), -1)
+            cell = np.where(near >= 0, near, n) + rows * (n + 1)
+            # of a point met twice in one step, only the place written last counts
+            row, column = np.nonzero(seen[cell] == 0)
+            cell = cell[row, column]
+            seen[cell] = column + 1
+            last = seen[cell] == column + 1
+            row, column = row[last], column[last]
+            product = np.full(near.shape, -np.inf, np.float32)
+            product[row, column] = np.einsum("ij,ij->i", queries[live[row]], self.points[near[row, column]])
+            score_all = np.concatenate([score[live], product], axis=1)
+            order = np.argsort(-score_all, axis=1)[:, :width]
+            score[live] = np.take_along_axis(score_all, order, 1)
+            beam[live] = np.take_along_axis(np.concatenate([beam[live], near], axis=1), order, 1)
+            waiting[live] = np.take_along_axis(np.concatenate([waiting[live], product > -np.inf], axis=1), order, 1)
             live = live[waiting[live].any(axis=1)]
-        return np.where(beam < n, beam, -1), score
+        return np.where(score > -np.inf, beam, -1), score
+
 
+def _nearest_before(points: np.ndarray, own: np.ndarray, start: int, reach: int) -> tuple[np.ndarray, np.ndarray]:
+    """For each of the consecutive points ``own``, the nearest from ``start`` up to itself, and their products."""
+    products = points[own] @ points[start : own[-1] + 1].T
+    products[np.arange(start, own[-1] + 1) >= own[:, None]] = -np.inf
+    reach = min(reach, products.shape[1])
+    near = np.argpartition(-products, reach - 1, axis=1)[:, :reach]
+    return near + start, np.take_along_axis(products, near, 1)
 
-def _diverse(points: np.ndarray, own: np.ndarray, near: np.ndarray, products: np.ndarray, most: int) -> np.ndarray:
-    """Of each row's candidates, nearest first, those nearer to the point than to any chosen before; -1 elsewhere."""
-    between = np.einsum("bcd,bed->bce", points[near], points[near])
+
+def _diverse(points: np.ndarray, near: np.ndarray, value: np.ndarray, most: int) -> tuple[np.ndarray, np.ndarray]:
+    """Of each row's candidates, nearest first, up to ``most`` that are nearer to the row's point than to any chosen before."""
+    order = np.argsort(-value, axis=1)
+    near, value = np.take_along_axis(near, order, 1), np.take_along_axis(value, order, 1)
+    between = points[near] @ points[near].transpose(0, 2, 1)
+    rival = np.full(near.shape, -np.inf, np.float32)
     chosen = np.zeros(near.shape, bool)
     for c in range(near.shape[1]):
-        rival = np.where(chosen, between[:, c], -np.inf).max(1)
-        chosen[:, c] = (products[:, c] > -np.inf) & (products[:, c] >= rival) & (chosen.sum(1) < most) & (near[:, c] != own)
-    return np.where(chosen, near, -1)
-
-
-def _link(points: np.ndarray, degree: int, reach: int) -> np.ndarray:
-    """Neighbours of points of equal length: two choices of ``degree`` each, and links back as far as there is room."""
-    n, reach = len(points), min(reach, len(points))
-    place = np.random.default_rng(n).permutation(n)
-    pairs = []
-    for at in range(0, n, BLOCK):
-        own = np.arange(at, min(at + BLOCK, n))
-        products = points[own] @ points.T
-        products[np.arange(len(own)), own] = -np.inf
-        for earlier in (False, True):
-            if earlier:
-                products[place[None] >= place[own, None]] = -np.inf
-            near = np.argpartition(-products, reach - 1, axis=1)[:, :reach]
-            value = np.take_along_axis(products, near, 1)
-            order = np.argsort(-value, axis=1)
-            near, value = np.take_along_axis(near, order, 1), np.take_along_axis(value, order, 1)
-            kept = _diverse(points, own, near, value, degree)
-            row, column = np.nonzero(kept >= 0)
-            pairs.append((own[row], kept[row, column], value[row, column]))
-    a, b, value = (np.concatenate(x) for x in zip(*pairs, strict=True))
-    # own links first, then links back, each nearest first
-    source, target = np.concatenate([a, b]), np.concatenate([b, a])
-    back, value = np.repeat([0, 1], len(a)), np.concatenate([value, value])
-    _, first = np.unique(source * n + target, return_index=True)
-    source, target, back, value = source[first], target[first], back[first], value[first]
-    order = np.lexsort((-value, back, source))
+        chosen[:, c] = (value[:, c] > -np.inf) & (value[:, c] >= rival[:, c])
+        rival = np.where(chosen[:, c, None], np.maximum(rival, between[:, c]), rival)
+    first = np.argsort(~chosen, axis=1, kind="stable")[:, :most]
+    return np.where(np.take_along_axis(chosen, first, 1), np.take_along_axis(near, first, 1), -1), np.take_along_axis(value, first, 1)
+
+
+def _link_back(points: np.ndarray, back: np.ndarray, source: np.ndarray, target: np.ndarray, value: np.ndarray) -> None:
+    """Enter each source among the links back of its target; where room is short, a diverse choice stays."""
+    room = back.shape[1]
+    order = np.lexsort((-value, target))
     source, target = source[order], target[order]
-    place = np.arange(len(source)) - np.searchsorted(source, source)
-    links = np.full((n, 3 * degree), -1, np.int32)
-    room = place < 3 * degree
-    links[source[room], place[room]] = target[room]
-    return links
+    place = np.arange(len(target)) - np.searchsorted(target, target)
+    source, target, place = source[place < room], target[place < room], place[place < room]
+    to, row = np.unique(target, return_inverse=True)
+    new = np.full((len(to), room), -1, np.int32)
+    new[row, place] = source
+    both = np.concatenate([back[to], new], 1)
+    both = np.take_along_axis(both, np.argsort(both < 0, axis=1, kind="stable"), 1)
+    back[to] = both[:, :room]
+    crowded = np.flatnonzero(both[:, room] >= 0) if len(to) else []
+    for at in range(0, len(crowded), BLOCK):
+        some = crowded[at : at + BLOCK]
+        near = both[some]
+        product = np.einsum("qd,qkd->qk", points[to[some]], points[near])
+        back[to[some]] = _diverse(points, near, np.where(near >= 0, product, -np.inf), room)[0]

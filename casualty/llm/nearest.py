@@ -1,9 +1,13 @@
-"""Approximate nearest neighbours: a small-world graph per shard, and the shards' results merged."""
+"""Approximate nearest neighbours: a small-world graph per shard, and the shards' results merged.
+
+How wide a search must be depends on the vectors: where they have little
+structure, far more of them must be visited. Each shard therefore tries its
+graph on some of its own members and widens the beam until they find enough.
+"""
 
 from __future__ import annotations
 
 import functools
-import math
 import pickle
 from collections.abc import Iterator
 
@@ -13,15 +17,33 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from casualty.llm.hnsw import Graph
-from casualty.llm.vectors import SHARD, comparable, matrix, per_group
+from casualty.llm.vectors import SHARD, comparable, matrix, per_group, shard_count
 from casualty.sources.tables import materialize
 
 FOUND = "query_id long, vec_id long, score double"
 
 
-def _graph(group: pa.Table) -> dict:
+#: Queries that meet a shard in one task.
+QUERIES = 32_768
+
+
+def audited_width(graph: Graph, vectors: np.ndarray, k: int, width: int, recall: float, probes: int = 128) -> int:
+    """``width``, doubled until some of the vectors find that share of their ``k`` largest products, all counted."""
+    some = vectors[np.linspace(0, len(vectors) - 1, min(probes, len(vectors))).astype(int)]
+    k = min(k, len(vectors))
+    least = np.concatenate([np.partition(some[at : at + 16] @ vectors.T, -k, axis=1)[:, -k] for at in range(0, len(some), 16)])
+    # products are searched in single precision
+    least -= 1e-6 * np.abs(least)
+    while width < len(vectors) and np.minimum((graph.search(some, width)[1] >= least[:, None]).sum(1), k).mean() < recall * k:
+        width *= 2
+    return width
+
+
+def _graph(group: pa.Table, k: int, width: int, recall: float) -> dict:
     vectors = matrix(group.column("vector").combine_chunks())
-    return {"graph": Graph(vectors).dumps(), "ids": group.column("id").to_numpy().tobytes(), "exact": vectors.tobytes()}
+    graph = Graph(vectors)
+    index = pickle.dumps((graph, audited_width(graph, vectors, k, width, recall)), protocol=5)
+    return {"graph": index, "ids": group.column("id").to_numpy().tobytes(), "exact": vectors.tobytes()}
 
 
 def _block(group: pa.Table) -> dict:
@@ -35,7 +57,8 @@ def nearest_vectors(
     key: str = "vec_id",
     vector: str = "embedding",
     k: int = 20,
-    width: int = 96,
+    width: int = 48,
+    recall: float = 0.95,
     shard: int = SHARD,
 ) -> DataFrame:
     """``query_id, rank, vec_id, score``: for each row that ``queries`` selects, the ``k`` other rows with the largest inner product found.
@@ -44,34 +67,35 @@ def nearest_vectors(
     Vectors that are null, zero, not finite or without an id take no part, and
     those of different lengths are not compared. Of identical vectors only the ``k + 1``
     with the smallest ids can be among the nearest, so only they are indexed.
-    ``width`` is the beam of each search. Every block of queries meets every
-    shard in a task of its own.
+    ``width`` is the least beam of a search; each shard widens it until some of
+    its members find the share ``recall`` of their nearest there.
     """
     usable = comparable(embeddings, vector=vector).where(F.col(key).isNotNull())
     usable = usable.select(F.col(key).alias("id"), F.col(vector).alias("vector"), queries.alias("asked"))
     lengths = sorted(r.n for r in usable.select(F.size("vector").alias("n")).distinct().collect()) or [0]
-    found = [_nearest_of_length(usable.where(F.size("vector") == n), k, width, shard) for n in lengths]
+    found = [_nearest_of_length(usable.where(F.size("vector") == n), k, width, recall, shard) for n in lengths]
     return functools.reduce(DataFrame.unionAll, found)
 
 
-def _nearest_of_length(usable: DataFrame, k: int, width: int, shard: int) -> DataFrame:
+def _nearest_of_length(usable: DataFrame, k: int, width: int, recall: float, shard: int) -> DataFrame:
     copies = Window.partitionBy("vector").orderBy("id")
     indexed = materialize(usable.withColumn("copy", F.row_number().over(copies)).where(F.col("copy") <= k + 1).select("id", "vector"), "vectors")
     asked = materialize(usable.where("asked").select("id", "vector"), "query-vectors")
-    shards, blocks = (max(1, math.ceil(x.count() / shard)) for x in (indexed, asked))
+    shards = indexed.agg(shard_count(F.count("*"), shard)).first()[0]
+    blocks = -(-asked.count() // QUERIES) or 1
     by = lambda n: F.pmod(F.xxhash64("id"), F.lit(n)).cast("int")
     graphs = materialize(
-        per_group(indexed.withColumn("shard", by(shards)), ["shard"], _graph, "shard int, graph binary, ids binary, exact binary"), "vector-graphs"
+        per_group(indexed.withColumn("shard", by(shards)), ["shard"], functools.partial(_graph, k=k, width=max(width, 2 * k), recall=recall), "shard int, graph binary, ids binary, exact binary"), "vector-graphs"
     )
     packed = per_group(asked.withColumn("block", by(blocks)), ["block"], _block, "block int, queries binary")
 
     def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for row in batch.to_pylist():
-                graph, ids = pickle.loads(row["graph"]), np.frombuffer(row["ids"], np.int64)
+                (graph, beam), ids = pickle.loads(row["graph"]), np.frombuffer(row["ids"], np.int64)
                 own, vectors = pickle.loads(row["queries"])
                 exact = np.frombuffer(row["exact"]).reshape(len(ids), -1)
-                found, _ = graph.search(vectors, max(width, 2 * k))
+                found, _ = graph.search(vectors, beam)
                 q, slot = np.nonzero(found >= 0)
                 near = found[q, slot]
                 score = np.einsum("ij,ij->i", vectors[q], exact[near])
@@ -82,7 +106,8 @@ def _nearest_of_length(usable: DataFrame, k: int, width: int, shard: int) -> Dat
                 top = np.arange(len(q)) - np.searchsorted(q, q) < k
                 yield pa.RecordBatch.from_arrays([pa.array(own[q[top]]), pa.array(ids[near[top]]), pa.array(score[top])], ["query_id", "vec_id", "score"])
 
-    meetings = packed.withColumn("shard", F.explode(F.sequence(F.lit(0), F.lit(shards - 1)))).join(graphs, "shard")
+    every = lambda n: F.explode(F.sequence(F.lit(0), F.lit(n - 1)))
+    meetings = packed.withColumn("shard", every(shards)).join(graphs.withColumn("block", every(blocks)), ["shard", "block"])
     found = meetings.select("graph", "ids", "exact", "queries").mapInArrow(search, FOUND)
     rank = F.row_number().over(Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id"))
     return found.withColumn("rank", rank).where(F.col("rank") <= k).select("query_id", "rank", "vec_id", "score")

@@ -17,10 +17,12 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from casualty.llm.components import Forest, connected_components
-from casualty.llm.hnsw import BLOCK, Graph
-from casualty.llm.vectors import SHARD, comparable, matrix, per_group
+from casualty.llm.hnsw import Graph
+from casualty.llm.vectors import SHARD, comparable, matrix, per_group, shard_count
 from casualty.sources.tables import materialize
 
+#: Products of a block of queries with a whole shard that are held at once.
+PRODUCTS = 1 << 22
 LINKS = "node long, parent long, links long"
 
 
@@ -51,13 +53,14 @@ def probe_recall(graph: Graph, units: np.ndarray, least: float, width: int, prob
 
 
 def find_links(
-    graph: Graph, units: np.ndarray, queries: np.ndarray, least: float, widths: tuple[int, ...] = (16, 64), audit: int = 64, recall: float = 0.99
+    graph: Graph, units: np.ndarray, queries: np.ndarray, least: float, widths: tuple[int, ...] = (16, 32, 64), audit: int = 64, recall: float = 0.99
 ) -> Iterator[tuple[np.ndarray, np.ndarray]]:
     """Pairs (query, member of the shard) of cosine ``least`` or more, in batches."""
 
     def exact(own: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-        for at in range(0, len(own), BLOCK):
-            some = own[at : at + BLOCK]
+        step = max(1, PRODUCTS // len(units))
+        for at in range(0, len(own), step):
+            some = own[at : at + step]
             q, near = np.nonzero(queries[some] @ units.T >= least - 1e-9)
             yield some[q], near
 
@@ -101,7 +104,7 @@ def link_vectors(embeddings: DataFrame, *, key: str = "vec_id", vector: str = "e
     usable = usable.select(F.col(key).alias("id"), F.col(vector).alias("vector"), F.struct(F.col(label), F.size(vector)).alias("kind"))
     hashed = usable.select("id", F.xxhash64("kind").alias("kind"), "vector")
     distinct = materialize(hashed.groupBy("kind", "vector").agg(F.min("id").alias("first"), F.count("*").alias("copies")), "distinct-vectors")
-    shards = distinct.groupBy("kind").agg(F.ceil(F.count("*") / F.lit(shard)).cast("int").alias("shards"))
+    shards = distinct.groupBy("kind").agg(shard_count(F.count("*"), shard).alias("shards"))
     dealt = distinct.join(shards, "kind").withColumn("shard", F.pmod(F.xxhash64("first"), F.col("shards")).cast("int"))
     graphs = materialize(
         per_group(dealt, ["kind", "shards", "shard"], _shard, "kind long, shards int, shard int, graph binary, ids binary, copies binary, units binary"),
@@ -127,8 +130,10 @@ def link_vectors(embeddings: DataFrame, *, key: str = "vec_id", vector: str = "e
                 yield pa.RecordBatch.from_arrays([pa.array(own[some]), nothing, pa.array(links[some])], ["node", "parent", "links"])
                 yield pa.RecordBatch.from_arrays([pa.array(node), pa.array(parent), pa.array(np.zeros(len(node), np.int64))], ["node", "parent", "links"])
 
-    asking = graphs.select("kind", F.col("ids").alias("own_ids"), F.col("units").alias("own_units"), F.explode(F.sequence(F.lit(0), F.col("shards") - 1)).alias("shard"))
-    met = materialize(asking.join(graphs, ["kind", "shard"]).select("graph", "ids", "copies", "units", "own_ids", "own_units").mapInArrow(meet, LINKS), "vector-links")
+    every = F.explode(F.sequence(F.lit(0), F.col("shards") - 1))
+    asking = graphs.select("kind", F.col("shard").alias("asker"), F.col("ids").alias("own_ids"), F.col("units").alias("own_units"), every.alias("shard"))
+    asked = graphs.withColumn("asker", every)
+    met = materialize(asking.join(asked, ["kind", "shard", "asker"]).select("graph", "ids", "copies", "units", "own_ids", "own_units").mapInArrow(meet, LINKS), "vector-links")
     roots = connected_components(met.where("parent IS NOT NULL").select("node", "parent"))
     linked = met.where("parent IS NULL").groupBy("node").agg(F.sum("links").alias("links"))
     groups = (

@@ -6,11 +6,13 @@ from collections.abc import Callable
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-#: Vectors of one shard, whose graph is built and searched within one task.
+#: Vectors of the smallest table that is dealt to more than one shard.
 SHARD = 8_192
+#: How many times as many vectors the shards of large tables hold; each is indexed and searched within one task.
+GROWTH = 8
 
 
 def comparable(embeddings: DataFrame, *, vector: str = "embedding") -> DataFrame:
@@ -21,6 +23,14 @@ def comparable(embeddings: DataFrame, *, vector: str = "embedding") -> DataFrame
     )
 
 
+def shard_count(vectors: Column, shard: int = SHARD) -> Column:
+    """Shards for a number of vectors: their number and their size both grow with its square root, until they are full.
+
+    A search visits every shard but only a small part of each, so fewer and larger shards save work.
+    """
+    return F.greatest(F.lit(1), F.ceil(F.sqrt(vectors / F.lit(shard))), F.ceil(vectors / F.lit(GROWTH * shard))).cast("int")
+
+
 def matrix(column: pa.Array) -> np.ndarray:
     """Vectors of equal length as the rows of a matrix, in double precision."""
     flat = column.flatten().to_numpy(zero_copy_only=False)

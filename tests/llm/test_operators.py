@@ -312,12 +312,30 @@ def test_a_graph_without_its_links_is_not_trusted():
     units = similar_vectors._unit(np.random.default_rng(3).normal(size=(600, 16)))
     graph = Graph(units)
     assert similar_vectors.probe_recall(graph, units, 0.93, 16) >= 0.99
-    graph.layers = [(members, np.full_like(links, -1)) for members, links in graph.layers]
+    graph.layers = [np.full_like(links, -1) for links in graph.layers]
     assert similar_vectors.probe_recall(graph, units, 0.93, 16) < 0.5
     q, near = (np.concatenate(x) for x in zip(*similar_vectors.find_links(graph, units, units, 0.93), strict=True))
     assert set(zip(q.tolist(), near.tolist(), strict=True)) == set(zip(*(x.tolist() for x in np.nonzero(units @ units.T >= 0.93)), strict=True))
 
 
+def test_a_large_shard_finds_what_brute_force_finds():
+    from casualty.llm.hnsw import BATCH, Graph
+
+    rng = np.random.default_rng(8)
+    # several batches of insertions, with a third of all vectors alike and some of far greater length
+    inner = rng.normal(size=(3 * BATCH, 8))
+    inner[::3] = inner[0] + rng.normal(size=(BATCH, 8)) * 1e-3
+    points = np.tanh(inner @ rng.normal(size=(8, 32))) * rng.choice([1, 1, 1, 3], len(inner))[:, None]
+    graph = Graph(points)
+    width = nearest.audited_width(graph, points, 10, 20, 0.95)
+    queries = points[1::40]
+    found, product = graph.search(queries, width)
+    exact = queries @ points.T
+    assert np.allclose(np.take_along_axis(exact, found, 1), product, rtol=1e-4, atol=1e-4)
+    assert all(len(set(f.tolist())) == width for f in found)
+    assert (product[:, :10] >= np.sort(exact, axis=1)[:, :-11:-1] - 1e-4).mean() >= 0.9
+
+
 def test_linked_vectors_against_brute_force(spark):
     points, rows = _vectors(spark)
     found = {r.vec_id: r for r in similar_vectors.link_vectors(rows, shard=200).collect()}
