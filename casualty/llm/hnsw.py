@@ -78,7 +78,7 @@ class Graph:
                 at[live], best[live] = near[np.arange(len(live)), step], higher[moves]
         return at
 
-    def search(self, queries: np.ndarray, width: int, expand: int = 4) -> tuple[np.ndarray, np.ndarray]:
+    def search(self, queries: np.ndarray, width: int, expand: int = 8) -> tuple[np.ndarray, np.ndarray]:
         """Positions of up to ``width`` vectors with the largest inner products found, and these products, largest first."""
         queries = np.column_stack([np.asarray(queries, np.float32), np.zeros(len(queries), np.float32)])
         width = min(width, len(self.points))
@@ -98,31 +98,35 @@ class Graph:
         beam[:, 0] = self._descend(queries)
         score[:, 0] = np.einsum("qd,qd->q", queries, self.points[beam[:, 0]])
         waiting[:, 0] = True
-        # the last place stands for missing links
-        seen = np.zeros((len(queries), n + 1), np.int16)
-        seen[:, n] = seen[np.arange(len(queries)), beam[:, 0]] = -1
-        seen = seen.reshape(-1)
+        seen = np.zeros(len(queries) * n, np.int16)
+        seen[np.arange(len(queries)) * n + beam[:, 0]] = 1
         live = np.arange(len(queries))
         while len(live):
             rows = live[:, None]
             pick = np.argsort(~waiting[live], axis=1, kind="stable")[:, :expand]
             good = waiting[rows, pick]
             waiting[rows, pick] = False
-            near = np.where(good[:, :, None], links[beam[rows, pick]], -1).reshape(len(live), -1)
-            cell = np.where(near >= 0, near, n) + rows * (n + 1)
+            near = links[beam[rows, pick]]
+            linked = np.flatnonzero((near >= 0) & good[:, :, None])
+            near, row = near.reshape(-1)[linked], linked // (near.shape[1] * near.shape[2])
+            cell = (live * n)[row] + near
+            new = np.flatnonzero(seen.take(cell) == 0)
+            near, row, cell = near[new], row[new], cell[new]
             # of a point met twice in one step, only the place written last counts
-            row, column = np.nonzero(seen[cell] == 0)
-            cell = cell[row, column]
-            seen[cell] = column + 1
-            last = seen[cell] == column + 1
-            row, column = row[last], column[last]
-            product = np.full(near.shape, -np.inf, np.float32)
-            product[row, column] = np.einsum("ij,ij->i", queries[live[row]], self.points[near[row, column]])
-            score_all = np.concatenate([score[live], product], axis=1)
-            order = np.argsort(-score_all, axis=1)[:, :width]
-            score[live] = np.take_along_axis(score_all, order, 1)
-            beam[live] = np.take_along_axis(np.concatenate([beam[live], near], axis=1), order, 1)
-            waiting[live] = np.take_along_axis(np.concatenate([waiting[live], product > -np.inf], axis=1), order, 1)
+            place = (np.arange(len(cell)) % 32_767 + 1).astype(np.int16)
+            seen[cell] = place
+            once = seen.take(cell) == place
+            near, row = near[once], row[once]
+            product = np.einsum("ij,ij->i", queries.take(live[row], 0), self.points.take(near, 0))
+            better = product > score[live[row], -1]
+            near, row, product = near[better], row[better], product[better]
+            place = np.arange(len(row)) - np.searchsorted(row, row) + width
+            shape = (len(live), int(place.max(initial=width)) + 1)
+            beams, scores, waits = np.full(shape, -1, np.int64), np.full(shape, -np.inf, np.float32), np.zeros(shape, bool)
+            beams[:, :width], scores[:, :width], waits[:, :width] = beam[live], score[live], waiting[live]
+            beams[row, place], scores[row, place], waits[row, place] = near, product, True
+            order = np.argsort(-scores, axis=1)[:, :width]
+            beam[live], score[live], waiting[live] = (np.take_along_axis(x, order, 1) for x in (beams, scores, waits))
             live = live[waiting[live].any(axis=1)]
         return np.where(score > -np.inf, beam, -1), score
 
