@@ -8,25 +8,21 @@ graph on some of its own members and widens the beam until they find enough.
 from __future__ import annotations
 
 import functools
-import pickle
 from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from casualty.llm.hnsw import Graph
-from casualty.llm.vectors import SHARD, comparable, matrix, per_group, shard_count
+from casualty.llm.hnsw import BLOCK, Graph
+from casualty.llm.vectors import SHARD, comparable, matrix, shard_count
 from casualty.sources.tables import materialize
 
 FOUND = "query_id long, vec_id long, score double"
 
 
-#: Queries that meet a shard in one task.
-QUERIES = 32_768
-
-
 def audited_width(graph: Graph, vectors: np.ndarray, k: int, width: int, recall: float, probes: int = 128) -> int:
     """``width``, doubled until some of the vectors find that share of their ``k`` largest products, all counted."""
     some = vectors[np.linspace(0, len(vectors) - 1, min(probes, len(vectors))).astype(int)]
@@ -39,15 +35,25 @@ def audited_width(graph: Graph, vectors: np.ndarray, k: int, width: int, recall:
     return width
 
 
-def _graph(group: pa.Table, k: int, width: int, recall: float) -> dict:
-    vectors = matrix(group.column("vector").combine_chunks())
-    graph = Graph(vectors)
-    index = pickle.dumps((graph, audited_width(graph, vectors, k, width, recall)), protocol=5)
-    return {"graph": index, "ids": group.column("id").to_numpy().tobytes(), "exact": vectors.tobytes()}
+class Shard:
+    """The members of one shard, indexed, and how wide its searches must be."""
 
+    def __init__(self, members: pa.Table, k: int, width: int, recall: float) -> None:
+        self.ids, self.exact = members.column("id").to_numpy(), matrix(members.column("vector").combine_chunks())
+        self.graph = Graph(self.exact)
+        self.width = audited_width(self.graph, self.exact, k, width, recall)
 
-def _block(group: pa.Table) -> dict:
-    return {"queries": pickle.dumps((group.column("id").to_numpy(), matrix(group.column("vector").combine_chunks())))}
+    def nearest(self, own: np.ndarray, vectors: np.ndarray, k: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """Query id, member id and exact product of the ``k`` nearest members found for each query but itself."""
+        found, _ = self.graph.search(vectors, self.width)
+        # one place of the beams at a time: all their vectors together take far more room than the shard
+        score = np.column_stack([np.einsum("ij,ij->i", vectors, self.exact[near]) for near in found.T])
+        q, slot = np.nonzero((found >= 0) & (self.ids[found] != own[:, None]))
+        near, score = self.ids[found[q, slot]], score[q, slot]
+        order = np.lexsort((near, -score, q))
+        q, near, score = q[order], near[order], score[order]
+        top = np.arange(len(q)) - np.searchsorted(q, q) < k
+        return own[q[top]], near[top], score[top]
 
 
 def nearest_vectors(
@@ -80,34 +86,24 @@ def nearest_vectors(
 def _nearest_of_length(usable: DataFrame, k: int, width: int, recall: float, shard: int) -> DataFrame:
     copies = Window.partitionBy("vector").orderBy("id")
     indexed = materialize(usable.withColumn("copy", F.row_number().over(copies)).where(F.col("copy") <= k + 1).select("id", "vector"), "vectors")
-    asked = materialize(usable.where("asked").select("id", "vector"), "query-vectors")
     shards = indexed.agg(shard_count(F.count("*"), shard)).first()[0]
-    blocks = -(-asked.count() // QUERIES) or 1
-    by = lambda n: F.pmod(F.xxhash64("id"), F.lit(n)).cast("int")
-    graphs = materialize(
-        per_group(indexed.withColumn("shard", by(shards)), ["shard"], functools.partial(_graph, k=k, width=max(width, 2 * k), recall=recall), "shard int, graph binary, ids binary, exact binary"), "vector-graphs"
-    )
-    packed = per_group(asked.withColumn("block", by(blocks)), ["block"], _block, "block int, queries binary")
+    members = indexed.select(F.pmod(F.xxhash64("id"), F.lit(shards)).cast("int").alias("shard"), F.lit(False).alias("asks"), "id", "vector")
+    queries = usable.where("asked").select(F.explode(F.sequence(F.lit(0), F.lit(shards - 1))).alias("shard"), F.lit(True).alias("asks"), "id", "vector")
 
     def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        """Index the members, which come first, then answer the queries a block at a time."""
+        members, index = [], None
         for batch in batches:
-            for row in batch.to_pylist():
-                (graph, beam), ids = pickle.loads(row["graph"]), np.frombuffer(row["ids"], np.int64)
-                own, vectors = pickle.loads(row["queries"])
-                exact = np.frombuffer(row["exact"]).reshape(len(ids), -1)
-                found, _ = graph.search(vectors, beam)
-                q, slot = np.nonzero(found >= 0)
-                near = found[q, slot]
-                score = np.einsum("ij,ij->i", vectors[q], exact[near])
-                other = own[q] != ids[near]
-                q, near, score = q[other], near[other], score[other]
-                order = np.lexsort((ids[near], -score, q))
-                q, near, score = q[order], near[order], score[order]
-                top = np.arange(len(q)) - np.searchsorted(q, q) < k
-                yield pa.RecordBatch.from_arrays([pa.array(own[q[top]]), pa.array(ids[near[top]]), pa.array(score[top])], ["query_id", "vec_id", "score"])
-
-    every = lambda n: F.explode(F.sequence(F.lit(0), F.lit(n - 1)))
-    meetings = packed.withColumn("shard", every(shards)).join(graphs.withColumn("block", every(blocks)), ["shard", "block"])
-    found = meetings.select("graph", "ids", "exact", "queries").mapInArrow(search, FOUND)
+            first = batch.num_rows - (pc.sum(batch.column("asks")).as_py() or 0)
+            if first:
+                members.append(batch.slice(0, first))
+            if first < batch.num_rows and members:
+                index, members = Shard(pa.Table.from_batches(members), k, max(width, 2 * k), recall), []
+            for at in range(first, batch.num_rows if index else 0, BLOCK):
+                some = batch.slice(at, BLOCK)
+                yield pa.RecordBatch.from_arrays([pa.array(x) for x in index.nearest(some.column("id").to_numpy(), matrix(some.column("vector")), k)], ["query_id", "vec_id", "score"])
+
+    # each partition is one shard with all queries
+    found = members.unionAll(queries).repartitionById(shards, "shard").sortWithinPartitions("asks", "id").mapInArrow(search, FOUND)
     rank = F.row_number().over(Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id"))
     return found.withColumn("rank", rank).where(F.col("rank") <= k).select("query_id", "rank", "vec_id", "score")

@@ -4,8 +4,10 @@ from __future__ import annotations
 
 import hashlib
 import os
+import tracemalloc
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
@@ -306,6 +308,18 @@ def test_nearest_vectors_against_brute_force(spark):
     assert [(r.vec_id, r.score) for r in few] == [(1003, 7.0), (1001, 3.0)]
 
 
+def test_a_search_never_holds_the_vectors_of_all_beams():
+    points = np.random.default_rng(5).normal(size=(4_000, 64)).astype(np.float32)
+    shard = nearest.Shard(pa.table({"id": np.arange(4_000), "vector": pa.array(points.tolist(), pa.list_(pa.float32()))}), 20, 512, 0.95)
+    queries = points[:256].astype(float)
+    tracemalloc.start()
+    own, near, score = shard.nearest(np.arange(256), queries, 20)
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert len(own) == 256 * 20 and (own != near).all() and np.allclose(score, (queries[own] * points[near]).sum(1))
+    assert peak < 256 * 512 * 64 * 8
+
+
 def test_a_graph_without_its_links_is_not_trusted():
     from casualty.llm.hnsw import Graph
 
