@@ -2,9 +2,10 @@
 
 Every task first reduces its part of a batch to the earliest premium of each
 policy and the earliest row of each claim. Keyed state then remembers them,
-and a timer runs out when the feed has moved past a claim's due time. Claims of
-one policy are dealt to several keys, which all hear of its premium, so that a
-policy with very many claims is no bottleneck.
+and a timer runs out when the feed has moved past a claim's due time. A key holds
+many policies, as each call of the state function costs far more than a row.
+Claims of one policy are dealt to several keys, which all hear of its premium,
+so that a policy with very many claims is no bottleneck.
 """
 
 from __future__ import annotations
@@ -22,8 +23,9 @@ from casualty.functions.cleaning import normalize_asl_sql, null_sentinel_sql
 from casualty.schemas import LANDED_SCHEMA
 
 ALERTS = "policy_id string, claim_id string, claim_loaded_at timestamp, due_at timestamp"
-#: Times in the state are microseconds. ``claims`` that raised an alert stay, so that resent rows raise no second one.
-STATE = "premium long, claims array<string>, loaded array<long>, alerted array<boolean>"
+#: Times in the state are microseconds: when each policy's premium came, and its claims that still matter. Those that
+#: raised an alert stay, so that resent rows raise no second one.
+STATE = "paid array<string>, premium array<long>, policies array<string>, claims array<string>, loaded array<long>, alerted array<boolean>"
 DAY = 86_400_000_000
 #: Milliseconds that the watermark stays behind the feed, so that rows as late as the last batch's latest still count.
 BEHIND = 1
@@ -40,42 +42,45 @@ def raise_alerts(patience: int):
     """The state function: alerts for the claims of one key whose ``patience`` (microseconds) has run out."""
 
     def advance(key: tuple, frames: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-        if key[0] is None:  # rows that only tell how far the feed has come
+        if key[0] < 0:  # rows that only tell how far the feed has come
             return
-        premium, ids, loaded, alerted = state.get if state.exists else (None, [], [], [])
-        claims = {c: [at, bool(done)] for c, at, done in zip(ids or [], loaded or [], alerted or [], strict=True)}
+        paid, premium, *known = state.get if state.exists else ([],) * 6
+        premiums = [pd.DataFrame({"policy_id": paid, "loaded": premium})]
+        claims = [pd.DataFrame(dict(zip(("policy_id", "claim_id", "loaded", "alerted"), known, strict=True)))]
         for frame in frames:
-            for claim, at in zip(frame["claim_id"], frame["loaded"].tolist(), strict=True):
-                if pd.isna(claim):
-                    premium = at if premium is None else min(premium, at)
-                else:
-                    claims.setdefault(claim, [at, False])
-                    claims[claim][0] = min(claims[claim][0], at)
+            premiums.append(frame.loc[frame["claim_id"].isna(), ["policy_id", "loaded"]])
+            claims.append(frame.loc[frame["claim_id"].notna(), ["policy_id", "claim_id", "loaded"]].assign(alerted=False))
+        premium = pd.concat([p.astype({"loaded": "int64"}) for p in premiums]).groupby("policy_id")["loaded"].min()
+        own = pd.concat([c.astype({"loaded": "int64", "alerted": bool}) for c in claims])
+        own = own.groupby(["policy_id", "claim_id"], as_index=False).agg({"loaded": "min", "alerted": "max"})
+        place = premium.index.get_indexer(own["policy_id"])
+        has_premium = pd.Series(place >= 0, own.index)
+        came = pd.Series(premium.to_numpy()[place] if len(premium) else 0, own.index)
+        in_time = has_premium & (came <= own["loaded"] + patience)
         now = (state.getCurrentWatermarkMs() + BEHIND) * 1000
-        in_time = lambda at: premium is not None and premium <= at + patience
-        due = [(c, at) for c, (at, done) in claims.items() if not done and not in_time(at) and at + patience < now]
-        for claim, _ in due:
-            claims[claim][1] = True
+        due = ~own["alerted"] & ~in_time & (own["loaded"] + patience < now)
+        alerts = own[due]
+        own["alerted"] |= due
         # with its premium there, a policy's later claims need no watching, and neither do those alerted
-        claims = {c: v for c, v in claims.items() if premium is None or (not v[1] and not in_time(v[0]))}
-        state.update((premium, list(claims), [at for at, _ in claims.values()], [done for _, done in claims.values()]))
-        waiting = [at for at, done in claims.values() if not done]
-        if waiting:
-            state.setTimeoutTimestamp(max((min(waiting) + patience) // 1000 - BEHIND, state.getCurrentWatermarkMs() + 1))
-        if due:
-            at = pd.Series([at for _, at in due])
+        own = own[~has_premium | (~own["alerted"] & ~in_time)]
+        state.update((premium.index.tolist(), premium.tolist(), *(own[c].tolist() for c in ("policy_id", "claim_id", "loaded", "alerted"))))
+        waiting = own.loc[~own["alerted"], "loaded"]
+        if len(waiting):
+            state.setTimeoutTimestamp(max((int(waiting.min()) + patience) // 1000 - BEHIND, state.getCurrentWatermarkMs() + 1))
+        if len(alerts):
             time = lambda t: pd.to_datetime(t, unit="us", utc=True)
-            yield pd.DataFrame({"policy_id": key[0], "claim_id": [c for c, _ in due], "claim_loaded_at": time(at), "due_at": time(at + patience)})
+            yield pd.DataFrame({"policy_id": alerts["policy_id"], "claim_id": alerts["claim_id"], "claim_loaded_at": time(alerts["loaded"]), "due_at": time(alerts["loaded"] + patience)})
 
     return advance
 
 
-def premium_alerts(feed: DataFrame, *, days: int = 30, parts: int = 4) -> DataFrame:
+def premium_alerts(feed: DataFrame, *, days: int = 30, parts: int = 4, keys: int = 256) -> DataFrame:
     """One row per GL claim of a streamed feed whose policy has no premium row within ``days`` of the claim's first row.
 
     The feed lands in the order of ``loaded_at``. An alert comes once a row
     later than its due time has landed. Premium rows are those without claim
-    number, of any line; rows without policy number are ignored.
+    number, of any line; rows without policy number are ignored. ``keys`` is
+    the number of states that share the policies; a stream keeps it for life.
     """
     gl = ", ".join(f"'{c}'" for c in GL_ASL_CODES)
     claim = null_sentinel_sql("claim_nbr")
@@ -85,7 +90,8 @@ def premium_alerts(feed: DataFrame, *, days: int = 30, parts: int = 4) -> DataFr
     dealt = first.selectExpr(
         "*", f"explode(if(claim_id IS NULL, sequence(0, {parts - 1}), array(pmod(hash(claim_id), {parts})))) AS part"
     )
-    return dealt.groupBy("policy_id", "part").applyInPandasWithState(raise_alerts(days * DAY), ALERTS, STATE, "append", GroupStateTimeout.EventTimeTimeout)
+    shared = dealt.withColumn("key", F.expr(f"if(policy_id IS NULL, -1, pmod(hash(policy_id, part), {keys}))"))
+    return shared.groupBy("key").applyInPandasWithState(raise_alerts(days * DAY), ALERTS, STATE, "append", GroupStateTimeout.EventTimeTimeout)
 
 
 def start_alert_stream(

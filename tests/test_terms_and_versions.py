@@ -176,6 +176,21 @@ def test_alerts_do_not_depend_on_batches(spark, folder, ends):
     assert expected and not differences([tuple(r) for r in spark.read.parquet(f"{run}/alerts").collect()], expected)
 
 
+def test_many_policies_share_the_state_of_alerts(spark):
+    run = new_run_folder(spark, "test-alert-keys")
+    feed = spark.range(3_000).selectExpr(
+        "concat('P', id % 1500) AS pol_nbr", "if(id < 1500, concat('C', id), NULL) AS claim_nbr", "CAST(17.1 AS DECIMAL(3,1)) AS asl",
+        "timestamp'2024-01-01' + make_dt_interval(if(id < 1500, 0, int(id % 60))) AS loaded_at",
+    )
+    feed.write.parquet(f"{run}/landing")
+    query = start_alert_stream(spark, f"{run}/landing", f"{run}/alerts", f"{run}/checkpoint")
+    query.awaitTermination()
+    late = {f"P{i}" for i in range(1500) if i % 60 > 30}
+    found = spark.read.parquet(f"{run}/alerts").collect()
+    assert len(found) == len(late) and {r.policy_id for r in found} == late
+    assert 0 < max(p.stateOperators[0].numRowsTotal for p in query.recentProgress) <= 256
+
+
 def test_cube_holds_every_subtotal(spark, folder):
     fact = queries.main_fact(spark, folder).select("st", "sub", "policy_size_band", "wprem", "prem").collect()
     names = ("st", "sub", "policy_size_band")
