@@ -11,8 +11,6 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from casualty.sources.tables import materialize
-
 #: Size of the monthly summaries: 2^14 counters, a standard error below 1%.
 SKETCH_BITS = 14
 
@@ -27,19 +25,17 @@ def covering_terms(register: DataFrame) -> DataFrame:
 def terms_in_force(claims: DataFrame, register: DataFrame, *, policy: str = "policy_id", day: str = "loss_date") -> DataFrame:
     """Add ``term_no, term_eff_date, term_exp_date`` to every claim: the term in force on its ``day``, NULL if none was.
 
-    Of several terms the one that began last counts, then the highest
-    number, then the latest end. Terms and claim dates meet within a policy's
-    month, each policy and date once, whatever the number of claims.
+    Of several terms the one that began last counts, then the highest number,
+    then the latest end. Terms and claim dates meet by policy, each date once,
+    whatever the number of claims.
     """
-    month = lambda c: F.trunc(c, "month")
     dates = claims.select(F.trim(policy).alias("policy"), F.col(day).alias("on")).where("policy IS NOT NULL AND on IS NOT NULL").distinct()
-    dates = materialize(dates, "claim-dates")
-    first, last = dates.agg(F.min("on"), F.max("on")).first()
-    # months outside those of the claims are not listed, so that open-ended terms stay short
-    months = F.sequence(month(F.greatest("starts", F.lit(first))), month(F.least(F.date_sub("ends", 1), F.lit(last))), F.expr("INTERVAL 1 MONTH"))
-    terms = covering_terms(register).where((F.col("ends") > F.lit(first)) & (F.col("starts") <= F.lit(last))).withColumn("month", F.explode(months))
+    # a term never counts if another that starts on its day lasts as long and goes before it; this leaves few for each day
+    longer = Window.partitionBy("policy", "starts").orderBy(F.desc("ends"), F.desc("term_no"), F.desc("exp_date")).rowsBetween(Window.unboundedPreceding, -1)
+    rank = F.struct("term_no", "exp_date")
+    terms = covering_terms(register).withColumn("before", F.max(rank).over(longer)).where(F.col("before").isNull() | (rank > F.col("before"))).drop("before")
     chosen = (
-        dates.withColumn("month", month("on")).join(terms, ["policy", "month"]).where("starts <= on AND on < ends")
+        dates.join(terms, "policy").where("starts <= on AND on < ends")
         .groupBy("policy", "on").agg(F.max(F.struct("eff_date", "term_no", "exp_date")).alias("term"))
     )
     return claims.join(chosen, (F.trim(policy) == chosen["policy"]) & (F.col(day) == chosen["on"]), "left").select(

@@ -55,6 +55,18 @@ def test_open_ended_terms_and_no_claims(spark):
     assert gaps(register).count() == 0
 
 
+def test_terms_are_not_repeated_for_the_months_they_cover(spark):
+    register = spark.range(2_000).selectExpr(
+        "concat('P', id % 500) AS pol_nbr", "id AS term_no", "date_add(DATE'2020-01-01', int(id % 500)) AS eff_date",
+        "date_add(DATE'2021-01-01', int(id % 500)) AS exp_date", "CAST(if(id >= 1500, date_add(DATE'2020-01-01', int(id % 500) + 40), NULL) AS DATE) AS cancelled_on",
+    )
+    claims = spark.range(500).selectExpr("concat('P', id) AS policy_id", "date_add(DATE'2020-02-01', int(id + id % 2 * 60)) AS loss_date")
+    found = terms_in_force(claims, register)
+    # the last term of each policy is cancelled after 40 days, the one before lasts
+    assert all(r.term_no == int(r.policy_id[1:]) + (1_000 if int(r.policy_id[1:]) % 2 else 1_500) for r in found.collect())
+    assert "explode" not in found._jdf.queryExecution().optimizedPlan().toString()
+
+
 def test_gaps_are_the_uncovered_days(spark, folder, register):
     expected = []
     for policy, terms in register.items():
