@@ -17,7 +17,7 @@ from __future__ import annotations
 
 import re
 from bisect import bisect_left
-from collections import defaultdict
+from collections import Counter, defaultdict
 from collections.abc import Iterator
 from typing import NamedTuple
 
@@ -192,19 +192,15 @@ def observe(texts: Iterator[str | None]) -> Iterator[tuple[str, int, int, int]]:
                     yield what, "", kinds[i], kinds[j]
 
 
-def fit_field(documents: DataFrame, *, key: str = "doc_id", text: str = "text", most: int = 20_000) -> Potentials:
-    """Learn the potentials from at most ``most`` documents, chosen by a hash of their key."""
-    order = F.xxhash64(F.col(key).cast("string"), F.lit(11))
-    picked = documents.where(F.col(key).isNotNull()).select(key).orderBy(order).limit(most)
+def fit_field(documents: DataFrame, *, text: str = "text") -> Potentials:
+    """Learn the potentials from all documents."""
 
     def counted(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        counts: dict[tuple, int] = defaultdict(int)
-        for frame in frames:
-            for seen in observe(frame[text]):
-                counts[seen] += 1
-        yield pd.DataFrame([(*k, n) for k, n in counts.items()], columns=["what", "shape", "a", "b", "n"])
+        for frame in frames:  # each batch by itself, as the words of a whole task may be too many to hold
+            counts = Counter(observe(frame[text]))
+            yield pd.DataFrame([(*k, n) for k, n in counts.items()], columns=["what", "shape", "a", "b", "n"])
 
-    seen = documents.select(key, text).join(F.broadcast(picked), key, "left_semi").select(text).mapInPandas(counted, "what string, shape string, a int, b int, n long")
+    seen = documents.select(text).mapInPandas(counted, "what string, shape string, a int, b int, n long")
     shapes: dict = defaultdict(lambda: np.zeros(len(LABELS)))
     ties = {"chain": np.zeros((len(LABELS),) * 2), "skip": np.eye(len(LABELS)) * 100}  # to begin with, repeats agree
     summed = materialize(seen.groupBy("what", "shape", "a", "b").agg(F.sum("n").alias("n")), "field-counts")

@@ -158,6 +158,12 @@ def test_name_parts_without_digits_are_mentions_unless_ordinary_words(spark):
     assert [masked[i] for i in range(3)] == ["ask [email], as [email] knows"] * 2 + ["our support: [email]"]
 
 
+def test_every_document_tells_which_words_are_ordinary(spark):
+    # 25,000 documents: 20 words stand in 25 of them, just enough, and 20 others in 24
+    texts = spark.range(25_000).selectExpr("id AS doc_id", "concat(if(id < 500, 'enough', ''), if(id >= 500 AND id < 980, 'scarce', ''), if(id < 980, char(97 + id % 20), '')) AS text")
+    assert pii.fit_field(texts).ordinary == {f"enough{chr(97 + i)}" for i in range(20)}
+
+
 def test_languages_of_held_out_documents(spark, data_dir, documents, empty):
     texts = spark.read.parquet(str(data_dir / "sf0.001" / "documents.parquet"))
     held = F.crc32(F.col("doc_id").cast("string").cast("binary")) % 4 == 2
