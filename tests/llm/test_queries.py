@@ -203,3 +203,10 @@ def test_pipeline_over_odd_documents(spark):
     spark.createDataFrame([], schema).write.parquet(f"{empty}/documents.parquet")
     spark.read.parquet(f"{folder}/labels.parquet").limit(0).write.parquet(f"{empty}/labels.parquet")
     assert corpus_pipeline.run(spark, empty).count() == 0
+
+
+def test_masking_learns_ordinary_words_from_all_documents(spark):
+    # invented addresses, whose name parts are words that 25 of 25,000 documents use, just enough to be ordinary
+    texts = spark.range(25_000).selectExpr("id AS doc_id", "if(id < 500, concat('enough', char(97 + id % 20)), if(id < 520, replace('ask NAME@a.example.com or NAME', 'NAME', concat('enough', char(97 + id % 20))), '')) AS text")
+    masked = corpus_pipeline.mask_personal_data(spark, texts, "").where("doc_id >= 500 AND doc_id < 520").collect()
+    assert sorted(r.text for r in masked) == [f"ask [email] or enough{chr(97 + i)}" for i in range(20)]
