@@ -78,15 +78,18 @@ class Graph:
                 at[live], best[live] = near[np.arange(len(live)), step], higher[moves]
         return at
 
-    def search(self, queries: np.ndarray, width: int, expand: int = 8) -> tuple[np.ndarray, np.ndarray]:
+    def search(self, queries: np.ndarray, width: int) -> tuple[np.ndarray, np.ndarray]:
         """Positions of up to ``width`` vectors with the largest inner products found, and these products, largest first."""
         queries = np.column_stack([np.asarray(queries, np.float32), np.zeros(len(queries), np.float32)])
         width = min(width, len(self.points))
+        # each step sorts the whole beam, so wide beams take larger steps, for fewer queries at once
+        expand = max(8, width // 16)
+        block = max(1, 8 * BLOCK // expand)
         found = np.full((len(queries), width), -1, np.int64)
         products = np.full((len(queries), width), -np.inf, np.float32)
-        for at in range(0, len(queries), BLOCK):
-            near, products[at : at + BLOCK] = self._beam(queries[at : at + BLOCK], width, expand)
-            found[at : at + BLOCK] = np.where(near >= 0, self.order[near], -1)
+        for at in range(0, len(queries), block):
+            near, products[at : at + block] = self._beam(queries[at : at + block], width, expand)
+            found[at : at + block] = np.where(near >= 0, self.order[near], -1)
         return found, products
 
     def _beam(self, queries: np.ndarray, width: int, expand: int) -> tuple[np.ndarray, np.ndarray]:
@@ -141,7 +144,11 @@ def _nearest_before(points: np.ndarray, own: np.ndarray, start: int, reach: int)
 
 
 def _diverse(points: np.ndarray, near: np.ndarray, value: np.ndarray, most: int) -> tuple[np.ndarray, np.ndarray]:
-    """Of each row's candidates, nearest first, up to ``most`` that are nearer to the row's point than to any chosen before."""
+    """Of each row's candidates, up to ``most``: first those that are nearer to the row's point than to any chosen before.
+
+    The nearest others fill the places left. Without them most members of a large group of near copies, which all
+    prefer the same few, would have no link to them and never be found.
+    """
     order = np.argsort(-value, axis=1)
     near, value = np.take_along_axis(near, order, 1), np.take_along_axis(value, order, 1)
     between = points[near] @ points[near].transpose(0, 2, 1)
@@ -150,8 +157,10 @@ def _diverse(points: np.ndarray, near: np.ndarray, value: np.ndarray, most: int)
     for c in range(near.shape[1]):
         chosen[:, c] = (value[:, c] > -np.inf) & (value[:, c] >= rival[:, c])
         rival = np.where(chosen[:, c, None], np.maximum(rival, between[:, c]), rival)
-    first = np.argsort(~chosen, axis=1, kind="stable")[:, :most]
-    return np.where(np.take_along_axis(chosen, first, 1), np.take_along_axis(near, first, 1), -1), np.take_along_axis(value, first, 1)
+    rank = np.where(chosen, 0, np.where(value > -np.inf, 1, 2))
+    first = np.argsort(rank, axis=1, kind="stable")[:, :most]
+    near, value = np.take_along_axis(near, first, 1), np.take_along_axis(value, first, 1)
+    return np.where(value > -np.inf, near, -1), value
 
 
 def _link_back(points: np.ndarray, back: np.ndarray, source: np.ndarray, target: np.ndarray, value: np.ndarray) -> None:

@@ -356,6 +356,18 @@ def test_a_large_shard_finds_what_brute_force_finds():
     assert (product[:, :10] >= np.sort(exact, axis=1)[:, :-11:-1] - 1e-4).mean() >= 0.9
 
 
+def test_every_member_of_a_large_group_of_near_copies_is_found():
+    from casualty.llm.hnsw import Graph
+
+    rng = np.random.default_rng(5)
+    points = rng.normal(size=(5_000, 64))
+    # all are nearer to the first one than to each other
+    points[5::5] = points[0] + rng.normal(size=(999, 64)) / 10
+    points /= np.linalg.norm(points, axis=1)[:, None]
+    found, _ = Graph(points).search(points[::5], 192)
+    assert (found == np.arange(0, 5_000, 5)[:, None]).any(axis=1).mean() > 0.99
+
+
 def test_linked_vectors_against_brute_force(spark):
     points, rows = _vectors(spark)
     found = {r.vec_id: r for r in similar_vectors.link_vectors(rows, shard=200).collect()}
